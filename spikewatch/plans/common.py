@@ -63,3 +63,10 @@ PARSED_LINES_SQL = f"({parsed_sql(DISTINCT_LINES_SQL, keep='file_name, line_no')
 
 # Valid requests of the stored lines.
 REQUESTS_SQL = f"(SELECT * FROM {PARSED_LINES_SQL} WHERE is_valid)"
+
+
+def quote_reserved(sql: str) -> str:
+    """Quote the broker-schema columns ``offset`` and ``partition``, reserved words in SQL."""
+    import re
+
+    return re.sub(r'(?<![\w"])(offset|partition)(?![\w"])', r'"\1"', sql)

@@ -160,3 +160,79 @@ def poll_requests(messages: DataFrame, polls: DataFrame, exactly_once: bool = Fa
     parsed = message_requests(delivered.select("batch_id", "topic", "partition", "offset", "value"),
                               keep=("batch_id",))
     return parsed.where(F.col("is_valid")).select("batch_id", "topic", "partition", "offset", *columns)
+
+
+def undecodable(messages: DataFrame) -> DataFrame:
+    """Messages whose payload is missing (``reason = 'null'``) or not UTF-8 (``'utf8'``)."""
+    valid = F.is_valid_utf8(F.col("value").cast("string"))
+    reason = F.when(F.col("value").isNull(), F.lit("null")).when(~valid, F.lit("utf8"))
+    return (messages.select("topic", "partition", "offset", "value", reason.alias("reason"))
+            .where(F.col("reason").isNotNull()))
+
+
+def producer_retries(messages: DataFrame) -> DataFrame:
+    """Messages whose payload equals, byte for byte, that of the previous offset of their partition.
+
+    The previous message is found by an equi-join on ``offset - 1`` rather
+    than a window over the partition, so a busy partition spreads over many
+    tasks instead of one.
+    """
+    cur = messages.select("topic", "partition", "offset", "value").where(F.col("value").isNotNull())
+    prev = messages.select("topic", "partition", (F.col("offset") + 1).alias("offset"),
+                           F.col("value").alias("prev_value"))
+    return (cur.join(prev, ["topic", "partition", "offset"], "inner")
+            .where(F.col("value") == F.col("prev_value")).select("topic", "partition", "offset"))
+
+
+def line_messages(lines: DataFrame, value: str = "value") -> DataFrame:
+    """One unkeyed message per line: ``key`` NULL and ``value`` the UTF-8 line plus a newline."""
+    return lines.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.encode(F.concat(F.col(value), F.lit("\n")), "UTF-8").alias("value"),
+    )
+
+
+class TopicTable:
+    """A topic kept as a Parquet table in the broker's message schema.
+
+    Stands in for a broker where none is reachable.  Each write adds messages
+    to one partition per Spark partition of the written DataFrame, with dense
+    offsets from 0 taken from the row's position in its partition, so
+    publishing needs no shuffle and no global numbering.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, topic: str):
+        self.spark = spark
+        self.path = path
+        self.topic = topic
+
+    def send(self, msgs: DataFrame) -> None:
+        mono = F.monotonically_increasing_id()
+        out = msgs.select(
+            "key", "value", F.lit(self.topic).alias("topic"),
+            F.shiftright(mono, 33).cast("int").alias("partition"),
+            F.bitwise_and(mono, F.lit((1 << 33) - 1)).alias("offset"),
+            F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+        )
+        out.write.mode("append").parquet(self.path)
+
+
+class KafkaTopic:
+    """A live Kafka topic (needs the Spark Kafka connector on the classpath)."""
+
+    def __init__(self, servers: str, topic: str):
+        self.servers = servers
+        self.topic = topic
+
+    def send(self, msgs: DataFrame) -> None:
+        (msgs.select("key", "value").write.format("kafka")
+         .option("kafka.bootstrap.servers", self.servers).option("topic", self.topic).save())
+
+
+def publish_lines(lines: DataFrame, target: TopicTable | KafkaTopic, value: str = "value") -> None:
+    """Send every row of ``lines`` as one unkeyed message to ``target``.
+
+    A rerun after a failure may send some lines again (at-least-once, as a
+    producer does).
+    """
+    target.send(line_messages(lines, value))
