@@ -127,6 +127,12 @@ def legacy_keys(value: Column) -> tuple[Column, Column]:
     return ip, date
 
 
+def _locate_from(sub: str, value: Column, start: Column) -> Column:
+    """1-based position of ``sub`` in ``value`` at or after ``start`` (a column), 0 if absent."""
+    idx = F.instr(F.substring(value, start, F.lit(1 << 30)), sub)
+    return F.when(idx > 0, idx + start - 1).otherwise(F.lit(0))
+
+
 def legacy_fields(value: Column) -> dict[str, Column]:
     """Reproduce the original positional slicer: ``ip, date, http, response, os``.
 
@@ -146,8 +152,8 @@ def legacy_fields(value: Column) -> dict[str, Column]:
     ip, date = legacy_keys(value)
 
     p0 = p + 32  # 0-based start of the rest after the time slice
-    q1 = F.locate('"', value, p0 + 1)
-    q2 = F.locate('"', value, q1 + 1)
+    q1 = _locate_from('"', value, p0 + 1)
+    q2 = _locate_from('"', value, q1 + 1)
     http = (
         F.when(q1 == 0, F.lit(""))
         .when(q2 == 0, F.substring(value, q1 + 1, n))
@@ -155,8 +161,8 @@ def legacy_fields(value: Column) -> dict[str, Column]:
     )
     p1 = F.when((q1 == 0) | (q2 == 0), F.greatest(n, p0)).otherwise(q2)
 
-    s1 = F.locate(" ", value, p1 + 1)
-    d1 = F.locate("-", value, s1 + 1)
+    s1 = _locate_from(" ", value, p1 + 1)
+    d1 = _locate_from("-", value, s1 + 1)
     chunk = (
         F.when(s1 == 0, F.lit(""))
         .when(d1 == 0, F.substring(value, s1 + 1, n))

@@ -211,7 +211,7 @@ class TopicTable:
         out = msgs.select(
             "key", "value", F.lit(self.topic).alias("topic"),
             F.shiftright(mono, 33).cast("int").alias("partition"),
-            F.bitwise_and(mono, F.lit((1 << 33) - 1)).alias("offset"),
+            mono.bitwiseAND(F.lit((1 << 33) - 1)).alias("offset"),
             F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
         )
         out.write.mode("append").parquet(self.path)
