@@ -133,8 +133,11 @@ def _locate_from(sub: str, value: Column, start: Column) -> Column:
     return F.when(idx > 0, idx + start - 1).otherwise(F.lit(0))
 
 
-def legacy_fields(value: Column) -> dict[str, Column]:
-    """Reproduce the original positional slicer: ``ip, date, http, response, os``.
+LEGACY_FIELDS = ("ip", "date", "http", "response", "os")
+
+
+def with_legacy_fields(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add the original positional slicer's fields: ``ip, date, http, response, os``.
 
     The old parser walks the line by offsets: the IP up to the first space, a
     fixed time slice, then the first double-quoted chunk as ``http``, the text
@@ -144,42 +147,43 @@ def legacy_fields(value: Column) -> dict[str, Column]:
     size or referrer differ from the common case; that is kept, since the
     purpose is parity with its past output.  An empty line gives NULLs (the old
     parser raised on it).
-    """
-    n = F.length(value)
-    sp = F.instr(value, " ")
-    # 0-based index of the first space, or of the last character without one.
-    p = F.when(sp > 0, sp - 1).otherwise(n - 1)
-    ip, date = legacy_keys(value)
-
-    p0 = p + 32  # 0-based start of the rest after the time slice
-    q1 = _locate_from('"', value, p0 + 1)
-    q2 = _locate_from('"', value, q1 + 1)
-    http = (
-        F.when(q1 == 0, F.lit(""))
-        .when(q2 == 0, F.substring(value, q1 + 1, n))
-        .otherwise(F.substring(value, q1 + 1, q2 - q1 - 1))
-    )
-    p1 = F.when((q1 == 0) | (q2 == 0), F.greatest(n, p0)).otherwise(q2)
-
-    s1 = _locate_from(" ", value, p1 + 1)
-    d1 = _locate_from("-", value, s1 + 1)
-    chunk = (
-        F.when(s1 == 0, F.lit(""))
-        .when(d1 == 0, F.substring(value, s1 + 1, n))
-        .otherwise(F.substring(value, s1 + 1, d1 - s1 - 1))
-    )
-    response = F.when(F.length(chunk) > 2, F.substring(chunk, F.lit(1), F.length(chunk) - 2)).otherwise(F.lit(""))
-    p2 = F.when(s1 == 0, F.greatest(n, p1)).when(d1 == 0, n).otherwise(d1)
-    os_ = F.substring(value, p2 + 4, n)
 
+    Each offset is its own projection, so every step stays a small expression
+    inside generated code instead of one deeply nested tree.
+    """
+    v = F.col(value)
+    n = F.length(v)
+    sp = F.instr(v, " ")
+    ip, date = legacy_keys(v)
     nonempty = n > 0
-    return {
+    # __p0: 0-based start of the rest after the time slice.
+    df = df.withColumn("__n", n).withColumn(
+        "__p0", F.when(sp > 0, sp - 1).otherwise(F.col("__n") - 1) + 32)
+    df = df.withColumn("__q1", _locate_from('"', v, F.col("__p0") + 1))
+    df = df.withColumn("__q2", _locate_from('"', v, F.col("__q1") + 1))
+    q1, q2, n = F.col("__q1"), F.col("__q2"), F.col("__n")
+    df = df.withColumn("__http", F.when(q1 == 0, F.lit(""))
+                       .when(q2 == 0, F.substring(v, q1 + 1, n))
+                       .otherwise(F.substring(v, q1 + 1, q2 - q1 - 1)))
+    df = df.withColumn("__p1", F.when((q1 == 0) | (q2 == 0), F.greatest(n, F.col("__p0"))).otherwise(q2))
+    df = df.withColumn("__s1", _locate_from(" ", v, F.col("__p1") + 1))
+    df = df.withColumn("__d1", _locate_from("-", v, F.col("__s1") + 1))
+    s1, d1 = F.col("__s1"), F.col("__d1")
+    df = df.withColumn("__chunk", F.when(s1 == 0, F.lit(""))
+                       .when(d1 == 0, F.substring(v, s1 + 1, n))
+                       .otherwise(F.substring(v, s1 + 1, d1 - s1 - 1)))
+    chunk = F.col("__chunk")
+    response = F.when(F.length(chunk) > 2, F.substring(chunk, F.lit(1), F.length(chunk) - 2)).otherwise(F.lit(""))
+    p2 = F.when(s1 == 0, F.greatest(n, F.col("__p1"))).when(d1 == 0, n).otherwise(d1)
+    out = {
         "ip": F.when(nonempty, ip),
         "date": F.when(nonempty, date),
-        "http": F.when(nonempty, http),
+        "http": F.when(nonempty, F.col("__http")),
         "response": F.when(nonempty, response),
-        "os": F.when(nonempty, os_),
+        "os": F.when(nonempty, F.substring(v, p2 + 4, n)),
     }
+    temps = [c for c in df.columns if c.startswith("__")]
+    return df.withColumns(out).drop(*temps)
 
 
 def decode_payload(value: Column) -> tuple[Column, Column]:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikewatch.functions.histogram import equal_width_histogram
-from spikewatch.functions.parse import legacy_fields, legacy_keys
+from spikewatch.functions.parse import LEGACY_FIELDS, legacy_keys, with_legacy_fields
 from spikewatch.operators.detect import Profile, Traffic
 from spikewatch.operators.episodes import clipped_spikes, flood_episodes
 from spikewatch.operators.traffic import time_positions, top_k
@@ -53,9 +53,8 @@ PARSE_ACCESS_LOG_SQL = f"SELECT {', '.join(PARSED_COLUMNS)} FROM {PARSED_LINES_S
 
 def legacy_parse_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The original positional slicer's ``ip, date, http, response, os`` per distinct line."""
-    f = legacy_fields(F.col("value"))
-    return distinct_positions(lines(spark, folder)).select(
-        "file_name", "line_no", *[c.alias(n) for n, c in f.items()])
+    return with_legacy_fields(distinct_positions(lines(spark, folder))).select(
+        "file_name", "line_no", *LEGACY_FIELDS)
 
 
 def time_ip_pairs(spark: SparkSession, folder: str) -> DataFrame:

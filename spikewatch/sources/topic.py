@@ -43,6 +43,22 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, streaming: bool =
     return reader.load()
 
 
+MESSAGE_SCHEMA = ("key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
+                  "timestamp TIMESTAMP, timestampType INT")
+
+
+def read_topic_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of stored topic files (broker schema) read as a stream, oldest file first.
+
+    The file-backed counterpart of :func:`read_kafka`: each new Parquet file
+    is new messages.  ``files_per_trigger`` caps the files of one micro-batch.
+    """
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
+    return reader.parquet(path).select(*MESSAGE_COLUMNS)
+
+
 def read_polls(spark: SparkSession, path: str) -> DataFrame:
     """The consumer's poll ranges, one row per poll, topic and partition."""
     return spark.read.parquet(path).select(
