@@ -7,7 +7,10 @@ counted over the whole stream:
 * :func:`hits_per_second_watermarked` - hits per one-second event-time
   window; a watermark trails the latest request time by ``delay``, requests
   whose window has already closed are dropped, and each window is emitted
-  once, when the watermark passes it (append mode);
+  once, when the watermark passes it (append mode).  Spark advances the
+  watermark between micro-batches and judges lateness against the watermark
+  of the micro-batch before, so a request is dropped once the stream has
+  moved more than ``delay`` past its second at least one trigger earlier;
 * :func:`ip_running_totals` - requests per client since the stream began,
   updated every micro-batch (update mode).  Its state holds one row per
   client, so it grows with the client population, not with traffic; on a
