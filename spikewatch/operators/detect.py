@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.operators.traffic import attach, describe, ip_second_counts, per_key
+from spikewatch.session import shared_dir
 
 
 class Profile(str, enum.Enum):
@@ -41,20 +42,47 @@ class Traffic:
     """Counts, statistics and detection over a table of requests.
 
     ``requests`` needs a time column and a client column (``ts`` and ``ip`` by
-    default; any comparable types work, e.g. raw time text).  ``by`` names
+    default; any comparable types work, e.g. raw time text), and may name a
+    boolean ``valid`` column, in which case only its true rows count.  ``by`` names
     group columns: each group gets its own statistics and thresholds, which is
     how one batch job reproduces per-poll, per-server or per-day detection.
     Everything is lazy; nothing runs until an output is used.
     """
 
-    def __init__(self, requests: DataFrame, by: Sequence[str] = (), ts: str = "ts", ip: str = "ip"):
+    def __init__(self, requests: DataFrame, by: Sequence[str] = (), ts: str = "ts", ip: str = "ip",
+                 valid: str | None = None):
         self.by = list(by)
-        self.requests = requests.select(*self.by, F.col(ts).alias("ts"), F.col(ip).alias("ip"))
+        self.valid = valid is not None
+        extra = [F.col(valid).alias("__valid")] if valid is not None else []
+        self.requests = requests.select(*self.by, F.col(ts).alias("ts"), F.col(ip).alias("ip"), *extra)
+
+    def materialized(self) -> "Traffic":
+        """This traffic with its compact table computed once and checkpointed.
+
+        Detection reads the compact table several times (per second, per
+        client, both statistics, the suspects); checkpointing it to the shared
+        checkpoint folder runs the scan, parse and count once and cuts the
+        lineage, so a lost executor recomputes from the checkpoint rather than
+        from the raw log.  The compact table is far smaller than the log.
+        """
+        shared_dir(self.requests.sparkSession)
+        self.__dict__["cells"] = self.cells.checkpoint()
+        return self
 
     @cached_property
     def cells(self) -> DataFrame:
-        """Requests per client and second: ``by..., ts, ip, hits``."""
-        return ip_second_counts(self.requests, self.by)
+        """Requests per client and second: ``by..., ts, ip, hits``.
+
+        With a ``valid`` column only valid rows count.  Validity is summed
+        inside the aggregation and cells without a valid request are dropped
+        after it; a filter on the parsed validity before the aggregation would
+        be pushed into the parse and evaluate the line regex a second time.
+        """
+        if not self.valid:
+            return ip_second_counts(self.requests, self.by)
+        return (self.requests.groupBy(*self.by, "ts", "ip")
+                .agg(F.sum(F.col("__valid").cast("bigint")).alias("hits"))
+                .where(F.col("hits") > 0))
 
     @cached_property
     def per_second(self) -> DataFrame:

@@ -107,7 +107,7 @@ def traffic_from_blocked_ips(spark: SparkSession, folder: str) -> DataFrame:
     one row per normalised client, before meeting the blocklist; the join
     therefore sees each client once however much it sends.
     """
-    cells = traffic(spark, folder).cells
+    cells = traffic(spark, folder, materialize=False).cells
     per_client = cells.groupBy(F.lower("ip").alias("ip")).agg(
         F.sum("hits").cast("bigint").alias("hits"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     blocked = stored(spark, folder).select(normalise_ip(F.col("ip")).alias("ip")).distinct()

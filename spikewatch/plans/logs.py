@@ -18,19 +18,25 @@ from spikewatch.operators.episodes import clipped_spikes, flood_episodes
 from spikewatch.operators.traffic import time_positions, top_k
 from spikewatch.plans.common import PARSED_LINES_SQL, REQUESTS_SQL, session, table
 from spikewatch.plans.detect_sql import blacklist_sql, spike_seconds_sql, spikes_cte, traffic_ctes
-from spikewatch.sources.logs import distinct_positions, parsed_lines, valid_requests
+from spikewatch.sources.logs import distinct_positions, parsed_lines, spread_scan, valid_requests
 
 PARSED_COLUMNS = ("file_name", "line_no", "ip", "date", "ts", "http", "status", "bytes",
                   "referrer", "user_agent", "is_valid")
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
-    return table(session(spark), folder, "access_lines").select("file_name", "line_no", "value")
+    return spread_scan(table(session(spark), folder, "access_lines").select("file_name", "line_no", "value"),
+                       "file_name", "line_no")
 
 
-def traffic(spark: SparkSession, folder: str) -> Traffic:
-    """Traffic of the whole log as one batch."""
-    return Traffic(valid_requests(lines(spark, folder)))
+def traffic(spark: SparkSession, folder: str, materialize: bool = True) -> Traffic:
+    """Traffic of the whole log as one batch.
+
+    Jobs that read the compact table more than once get it checkpointed
+    (:meth:`Traffic.materialized`); single-pass jobs pass ``materialize=False``.
+    """
+    t = Traffic(valid_requests(lines(spark, folder)))
+    return t.materialized() if materialize else t
 
 
 # ---------------------------------------------------------------- scanning and parsing
@@ -85,7 +91,7 @@ FROM {PARSED_LINES_SQL}"""
 
 def hits_per_second(spark: SparkSession, folder: str) -> DataFrame:
     """Valid requests per observed second (UTC instant)."""
-    return traffic(spark, folder).per_second
+    return traffic(spark, folder, materialize=False).per_second
 
 
 HITS_PER_SECOND_SQL = f"SELECT ts, count(*)::BIGINT AS hits FROM {REQUESTS_SQL} GROUP BY ts"
@@ -102,7 +108,7 @@ HITS_PER_SECOND_RAW_DATE_SQL = f"SELECT date, count(*)::BIGINT AS hits FROM {REQ
 
 def hits_per_ip(spark: SparkSession, folder: str) -> DataFrame:
     """Valid requests per client IP text."""
-    return traffic(spark, folder).per_ip
+    return traffic(spark, folder, materialize=False).per_ip
 
 
 HITS_PER_IP_SQL = f"SELECT ip, count(*)::BIGINT AS hits FROM {REQUESTS_SQL} GROUP BY ip"
@@ -110,7 +116,7 @@ HITS_PER_IP_SQL = f"SELECT ip, count(*)::BIGINT AS hits FROM {REQUESTS_SQL} GROU
 
 def ip_second_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Valid requests per client and second: the compact form detection works from."""
-    return traffic(spark, folder).cells
+    return traffic(spark, folder, materialize=False).cells
 
 
 IP_SECOND_COUNTS_SQL = f"SELECT ts, ip, count(*)::BIGINT AS hits FROM {REQUESTS_SQL} GROUP BY ts, ip"
@@ -118,7 +124,7 @@ IP_SECOND_COUNTS_SQL = f"SELECT ts, ip, count(*)::BIGINT AS hits FROM {REQUESTS_
 
 def top_ten_ips(spark: SparkSession, folder: str) -> DataFrame:
     """The ten busiest clients, ranked by hits then ip."""
-    ranked = top_k(traffic(spark, folder).per_ip, 10, [F.desc("hits"), F.asc("ip")])
+    ranked = top_k(traffic(spark, folder, materialize=False).per_ip, 10, [F.desc("hits"), F.asc("ip")])
     return ranked.select(F.col("rank").cast("int"), "ip", "hits")
 
 
@@ -137,7 +143,7 @@ FROM ({HITS_PER_SECOND_SQL})"""
 
 def second_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Number, mean and population deviation of hits per observed second."""
-    return traffic(spark, folder).second_stats
+    return traffic(spark, folder, materialize=False).second_stats
 
 
 SECOND_STATS_SQL = f"""{traffic_ctes(REQUESTS_SQL)}
@@ -146,7 +152,7 @@ SELECT seconds, mean, sd FROM ss"""
 
 def ip_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Number, mean and population deviation of hits per client."""
-    return traffic(spark, folder).ip_stats
+    return traffic(spark, folder, materialize=False).ip_stats
 
 
 IP_STATS_SQL = f"""{traffic_ctes(REQUESTS_SQL)}
@@ -276,7 +282,7 @@ def blacklist_legacy_keys(spark: SparkSession, folder: str) -> DataFrame:
     ip, date = legacy_keys(F.col("value"))
     keyed = (distinct_positions(lines(spark, folder)).where(F.length("value") > 0)
              .select(ip.alias("ip"), date.alias("ts")))
-    return Traffic(keyed).blacklist(Profile.SERVICE)
+    return Traffic(keyed).materialized().blacklist(Profile.SERVICE)
 
 
 BLACKLIST_LEGACY_KEYS_SQL = blacklist_sql(
@@ -311,7 +317,7 @@ def blacklist_per_server(spark: SparkSession, folder: str) -> DataFrame:
     """The service rule per edge server, each with its own thresholds."""
     req = valid_requests(lines(spark, folder)).withColumn(
         "server", F.substring_index("file_name", "/", 1))
-    return Traffic(req, by=("server",)).blacklist(Profile.SERVICE)
+    return Traffic(req, by=("server",)).materialized().blacklist(Profile.SERVICE)
 
 
 BLACKLIST_PER_SERVER_SQL = blacklist_sql(
@@ -322,7 +328,7 @@ def blacklist_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """The service rule per UTC day of the request's own time."""
     req = valid_requests(lines(spark, folder)).withColumn(
         "day", F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int")))
-    return Traffic(req, by=("day",)).blacklist(Profile.SERVICE)
+    return Traffic(req, by=("day",)).materialized().blacklist(Profile.SERVICE)
 
 
 BLACKLIST_PER_DAY_SQL = blacklist_sql(
@@ -337,7 +343,7 @@ def logfile_stream_blocklist(spark: SparkSession, folder: str) -> DataFrame:
     as one grouped batch job.
     """
     req = valid_requests(lines(spark, folder))
-    return Traffic(req, by=("file_name",)).blacklist(Profile.SERVICE)
+    return Traffic(req, by=("file_name",)).materialized().blacklist(Profile.SERVICE)
 
 
 LOGFILE_STREAM_BLOCKLIST_SQL = blacklist_sql(

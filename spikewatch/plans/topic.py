@@ -15,6 +15,7 @@ from spikewatch.operators.detect import Profile, Traffic
 from spikewatch.operators.traffic import describe, rank_within
 from spikewatch.plans.common import parsed_sql, quote_reserved, session, table
 from spikewatch.plans.detect_sql import blacklist_sql, traffic_ctes
+from spikewatch.sources.logs import spread_scan
 from spikewatch.sources.topic import (
     MESSAGE_COLUMNS,
     message_requests,
@@ -27,7 +28,8 @@ WATERMARK_DELAY = "10 minutes"
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
-    return table(session(spark), folder, "log_messages").select(*MESSAGE_COLUMNS)
+    return spread_scan(table(session(spark), folder, "log_messages").select(*MESSAGE_COLUMNS),
+                       "topic", "partition", "offset")
 
 
 def polls(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,10 +38,17 @@ def polls(spark: SparkSession, folder: str) -> DataFrame:
             .dropDuplicates(["batch_id", "topic", "partition"]))
 
 
-def poll_traffic(spark: SparkSession, folder: str, exactly_once: bool = False) -> Traffic:
-    """Traffic of every poll, each poll a group of its own."""
-    req = poll_requests(messages(spark, folder), polls(spark, folder), exactly_once=exactly_once)
-    return Traffic(req, by=("batch_id",))
+def poll_traffic(spark: SparkSession, folder: str, exactly_once: bool = False,
+                 materialize: bool = True) -> Traffic:
+    """Traffic of every poll, each poll a group of its own.
+
+    Jobs that read the compact table more than once get it checkpointed
+    (:meth:`Traffic.materialized`); single-pass jobs pass ``materialize=False``.
+    """
+    req = poll_requests(messages(spark, folder), polls(spark, folder), exactly_once=exactly_once,
+                        valid_only=False)
+    t = Traffic(req, by=("batch_id",), valid="is_valid")
+    return t.materialized() if materialize else t
 
 
 # DuckDB statements: messages as each poll delivered them, decoded and parsed.
@@ -100,8 +109,8 @@ STREAM_BLACKLIST_EXACTLY_ONCE_SQL = blacklist_sql(OWNED_REQUESTS_SQL, "service",
 
 def backfill_topic_blacklist(spark: SparkSession, folder: str) -> DataFrame:
     """The service rule over the whole topic read as one batch."""
-    req = message_requests(messages(spark, folder)).where(F.col("is_valid"))
-    return Traffic(req).blacklist(Profile.SERVICE)
+    req = message_requests(messages(spark, folder))
+    return Traffic(req, valid="is_valid").materialized().blacklist(Profile.SERVICE)
 
 
 BACKFILL_TOPIC_BLACKLIST_SQL = blacklist_sql(ALL_REQUESTS_SQL, "service")
@@ -109,7 +118,7 @@ BACKFILL_TOPIC_BLACKLIST_SQL = blacklist_sql(ALL_REQUESTS_SQL, "service")
 
 def second_stats_per_poll(spark: SparkSession, folder: str) -> DataFrame:
     """Per poll, number, mean and population deviation of hits per observed second."""
-    return poll_traffic(spark, folder).second_stats
+    return poll_traffic(spark, folder, materialize=False).second_stats
 
 
 SECOND_STATS_PER_POLL_SQL = f"""{traffic_ctes(POLL_REQUESTS_SQL, ('batch_id',))}
@@ -118,7 +127,7 @@ SELECT batch_id, seconds, mean, sd FROM ss"""
 
 def ip_stats_per_poll(spark: SparkSession, folder: str) -> DataFrame:
     """Per poll, clients, requests, mean and population deviation of hits per client."""
-    per_ip = poll_traffic(spark, folder).per_ip
+    per_ip = poll_traffic(spark, folder, materialize=False).per_ip
     x = F.col("hits").cast("double")
     return per_ip.groupBy("batch_id").agg(
         F.count("*").alias("ips"), F.sum("hits").cast("bigint").alias("requests"),
@@ -157,7 +166,7 @@ SELECT ps.batch_id, ps.ts, ps.hits, ss.mean FROM ps JOIN ss USING (batch_id) WHE
 
 def top_ips_per_poll(spark: SparkSession, folder: str) -> DataFrame:
     """The ten busiest clients of each poll."""
-    ranked = rank_within(poll_traffic(spark, folder).per_ip, ["batch_id"],
+    ranked = rank_within(poll_traffic(spark, folder, materialize=False).per_ip, ["batch_id"],
                          [F.desc("hits"), F.asc("ip")], 10, salt_key="ip")
     return ranked.select("batch_id", F.col("rank").cast("int"), "ip", "hits")
 
@@ -170,7 +179,7 @@ WHERE rank <= 10"""
 
 def stream_hits_per_second_per_poll(spark: SparkSession, folder: str) -> DataFrame:
     """Hits per second as each poll saw them (a second split over polls gives a row per poll)."""
-    return poll_traffic(spark, folder).per_second
+    return poll_traffic(spark, folder, materialize=False).per_second
 
 
 STREAM_HITS_PER_SECOND_PER_POLL_SQL = f"""{traffic_ctes(POLL_REQUESTS_SQL, ('batch_id',))}
@@ -179,7 +188,7 @@ SELECT batch_id, ts, hits FROM ps"""
 
 def seconds_split_across_polls(spark: SparkSession, folder: str) -> DataFrame:
     """Seconds delivered by more than one poll, with the parts each poll saw."""
-    ps = poll_traffic(spark, folder).per_second
+    ps = poll_traffic(spark, folder, materialize=False).per_second
     return (ps.groupBy("ts").agg(F.countDistinct("batch_id").alias("polls"),
                                  F.sum("hits").cast("bigint").alias("hits"), F.max("hits").alias("max_part"))
             .where(F.col("polls") >= 2))

@@ -37,32 +37,54 @@ def read_log_text(spark: SparkSession, path: str, line_sep: str = "\n") -> DataF
     return raw.select("file_name", F.row_number().over(w).cast("bigint").alias("line_no"), "value")
 
 
+def spread_scan(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition a scan by ``keys`` when it yields fewer tasks than the cluster has cores.
+
+    A table stored as a few large row groups scans in a few tasks, which would
+    leave the line regex on one or two cores.  Spreading such a scan by the
+    deduplication keys also lets the later deduplication reuse the
+    partitioning instead of shuffling again.  A large table already splits
+    into many tasks and is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def distinct_positions(lines: DataFrame) -> DataFrame:
-    """One row per ``(file_name, line_no)``: repeated deliveries of a line collapse."""
-    return lines.dropDuplicates(["file_name", "line_no"])
+    """One row per ``(file_name, line_no)``: repeated deliveries of a line collapse.
+
+    Rows that share a position are copies of one delivered line, so a hash
+    distinct over the row (which keeps the aggregation map-side combinable)
+    keeps exactly one row per position.
+    """
+    return lines.distinct()
 
 
 def parsed_lines(lines: DataFrame, keep_layout: bool = False) -> DataFrame:
     """Every distinct stored line with its parsed request fields and ``is_valid``.
 
-    Lines are parsed first and deduplicated after, so the shuffle that removes
-    repeated deliveries moves the typed fields rather than re-parsing.
+    Repeated deliveries are dropped before parsing, so the shuffle carries the
+    raw lines once and each distinct line is parsed once.
     """
-    return distinct_positions(with_parsed_request(lines, "value", keep_layout=keep_layout))
+    return with_parsed_request(distinct_positions(lines), "value", keep_layout=keep_layout)
 
 
 def valid_requests(lines: DataFrame, columns: tuple[str, ...] = ("ip", "ts")) -> DataFrame:
     """Valid requests of a line table, each distinct position once.
 
-    Returns ``file_name, line_no`` plus ``columns`` of the parsed fields.  Only
-    the requested fields travel through the deduplicating shuffle; the
-    validity filter sits above it, which keeps the line regex evaluated once
-    per stored row.
+    Returns ``file_name, line_no`` plus ``columns`` of the parsed fields.  Lines
+    are parsed where they are read and only the requested fields travel
+    through the deduplicating shuffle, not the raw text.  Validity is carried
+    as an aggregate of the position (``max``, map-side combinable), and the
+    filter on it sits above the aggregation, where the optimizer cannot push
+    it down and re-inline the line regex into a second evaluation.
     """
     parsed = with_parsed_request(lines, "value")
-    keep = ["file_name", "line_no", *columns, "is_valid"]
+    keys = list(dict.fromkeys(["file_name", "line_no", *columns]))
     return (
-        distinct_positions(parsed.select(*dict.fromkeys(keep)))
-        .where(F.col("is_valid"))
-        .drop("is_valid")
+        parsed.groupBy(*keys).agg(F.max("is_valid").alias("__valid"))
+        .where(F.col("__valid"))
+        .drop("__valid")
     )

@@ -79,7 +79,7 @@ class BlocklistService:
         parsed = self.requests(batch).observe(
             seen, F.count(F.lit(1)).alias("messages"),
             F.coalesce(F.sum(F.col("is_valid").cast("bigint")), F.lit(0)).alias("valid"))
-        traffic = Traffic(parsed.where(F.col("is_valid")), by=self.by)
+        traffic = Traffic(parsed, by=self.by, valid="is_valid")
         cells = traffic.cells.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             cells.count()
