@@ -233,6 +233,29 @@ SUSPECT_EVIDENCE_SQL = f"""SELECT DISTINCT s.ip, s.second_hits, h.hits
 FROM ({SPIKE_REQUESTS_SQL}) s JOIN ({HITS_PER_IP_SQL}) h USING (ip)"""
 
 
+def spike_status_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Status codes of valid requests inside and outside service spike seconds.
+
+    ``in_spike, status, requests``: whether the floods were served, refused or
+    broke the site.  Requests are first counted per second and status (a
+    compact table), which then meets the spike seconds on ``ts``.
+    """
+    t = traffic(spark, folder)
+    spikes = t.spike_seconds(Profile.SERVICE).select("ts", F.lit(True).alias("in_spike"))
+    per = (valid_requests(lines(spark, folder), ("ts", "status"))
+           .groupBy("ts", "status").agg(F.count("*").alias("n")))
+    return (per.join(spikes, "ts", "left")
+            .groupBy(F.coalesce("in_spike", F.lit(False)).alias("in_spike"), "status")
+            .agg(F.sum("n").cast("bigint").alias("requests")))
+
+
+SPIKE_STATUS_MIX_SQL = f"""{traffic_ctes(REQUESTS_SQL)},
+{spikes_cte("service")}
+SELECT (sp.ts IS NOT NULL) AS in_spike, q.status, count(*)::BIGINT AS requests
+FROM {REQUESTS_SQL} q LEFT JOIN sp ON q.ts = sp.ts GROUP BY ALL"""
+
+
+
 def heavy_ips_additive(spark: SparkSession, folder: str) -> DataFrame:
     """Clients above mean plus one population deviation of hits per client."""
     return traffic(spark, folder).heavy_ips(Profile.SERVICE)
@@ -261,6 +284,25 @@ def blacklist_service(spark: SparkSession, folder: str) -> DataFrame:
 BLACKLIST_SERVICE_SQL = blacklist_sql(REQUESTS_SQL, "service")
 
 
+def listed_ip_user_agents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every client the service rule lists, each user agent it sent and how often.
+
+    ``ip, user_agent, requests`` (``user_agent`` is NULL for common-format
+    lines): evidence for reviewing a listing, since one agent string repeated
+    at a high rate points to a script.  Requests are counted per client and
+    agent before they meet the listed clients, so a flooding client arrives
+    as a few rows.
+    """
+    listed = traffic(spark, folder).blacklist(Profile.SERVICE).select("ip")
+    per = (valid_requests(lines(spark, folder), ("ip", "ts", "user_agent"))
+           .groupBy("ip", "user_agent").agg(F.count("*").alias("requests")))
+    return per.join(listed, "ip", "left_semi").select("ip", "user_agent", "requests")
+
+
+LISTED_IP_USER_AGENTS_SQL = f"""SELECT q.ip, q.user_agent, count(*)::BIGINT AS requests FROM {REQUESTS_SQL} q
+WHERE q.ip IN (SELECT ip FROM ({BLACKLIST_SERVICE_SQL})) GROUP BY ALL"""
+
+
 def blacklist_two_sigma(spark: SparkSession, folder: str) -> DataFrame:
     """Clients to block under the corrected two-sigma rule."""
     return traffic(spark, folder).blacklist(Profile.TWO_SIGMA)
