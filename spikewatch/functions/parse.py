@@ -14,6 +14,8 @@ returns and newlines are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,6 +108,22 @@ def with_parsed_request(df: DataFrame, value: str = "value", keep_layout: bool =
     return out
 
 
+def valid_rows(parsed: DataFrame, columns: Sequence[str], keep: Sequence[str] = (),
+               valid: str = "is_valid") -> DataFrame:
+    """The rows of ``parsed`` whose ``valid`` is true: ``keep`` plus ``columns``.
+
+    Valid rows are emitted by a generator (``inline`` of a one-element array,
+    empty for an invalid row) rather than kept by a filter.  A filter on the
+    parsed validity, or a not-null filter the optimizer infers from a later
+    join key, would otherwise be pushed below the parse with the line regex
+    inlined into it, and each line would be matched again.  Predicates on the
+    generated ``columns`` stay above the generator.  ``keep`` columns pass
+    through unchanged, so a partitioning on them is preserved.
+    """
+    packed = F.when(F.col(valid), F.array(F.struct(*[F.col(c) for c in columns])))
+    return parsed.select(*keep, F.inline(packed))
+
+
 def with_request_keys(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``ip``, ``date``, ``ts`` and ``is_valid`` (the fields detection reads)."""
     parsed = with_parsed_request(df, value)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from spikewatch.operators.detect import Profile, Traffic
 from spikewatch.operators.traffic import describe, rank_within
 from spikewatch.plans.common import parsed_sql, quote_reserved, session, table
+from spikewatch.functions.parse import valid_rows
 from spikewatch.plans.detect_sql import blacklist_sql, traffic_ctes
 from spikewatch.sources.logs import spread_scan
 from spikewatch.sources.topic import (
@@ -45,9 +46,8 @@ def poll_traffic(spark: SparkSession, folder: str, exactly_once: bool = False,
     Jobs that read the compact table more than once get it checkpointed
     (:meth:`Traffic.materialized`); single-pass jobs pass ``materialize=False``.
     """
-    req = poll_requests(messages(spark, folder), polls(spark, folder), exactly_once=exactly_once,
-                        valid_only=False)
-    t = Traffic(req, by=("batch_id",), valid="is_valid")
+    req = poll_requests(messages(spark, folder), polls(spark, folder), exactly_once=exactly_once)
+    t = Traffic(req, by=("batch_id",))
     return t.materialized() if materialize else t
 
 
@@ -109,8 +109,8 @@ STREAM_BLACKLIST_EXACTLY_ONCE_SQL = blacklist_sql(OWNED_REQUESTS_SQL, "service",
 
 def backfill_topic_blacklist(spark: SparkSession, folder: str) -> DataFrame:
     """The service rule over the whole topic read as one batch."""
-    req = message_requests(messages(spark, folder))
-    return Traffic(req, valid="is_valid").materialized().blacklist(Profile.SERVICE)
+    req = valid_rows(message_requests(messages(spark, folder)), ["ts", "ip"])
+    return Traffic(req).materialized().blacklist(Profile.SERVICE)
 
 
 BACKFILL_TOPIC_BLACKLIST_SQL = blacklist_sql(ALL_REQUESTS_SQL, "service")
@@ -280,9 +280,9 @@ def _watermarked(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
     """
     from spikewatch.sources.topic import owned_messages
 
-    owned = owned_messages(messages(spark, folder), polls(spark, folder))
-    req = (message_requests(owned.select("batch_id", "topic", "partition", "offset", "value"), keep=("batch_id",))
-           .where(F.col("is_valid")).select("batch_id", "ts"))
+    owned = owned_messages(messages(spark, folder).select("topic", "partition", "offset"), polls(spark, folder))
+    req = poll_requests(messages(spark, folder), polls(spark, folder), exactly_once=True,
+                        columns=("ts",)).select("batch_id", "ts")
     owners = owned.select("batch_id").distinct()
     latest = owners.join(req.groupBy("batch_id").agg(F.max("ts").alias("mx")), "batch_id", "left")
     prior = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikewatch.functions.parse import with_parsed_request
+from spikewatch.functions.parse import valid_rows, with_parsed_request
 
 LINE_COLUMNS = ("file_name", "line_no", "value")
 
@@ -76,15 +76,10 @@ def valid_requests(lines: DataFrame, columns: tuple[str, ...] = ("ip", "ts")) ->
 
     Returns ``file_name, line_no`` plus ``columns`` of the parsed fields.  Lines
     are parsed where they are read and only the requested fields travel
-    through the deduplicating shuffle, not the raw text.  Validity is carried
-    as an aggregate of the position (``max``, map-side combinable), and the
-    filter on it sits above the aggregation, where the optimizer cannot push
-    it down and re-inline the line regex into a second evaluation.
+    through the deduplicating shuffle, not the raw text.  Valid rows are kept
+    with :func:`spikewatch.functions.parse.valid_rows`, so the line regex runs
+    once per line whatever filters later joins imply.
     """
     parsed = with_parsed_request(lines, "value")
-    keys = list(dict.fromkeys(["file_name", "line_no", *columns]))
-    return (
-        parsed.groupBy(*keys).agg(F.max("is_valid").alias("__valid"))
-        .where(F.col("__valid"))
-        .drop("__valid")
-    )
+    fields = [c for c in dict.fromkeys(columns) if c not in ("file_name", "line_no")]
+    return distinct_positions(valid_rows(parsed, fields, keep=("file_name", "line_no")))

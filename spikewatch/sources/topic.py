@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spikewatch.functions.parse import decode_payload, with_parsed_request
+from spikewatch.functions.parse import decode_payload, valid_rows, with_parsed_request
 
 MESSAGE_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
@@ -166,23 +166,19 @@ def message_requests(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
 
 
 def poll_requests(messages: DataFrame, polls: DataFrame, exactly_once: bool = False,
-                  columns: tuple[str, ...] = ("ip", "ts"), valid_only: bool = True) -> DataFrame:
-    """Requests of each poll: ``batch_id, topic, partition, offset`` plus ``columns``.
+                  columns: tuple[str, ...] = ("ip", "ts")) -> DataFrame:
+    """Valid requests of each poll: ``batch_id, topic, partition, offset`` plus ``columns``.
 
     With ``exactly_once`` every message counts only in the lowest poll that
     delivered it; otherwise every delivery counts, replays included.  Each
     message is parsed once, before it meets the polls, so the range join
     carries the parsed fields rather than the payload and a replayed message
-    is not parsed again.  With ``valid_only=False`` invalid messages stay,
-    marked by ``is_valid``, for consumers that count validity themselves.
+    is not parsed again.
     """
-    parsed = message_requests(messages.select("topic", "partition", "offset", "value")).select(
-        "topic", "partition", "offset", *columns, "is_valid")
+    parsed = valid_rows(message_requests(messages.select("topic", "partition", "offset", "value")),
+                        list(columns), keep=("topic", "partition", "offset"))
     delivered = owned_messages(parsed, polls) if exactly_once else poll_messages(parsed, polls)
-    out = delivered.select("batch_id", "topic", "partition", "offset", *columns, "is_valid")
-    if valid_only:
-        return out.where(F.col("is_valid")).drop("is_valid")
-    return out
+    return delivered.select("batch_id", "topic", "partition", "offset", *columns)
 
 
 def undecodable(messages: DataFrame) -> DataFrame:

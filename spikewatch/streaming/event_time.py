@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spikewatch.functions.parse import valid_rows
 from spikewatch.sources.topic import message_requests
 
 # How far behind the latest request time a request may arrive and still count.
@@ -34,7 +35,7 @@ DEFAULT_DELAY = "10 minutes"
 def valid_message_requests(messages: DataFrame) -> DataFrame:
     """Valid requests of a message stream: ``topic, partition, offset, ts, ip``."""
     parsed = message_requests(messages.select("topic", "partition", "offset", "value"))
-    return parsed.where(F.col("is_valid")).select("topic", "partition", "offset", "ts", "ip")
+    return valid_rows(parsed, ["ts", "ip"], keep=("topic", "partition", "offset"))
 
 
 def hits_per_second_watermarked(requests: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
