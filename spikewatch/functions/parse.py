@@ -19,13 +19,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A quoted field's body: plain characters and backslash escapes, written as
+# an unrolled loop (runs of plain characters between escapes) with possessive
+# quantifiers, which keeps long requests linear-time in Java's regex engine.
+_QUOTED = r'([^"\\]*+(?:\\.[^"\\]*+)*+)'
+
 # The whole line.  Groups: 1 ip, 2 ident, 3 user, 4 bracketed time text,
 # 5 request, 6 status, 7 size, 8 a single space when referrer and agent are
-# present, 9 referrer, 10 user agent.  Possessive quantifiers keep long
-# requests linear-time in Java's regex engine.
+# present, 9 referrer, 10 user agent.
 LINE_PATTERN = (
-    r'(?s)^([^ ]+) ([^ ]+) ([^ ]+) \[([^\]]*)\] "((?:[^"\\]|\\.)*+)" (\d{3}) (\d+|-)'
-    r'(?:( )"((?:[^"\\]|\\.)*+)" "((?:[^"\\]|\\.)*+)")?[ \t\r\n]*\z'
+    r'(?s)^([^ ]+) ([^ ]+) ([^ ]+) \[([^\]]*)\] "' + _QUOTED + r'" (\d{3}) (\d+|-)'
+    r'(?:( )"' + _QUOTED + r'" "' + _QUOTED + r'")?[ \t\r\n]*\z'
 )
 
 # Shape of the bracketed time text; the instant itself is checked by parsing.
