@@ -17,8 +17,10 @@ threshold.  The join follows the pigeonhole principle on a partitioned universe:
   The smallest number that serves every set of the band is used.
 
 Documents that share an indexed subset meet at the smallest set of its group
-(their hub), never as pairs.  A hub's documents are then compared exactly.  A
-search that spreads from linked document to linked document returns a spanning
+(their hub), never as pairs.  A hub's documents are first held against each
+other by short parity bitmaps, whose distance never exceeds that of the sets.
+Those with a possible partner are compared exactly.  A search that spreads from
+linked document to linked document returns a spanning
 forest, not all pairs.  Large neighbourhoods are dealt in blocks, and every two
 blocks meet, so no group has to fit one task.
 
@@ -41,6 +43,10 @@ WIDTH = 4                 # a band holds set sizes from WIDTH**k up to WIDTH**(k
 TABLE_BITS = 20           # the frequency table has this many bits of counters, whatever the corpus
 SLICES = 64
 CELL_SHINGLES = 1_000_000  # shingles of one block of a hub's neighbourhood
+PARITY_BITS = 2048
+SURVEY = pa.schema([("doc", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("parity", pa.binary()),
+                    ("needs", pa.list_(pa.struct([("band", pa.int32()), ("need", pa.int32())]))),
+                    ("slice", pa.int32()), ("counts", pa.binary())])
 
 
 def band(size: int) -> int:
@@ -72,6 +78,12 @@ def set_id(found: np.ndarray) -> int:
     return int(mix(mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum(keepdims=True)).view(np.int64)[0])
 
 
+def parity(found: np.ndarray) -> bytes:
+    """For each of ``PARITY_BITS`` parts of the hash space, whether it holds an odd number of the set's shingles."""
+    at = (found & np.uint64(PARITY_BITS - 1)).astype(np.int64)
+    return np.packbits(np.bincount(at, minlength=PARITY_BITS).astype(np.uint8) & 1).tobytes()
+
+
 def segment_of(found: np.ndarray, count: int) -> np.ndarray:
     """The segment of each hash: equal ranges of the hash space, so sorted sets stay in order."""
     return ((found >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
@@ -91,32 +103,23 @@ def deletions_needed(found: np.ndarray, count: int, differences: int) -> int:
 
 
 def _survey(size: int, percent: int, fineness: int):
-    """Per task: each document's set id and size, its needs by band, and the frequency table in slices."""
+    """Per task: each document's set id, size, bitmap and needs by band, and the frequency table in slices."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1 << TABLE_BITS, np.int64)
         for batch in batches:
-            sizes, ids, needs = [], [], []
-            for _, _, data, at in blocks(batch.column(1)):
-                for found in shingles(*words(data, at, SPACE_WORDS), size):
-                    sizes.append(len(found))
-                    ids.append(set_id(found) if len(found) else None)
+            for i, j, data, at in blocks(batch.column(1)):
+                rows = []
+                for doc, found in zip(batch.column(0)[i:j].to_pylist(), shingles(*words(data, at, SPACE_WORDS), size)):
+                    some = len(found) > 0
                     need = [(k, deletions_needed(found, segments_of(k, fineness), h))
-                            for k, h in (bands_of(len(found), percent) if len(found) else ())]
-                    needs.append([{"band": k, "need": n} for k, n in need if n] or None)
+                            for k, h in (bands_of(len(found), percent) if some else ())]
+                    rows.append({"doc": doc, "n_shingles": len(found), "set_id": set_id(found) if some else None,
+                                 "parity": parity(found) if some else None,
+                                 "needs": [{"band": k, "need": n} for k, n in need if n] or None})
                     np.add.at(table, (found >> np.uint64(64 - TABLE_BITS)).astype(np.int64), 1)
-            n = len(sizes)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(needs, pa.list_(pa.struct([("band", pa.int32()), ("need", pa.int32())]))),
-                 pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
-                ["doc", "n_shingles", "set_id", "needs", "slice", "counts"])
-        parts = np.split(table, SLICES)
-        none = lambda kind: pa.nulls(SLICES, kind)
-        yield pa.RecordBatch.from_arrays(
-            [none(pa.int64()), none(pa.int64()), none(pa.int64()),
-             none(pa.list_(pa.struct([("band", pa.int32()), ("need", pa.int32())]))),
-             pa.array(range(SLICES), pa.int32()), pa.array([p.astype("<u4").tobytes() for p in parts])],
-            ["doc", "n_shingles", "set_id", "needs", "slice", "counts"])
+                yield pa.RecordBatch.from_pylist(rows, SURVEY)
+        yield pa.RecordBatch.from_pylist([{"slice": k, "counts": part.astype("<u4").tobytes()}
+                                          for k, part in enumerate(np.split(table, SLICES))], SURVEY)
     return run
 
 
@@ -228,6 +231,21 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[
     return links
 
 
+def _sieve(percent: int):
+    """The sets of a cell that may have a partner there, judged by bitmaps and sizes."""
+    def run(part: pa.Table) -> pa.Table:
+        bits = np.frombuffer(b"".join(part.column("parity").to_pylist()), np.uint64).reshape(part.num_rows, -1)
+        sizes = part.column("size").to_numpy().astype(np.int64)
+        able = np.zeros(len(bits), bool)
+        for x in range(len(bits) - 1):
+            apart = np.maximum(np.bitwise_count(bits[x + 1:] ^ bits[x]).sum(1, dtype=np.int64), abs(sizes[x + 1:] - sizes[x]))
+            near = apart * (100 + percent) <= (sizes[x + 1:] + sizes[x]) * (100 - percent)
+            able[x + 1:] |= near
+            able[x] |= near.any()
+        return part.select(["hub", "i", "j", "set_id"]).filter(pa.array(able))
+    return run
+
+
 def _compare(percent: int):
     def run(part: pa.Table) -> pa.Table:
         ids = part.column("set_id").to_numpy()
@@ -258,8 +276,8 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     while True:  # finer segments in the rare case that a set fills too few of them
         path = scratch_path(spark, "shingle-survey")
         base.mapInArrow(_survey(shingle_words, percent, fineness),
-                        "doc long, n_shingles long, set_id long, needs array<struct<band:int,need:int>>, "
-                        "slice int, counts binary").write.parquet(path)
+                        "doc long, n_shingles long, set_id long, parity binary, "
+                        "needs array<struct<band:int,need:int>>, slice int, counts binary").write.parquet(path)
         survey = spark.read.parquet(path)
         needs = {r.band: r.need for r in survey.select(F.inline("needs")).groupBy("band")
                  .agg(F.max("need").alias("need")).collect()}
@@ -281,7 +299,8 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     path = scratch_path(spark, "shingle-meetings")
     meets.write.parquet(path)
     meets = spark.read.parquet(path)
-    sets = survey.where("set_id is not null").groupBy("set_id").agg(F.min("doc").alias("doc"))
+    sets = survey.where("set_id is not null").groupBy("set_id").agg(
+        F.min("doc").alias("doc"), F.first("parity").alias("parity"), F.first("n_shingles").alias("size"))
 
     hubs = meets.groupBy("hub").agg(F.sum("size").alias("held"))
     hubs = hubs.withColumn("blocks", F.ceil(F.col("held") / CELL_SHINGLES).cast("int"))
@@ -290,15 +309,18 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     cells = (members.join(hubs.select("hub", "blocks"), "hub").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("hub", "set_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    wanted = members.select("set_id").distinct().join(sets, "set_id")
-    texts = wanted.join(base, "doc").select("set_id", "text")
+    path = scratch_path(spark, "shingle-cells")
+    (cells.join(sets.select("set_id", "parity", "size"), "set_id").groupBy("hub", "i", "j")
+     .applyInArrow(_sieve(percent), "hub long, i int, j int, set_id long").write.parquet(path))
+    cells = spark.read.parquet(path)
+    texts = cells.select("set_id").distinct().join(sets, "set_id").select("set_id", "doc").join(base, "doc").select("set_id", "text")
     path = scratch_path(spark, "shingle-sets")
     texts.mapInArrow(_sets(shingle_words), "set_id long, shingles array<long>").write.parquet(path)
     links = (cells.join(spark.read.parquet(path), "set_id").groupBy("hub", "i", "j")
              .applyInArrow(_compare(percent), "a long, b long"))
 
     roots = connected_components(links).withColumnRenamed("node", "set_id")
-    sets = sets.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    sets = sets.select("set_id", "doc").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = sets.groupBy("root").agg(F.min("doc").alias("component"))
     named = sets.join(smallest, "root").select("set_id", "component")
     return (survey.where("slice is null").join(named, "set_id", "left")
