@@ -11,6 +11,8 @@ can be rebuilt.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,15 +24,18 @@ from pyspark.sql import DataFrame, functions as F
 
 from spikewatch.session import scratch_path
 
-KNOWN_WORDS = 600_000  # words a worker remembers before it starts afresh
+KNOWN_WORDS = 800_000  # words a worker remembers before it starts afresh
+PLAIN = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
+#: Byte-level vocabularies write bytes without a printable character as the characters from 256 on, in order.
+BYTE_LETTERS = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
 BATCH_IDS = 4_000_000
 
 
 class WordTokenizer:
     """A tokenizer with a memory of words.
 
-    For vocabularies that drop white space and never join words: the ids of a
-    text are then those of its words, one after another.
+    For vocabularies that ignore case, drop white space and never join words:
+    the ids of a text are then those of its words, one after another.
     """
 
     def __init__(self, path: str):
@@ -40,17 +45,45 @@ class WordTokenizer:
         self.inner = Tokenizer.from_file(path)
         self.kind = "<u2" if self.inner.get_vocab_size() <= 1 << 16 else "<u4"
         self.known: dict[bytes, bytes] = {}
+        # Plain words can skip normalising and splitting where that gives the same ids.
+        probe = ["words", "stra\u00dfe", "\u00e9t\u00e9", "a"]
+        self.direct = all(self.plain(w.encode()) == self.packed(e.ids) for w, e in zip(probe, self.encoded(probe)))
+
+    def encoded(self, texts: list[str]) -> list:
+        return self.inner.encode_batch_fast(texts, add_special_tokens=False)
+
+    def packed(self, ids: list[int]) -> bytes:
+        return array("H" if self.kind == "<u2" else "I", ids).tobytes()
+
+    def plain(self, word: bytes) -> bytes:
+        """The ids of a word of lower-case letters, straight from the vocabulary's merges."""
+        return self.packed([t.id for t in self.inner.model.tokenize(word.decode("latin-1").translate(BYTE_LETTERS))])
+
+    def add(self, words: list[bytes]) -> None:
+        known, others = self.known, []
+        for word in words:
+            stem = word.rstrip(b".,")
+            if self.direct and PLAIN.fullmatch(stem.decode()):
+                if stem not in known:
+                    known[stem] = self.plain(stem)
+                if stem != word:
+                    if (tail := word[len(stem):]) not in known:
+                        known[tail] = self.packed(self.encoded([tail.decode()])[0].ids)
+                    known[word] = known[stem] + known[tail]
+            else:
+                others.append(word)
+        known.update((w, self.packed(e.ids)) for w, e in zip(others, self.encoded([w.decode() for w in others])))
 
     def ids(self, text: bytes) -> bytes:
         """The ids of a text, as little-endian integers of ``kind``."""
-        parts, known = text.split(), self.known
-        if new := [w for w in set(parts) if w not in known]:
+        parts, known = text.lower().split(), self.known
+        try:
+            return b"".join([known[w] for w in parts])
+        except KeyError:
             if len(known) > KNOWN_WORDS:
                 known.clear()
-                new = list(set(parts))
-            found = self.inner.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            known.update((w, np.array(e.ids, self.kind).tobytes()) for w, e in zip(new, found))
-        return b"".join(map(known.__getitem__, parts))
+            self.add([w for w in set(parts) if w not in known])
+            return b"".join([known[w] for w in parts])
 
 
 @lru_cache(2)
