@@ -29,6 +29,7 @@ Sets are kept as sorted 64-bit hashes, and equal sets count once in the join.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,7 +41,7 @@ from spikewatch.llm.hashing import SPACE_WORDS, blocks, mix, shingles, words
 from spikewatch.session import scratch_path
 
 WIDTH = 4                 # a band holds set sizes from WIDTH**k up to WIDTH**(k+1)
-TABLE_BITS = 20           # the frequency table has this many bits of counters, whatever the corpus
+TABLE_BITS = 22           # the frequency table has this many bits of counters, whatever the corpus
 SLICES = 64
 CELL_SHINGLES = 1_000_000  # shingles of one block of a hub's neighbourhood
 PARITY_BITS = 2048
@@ -105,7 +106,7 @@ def deletions_needed(found: np.ndarray, count: int, differences: int) -> int:
 def _survey(size: int, percent: int, fineness: int):
     """Per task: each document's set id, size, bitmap and needs by band, and the frequency table in slices."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(1 << TABLE_BITS, np.int64)
+        table = np.zeros(1 << TABLE_BITS, np.uint32)
         for batch in batches:
             for i, j, data, at in blocks(batch.column(1)):
                 rows = []
@@ -118,7 +119,7 @@ def _survey(size: int, percent: int, fineness: int):
                                  "needs": [{"band": k, "need": n} for k, n in need if n] or None})
                     np.add.at(table, (found >> np.uint64(64 - TABLE_BITS)).astype(np.int64), 1)
                 yield pa.RecordBatch.from_pylist(rows, SURVEY)
-        yield pa.RecordBatch.from_pylist([{"slice": k, "counts": part.astype("<u4").tobytes()}
+        yield pa.RecordBatch.from_pylist([{"slice": k, "counts": zlib.compress(part.astype("<u4").tobytes(), 1)}
                                           for k, part in enumerate(np.split(table, SLICES))], SURVEY)
     return run
 
@@ -126,14 +127,15 @@ def _survey(size: int, percent: int, fineness: int):
 def _add_slices(part: pa.Table) -> pa.Table:
     total = np.zeros((1 << TABLE_BITS) // SLICES, np.int64)
     for chunk in part.column("counts").to_pylist():
-        total += np.frombuffer(chunk, "<u4")
+        total += np.frombuffer(zlib.decompress(chunk), "<u4")
     return pa.table({"slice": part.column("slice")[:1], "counts": [total.tobytes()]})
 
 
 def prices(counts: np.ndarray) -> np.ndarray:
-    """0 for shingles as frequent as chance explains, then one more for each doubling."""
+    """How much more often than by chance each part of the hash space occurs: fine steps first, then doublings."""
     mean = counts.mean()
-    return np.log2(np.maximum(counts / (mean + 6 * np.sqrt(mean) + 6), 0.5) * 2).astype(np.uint8)
+    above = (counts - mean) / np.sqrt(mean + 1)
+    return np.where(above < 8, 64 + 8 * above, 128 + 8 * np.log2(np.maximum(above, 8) / 8)).clip(0, 255).astype(np.uint8)
 
 
 def index_rows(found: np.ndarray, k: int, differences: int, count: int, deletions: int,
@@ -160,7 +162,7 @@ def index_rows(found: np.ndarray, k: int, differences: int, count: int, deletion
         rest = exact[near:]
         if budget < len(rest):
             cost = np.minimum.reduceat(price[(found >> np.uint64(64 - TABLE_BITS)).astype(np.int64)], starts)[near:]
-            order = (cost.astype(np.uint64) << np.uint64(58)) | (rest >> np.uint64(6))
+            order = (cost.astype(np.uint64) << np.uint64(56)) | (rest >> np.uint64(8))
             rest = rest[np.argpartition(order, budget - 1)[:budget]]
         out.append(rest)
     return np.concatenate(out) if out else exact[:0]
