@@ -24,15 +24,15 @@ from pyspark.sql import DataFrame, functions as F
 
 from spikewatch.session import scratch_path
 
-KNOWN_WORDS = 800_000  # words a worker remembers before it starts afresh
+KNOWN_WORDS = 1_400_000  # words a worker remembers before it starts afresh
 PLAIN = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
 #: Byte-level vocabularies write bytes without a printable character as the characters from 256 on, in order.
 BYTE_LETTERS = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
 BATCH_IDS = 4_000_000
 
 
-class WordTokenizer:
-    """A tokenizer with a memory of words.
+class WordTokenizer(dict):
+    """A tokenizer that remembers words: ``tokenizer[word]`` is the word's ids as little-endian integers of ``kind``.
 
     For vocabularies that ignore case, drop white space and never join words:
     the ids of a text are then those of its words, one after another.
@@ -43,47 +43,35 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.inner = Tokenizer.from_file(path)
-        self.kind = "<u2" if self.inner.get_vocab_size() <= 1 << 16 else "<u4"
-        self.known: dict[bytes, bytes] = {}
+        self.merges = self.inner.model
+        self.kind, self.code = ("<u2", "H") if self.inner.get_vocab_size() <= 1 << 16 else ("<u4", "I")
         # Plain words can skip normalising and splitting where that gives the same ids.
-        probe = ["words", "stra\u00dfe", "\u00e9t\u00e9", "a"]
-        self.direct = all(self.plain(w.encode()) == self.packed(e.ids) for w, e in zip(probe, self.encoded(probe)))
+        self.direct = all(self.plain(w) == self.whole(w) for w in map(str.encode, ("words", "stra\u00dfe", "\u00e9t\u00e9", "a")))
 
-    def encoded(self, texts: list[str]) -> list:
-        return self.inner.encode_batch_fast(texts, add_special_tokens=False)
-
-    def packed(self, ids: list[int]) -> bytes:
-        return array("H" if self.kind == "<u2" else "I", ids).tobytes()
+    def whole(self, word: bytes) -> bytes:
+        return array(self.code, self.inner.encode(word.decode(), add_special_tokens=False).ids).tobytes()
 
     def plain(self, word: bytes) -> bytes:
         """The ids of a word of lower-case letters, straight from the vocabulary's merges."""
-        return self.packed([t.id for t in self.inner.model.tokenize(word.decode("latin-1").translate(BYTE_LETTERS))])
-
-    def add(self, words: list[bytes]) -> None:
-        known, others = self.known, []
-        for word in words:
-            stem = word.rstrip(b".,")
-            if self.direct and PLAIN.fullmatch(stem.decode()):
-                if stem not in known:
-                    known[stem] = self.plain(stem)
-                if stem != word:
-                    if (tail := word[len(stem):]) not in known:
-                        known[tail] = self.packed(self.encoded([tail.decode()])[0].ids)
-                    known[word] = known[stem] + known[tail]
-            else:
-                others.append(word)
-        known.update((w, self.packed(e.ids)) for w, e in zip(others, self.encoded([w.decode() for w in others])))
+        text = word.decode() if word.isascii() else word.decode("latin-1").translate(BYTE_LETTERS)
+        return array(self.code, [t.id for t in self.merges.tokenize(text)]).tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(b".,")
+        if not self.direct or not (stem.isalpha() or PLAIN.fullmatch(stem.decode())):
+            ids = self.whole(word)
+        elif stem == word:
+            ids = self.plain(word)
+        else:
+            ids = self[stem] + self.whole(word[len(stem):])
+        self[word] = ids
+        return ids
 
     def ids(self, text: bytes) -> bytes:
-        """The ids of a text, as little-endian integers of ``kind``."""
-        parts, known = text.lower().split(), self.known
-        try:
-            return b"".join([known[w] for w in parts])
-        except KeyError:
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-            self.add([w for w in set(parts) if w not in known])
-            return b"".join([known[w] for w in parts])
+        """The ids of a text."""
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.lower().split()))
 
 
 @lru_cache(2)
