@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from spikewatch.llm.numbering import with_running_total
 from spikewatch.session import scratch_path
 
-ROWS_PER_BUCKET = 100_000
+ROWS_PER_BUCKET = 5_000
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:
