@@ -62,10 +62,13 @@ def judge(docs: DataFrame, text_col: str = "text", min_words: int = 50, max_repe
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     rows = docs.select(row, text.alias("text")).withColumn("words", words_of(F.col("text")))
     words, windows, places = F.col("words"), F.col("windows"), F.col("places")
-    rows = rows.withColumn("windows", F.when(F.size(words) > 2, F.sort_array(F.transform(
+    hashes = F.col("hashes")
+    rows = rows.withColumn("hashes", F.when(F.size(words) > 2, F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(words) - 3, F.lit(0))),
-        lambda i: F.struct(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("h"),
-                           i.alias("at"))))))
+        lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))))
+    # Most texts repeat nothing, and only the others need their windows in order.
+    rows = rows.withColumn("windows", F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), F.sort_array(
+        F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("at"))))))
     rows = rows.withColumn("places", F.sort_array(F.transform(F.filter(
         windows, lambda x, i: F.equal_null(F.get(windows, i + 1)["h"], x["h"])
         | F.equal_null(F.get(windows, i - 1)["h"], x["h"])), lambda x: x["at"])))
