@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spikewatch.session import shared_dir
+
 KEYED_SCHEMA = T.StructType([
     T.StructField("ip", T.StringType(), False),
     T.StructField("listed_at", T.TimestampType(), True),
@@ -61,6 +63,7 @@ class KeyedBlocklist:
         for the anti join is never the one being written.  Returns the number
         of keys added.
         """
+        shared_dir(self.spark)
         origin_col = F.lit(origin).cast("string")
         added = self.new_keys(ips).select(
             "ip", F.current_timestamp().alias("listed_at"), origin_col.alias("origin")).checkpoint()

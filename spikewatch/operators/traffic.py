@@ -37,18 +37,21 @@ def describe(counts: DataFrame, by: Sequence[str] = (), n_name: str = "n", value
 
 
 def attach(df: DataFrame, stats: DataFrame, by: Sequence[str], prefix: str,
-           fields: Sequence[str] = ("mean", "sd")) -> DataFrame:
+           fields: Sequence[str] = ("mean", "sd"), salts: int = 16) -> DataFrame:
     """Add ``prefix + field`` columns from per-group ``stats`` to every row of ``df``.
 
     Without groups the statistics are one scalar subquery, computed once and
-    read as a constant; with groups they join on the group keys (one small
-    row per group).
+    read as a constant.  With groups they join on the group keys.  A few groups
+    may hold all rows, so each group is dealt over ``salts`` parts and its
+    statistics are repeated for each.
     """
     if not by:
         packed = stats.select(F.struct(*fields).alias("s")).scalar()
         return df.select("*", *[packed.getField(f).alias(prefix + f) for f in fields])
     renamed = stats.select(*by, *[F.col(f).alias(prefix + f) for f in fields])
-    return df.join(renamed, list(by), "inner")
+    renamed = renamed.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    dealt = df.withColumn("__salt", F.pmod(F.xxhash64(*df.columns), F.lit(salts)).cast("int"))
+    return dealt.join(renamed, [*by, "__salt"], "inner").drop("__salt")
 
 
 def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int,

@@ -108,11 +108,11 @@ def traffic_from_blocked_ips(spark: SparkSession, folder: str) -> DataFrame:
     therefore sees each client once however much it sends.
     """
     cells = traffic(spark, folder, materialize=False).cells
-    per_client = cells.groupBy(F.lower("ip").alias("ip")).agg(
+    per_client = cells.groupBy(normalise_ip(F.col("ip")).alias("ip")).agg(
         F.sum("hits").cast("bigint").alias("hits"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     blocked = stored(spark, folder).select(normalise_ip(F.col("ip")).alias("ip")).distinct()
     return per_client.join(blocked, "ip", "left_semi")
 
 
-TRAFFIC_FROM_BLOCKED_IPS_SQL = f"""SELECT lower(ip) AS ip, count(*)::BIGINT AS hits, min(ts) AS first_ts, max(ts) AS last_ts
-FROM {REQUESTS_SQL} WHERE lower(ip) IN (SELECT {_NORM.format('ip')} FROM blocklist) GROUP BY lower(ip)"""
+TRAFFIC_FROM_BLOCKED_IPS_SQL = f"""SELECT {_NORM.format('ip')} AS ip, count(*)::BIGINT AS hits, min(ts) AS first_ts, max(ts) AS last_ts
+FROM {REQUESTS_SQL} WHERE {_NORM.format('ip')} IN (SELECT {_NORM.format('ip')} FROM blocklist) GROUP BY {_NORM.format('ip')}"""

@@ -18,15 +18,16 @@ from spikewatch.operators.episodes import clipped_spikes, flood_episodes
 from spikewatch.operators.traffic import time_positions, top_k
 from spikewatch.plans.common import PARSED_LINES_SQL, REQUESTS_SQL, session, table
 from spikewatch.plans.detect_sql import blacklist_sql, spike_seconds_sql, spikes_cte, traffic_ctes
-from spikewatch.sources.logs import distinct_positions, parsed_lines, spread_scan, valid_requests
+from spikewatch.sources.logs import distinct_positions, parsed_lines, valid_requests
 
 PARSED_COLUMNS = ("file_name", "line_no", "ip", "date", "ts", "http", "status", "bytes",
                   "referrer", "user_agent", "is_valid")
 
+SECOND_SALTS = 16
+
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_scan(table(session(spark), folder, "access_lines").select("file_name", "line_no", "value"),
-                       "file_name", "line_no")
+    return table(session(spark), folder, "access_lines").select("file_name", "line_no", "value")
 
 
 def traffic(spark: SparkSession, folder: str, materialize: bool = True) -> Traffic:
@@ -204,11 +205,17 @@ SELECT ps.ts, ps.hits FROM ps, ss, si WHERE abs(ps.hits - si.mean) < ss.sd"""
 
 
 def spike_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Every valid request in a service spike second, with that second's hits."""
+    """Every valid request in a service spike second, with that second's hits.
+
+    A flood puts many requests into one second, so each second's requests are
+    dealt over ``SECOND_SALTS`` parts and each spike second is repeated for each.
+    """
     t = traffic(spark, folder)
     spikes = t.spike_seconds(Profile.SERVICE).withColumnRenamed("hits", "second_hits")
-    req = valid_requests(lines(spark, folder))
-    return req.join(spikes, "ts").select("file_name", "line_no", "ts", "ip", "second_hits")
+    spikes = spikes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SECOND_SALTS - 1))))
+    salt = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(SECOND_SALTS)).cast("int")
+    req = valid_requests(lines(spark, folder)).withColumn("salt", salt)
+    return req.join(spikes, ["ts", "salt"]).select("file_name", "line_no", "ts", "ip", "second_hits")
 
 
 SPIKE_REQUESTS_SQL = f"""{traffic_ctes(REQUESTS_SQL)}

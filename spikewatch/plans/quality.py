@@ -24,28 +24,22 @@ DUPLICATE_LINES_SQL = """SELECT file_name, line_no, count(*)::BIGINT AS copies F
 GROUP BY file_name, line_no HAVING count(*) > 1"""
 
 
-def classify_lines(parsed: DataFrame) -> DataFrame:
-    """Add ``reason`` to invalid parsed lines: ``time`` when only the date fails, else ``format``."""
-    return parsed.where(~F.col("is_valid")).withColumn(
-        "reason", F.when(F.col("layout_ok"), F.lit("time")).otherwise(F.lit("format")))
+def split_lines(lines_df: DataFrame, path: str) -> None:
+    """Write the distinct parsed lines to one table, partitioned by ``is_valid``.
 
-
-def split_lines(lines_df: DataFrame, valid_path: str, invalid_path: str) -> None:
-    """Write valid requests and quarantined lines to two separate tables.
-
-    The distinct lines are parsed once into a checkpoint, then each table is
-    written from it.
+    The log is parsed and written once.  ``reason`` says why a line is invalid:
+    ``time`` when only its date fails, else ``format``.
     """
-    parsed = distinct_positions(with_parsed_request(lines_df, "value", keep_layout=True)).checkpoint()
-    parsed.where(F.col("is_valid")).drop("layout_ok").write.parquet(valid_path)
-    classify_lines(parsed).select("file_name", "line_no", "value", "reason").write.parquet(invalid_path)
+    parsed = distinct_positions(with_parsed_request(lines_df, "value", keep_layout=True))
+    reason = F.when(~F.col("is_valid"), F.when(F.col("layout_ok"), "time").otherwise("format"))
+    parsed.withColumn("reason", reason).drop("layout_ok").write.partitionBy("is_valid").parquet(path)
 
 
 def invalid_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarantined (invalid) lines with their reason, read back from the quarantine table."""
-    base = scratch_path(spark, "log-split")
-    split_lines(lines(spark, folder), f"{base}/valid", f"{base}/invalid")
-    return spark.read.parquet(f"{base}/invalid")
+    """The quarantined (invalid) lines with their reason, read back from the quarantine part of the table."""
+    path = scratch_path(spark, "log-split")
+    split_lines(lines(spark, folder), path)
+    return spark.read.parquet(path).where(~F.col("is_valid")).select("file_name", "line_no", "value", "reason")
 
 
 INVALID_LINES_SQL = f"""SELECT file_name, line_no, value, CASE WHEN layout_ok THEN 'time' ELSE 'format' END AS reason

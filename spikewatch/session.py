@@ -17,8 +17,9 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    The setting is read from the session.  Only when it is unset (a local run)
-    is a fresh local folder created and registered as the checkpoint folder.
+    The setting is read from the session.  Where it is unset, a local run gets
+    a fresh local folder; on a cluster every node would write to its own disk,
+    so that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -28,6 +29,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all nodes share")
     local = tempfile.mkdtemp(prefix="spikewatch-ckpt-")
     sc.setCheckpointDir(local)
     return local

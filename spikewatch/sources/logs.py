@@ -37,21 +37,6 @@ def read_log_text(spark: SparkSession, path: str, line_sep: str = "\n") -> DataF
     return raw.select("file_name", F.row_number().over(w).cast("bigint").alias("line_no"), "value")
 
 
-def spread_scan(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition a scan by ``keys`` when it yields fewer tasks than the cluster has cores.
-
-    A table stored as a few large row groups scans in a few tasks, which would
-    leave the line regex on one or two cores.  Spreading such a scan by the
-    deduplication keys also lets the later deduplication reuse the
-    partitioning instead of shuffling again.  A large table already splits
-    into many tasks and is returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
 def distinct_positions(lines: DataFrame) -> DataFrame:
     """One row per ``(file_name, line_no)``: repeated deliveries of a line collapse.
 

@@ -9,6 +9,7 @@ which offset ranges each micro-batch delivered:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -196,11 +197,11 @@ def producer_retries(messages: DataFrame) -> DataFrame:
     than a window over the partition, so a busy partition spreads over many
     tasks instead of one.
     """
-    cur = messages.select("topic", "partition", "offset", "value").where(F.col("value").isNotNull())
-    prev = messages.select("topic", "partition", (F.col("offset") + 1).alias("offset"),
-                           F.col("value").alias("prev_value"))
+    digest = F.struct(F.sha2("value", 256), F.octet_length("value")).alias("digest")  # payloads stay in the scan
+    cur = messages.where(F.col("value").isNotNull()).select("topic", "partition", "offset", digest)
+    prev = cur.select("topic", "partition", (F.col("offset") + 1).alias("offset"), F.col("digest").alias("before"))
     return (cur.join(prev, ["topic", "partition", "offset"], "inner")
-            .where(F.col("value") == F.col("prev_value")).select("topic", "partition", "offset"))
+            .where(F.col("digest") == F.col("before")).select("topic", "partition", "offset"))
 
 
 def line_messages(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -212,28 +213,42 @@ def line_messages(lines: DataFrame, value: str = "value") -> DataFrame:
 
 
 class TopicTable:
-    """A topic kept as a Parquet table in the broker's message schema.
+    """A topic of ``partitions`` partitions, kept as a Parquet table in the broker's message schema.
 
-    Stands in for a broker where none is reachable.  Each write adds messages
-    to one partition per Spark partition of the written DataFrame, with dense
-    offsets from 0 taken from the row's position in its partition, so
-    publishing needs no shuffle and no global numbering.
+    Stands in for a broker where none is reachable.  Each write spreads over at
+    most ``partitions`` tasks, one for each partition, and continues after the
+    partition's last offset.  One writer at a time, as positions are read first.
     """
 
-    def __init__(self, spark: SparkSession, path: str, topic: str):
+    def __init__(self, spark: SparkSession, path: str, topic: str, partitions: int = 16):
         self.spark = spark
         self.path = path
         self.topic = topic
+        self.partitions = partitions
+
+    def next_offsets(self) -> dict[int, int]:
+        """The first free offset of each partition that has messages."""
+        try:
+            stored = self.spark.read.parquet(self.path)
+        except AnalysisException as missing:
+            if missing.getCondition() == "PATH_NOT_FOUND":
+                return {}
+            raise
+        return {r.partition: r.next for r in stored.groupBy("partition")
+                .agg((F.max("offset") + 1).alias("next")).collect()}
 
     def send(self, msgs: DataFrame) -> None:
-        mono = F.monotonically_increasing_id()
-        out = msgs.select(
-            "key", "value", F.lit(self.topic).alias("topic"),
-            F.shiftright(mono, 33).cast("int").alias("partition"),
-            mono.bitwiseAND(F.lit((1 << 33) - 1)).alias("offset"),
+        msgs = msgs.coalesce(self.partitions)
+        row = F.monotonically_increasing_id()  # the task in the upper bits, the row's place in the lower 33
+        partition = F.shiftright(row, 33).cast("int")
+        first = F.lit(0).cast("bigint")
+        for k, offset in self.next_offsets().items():
+            first = F.when(partition == k, F.lit(offset)).otherwise(first)
+        msgs.select(
+            "key", "value", F.lit(self.topic).alias("topic"), partition.alias("partition"),
+            (first + row.bitwiseAND(F.lit((1 << 33) - 1))).alias("offset"),
             F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
-        )
-        out.write.mode("append").parquet(self.path)
+        ).write.mode("append").parquet(self.path)
 
 
 class KafkaTopic:

@@ -5,13 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 
+import pytest
 from conftest import golden_lines, lines_df, log_line
 from spikewatch import Profile
 from spikewatch.operators.detect import Traffic
 from spikewatch.operators.sinks import KEYED_SCHEMA, KeyedBlocklist, TextBlocklist, put_items
-from spikewatch.sources.logs import read_log_text, spread_scan, valid_requests
-from spikewatch.sources.topic import join_offset_ranges, owned_messages, producer_retries
+from spikewatch.plans import logs, quality
+from spikewatch.session import shared_dir
+from spikewatch.sources.logs import read_log_text, valid_requests
+from spikewatch.sources.topic import TopicTable, join_offset_ranges, owned_messages, producer_retries, publish_lines
 
 
 def test_repeated_deliveries_count_once(spark):
@@ -44,11 +48,51 @@ def test_materialized_traffic_gives_the_same_blocklist(spark):
         assert plain == kept
 
 
-def test_spread_scan_keeps_rows(spark):
-    df = lines_df(spark, golden_lines()).coalesce(1)
-    spread = spread_scan(df, "file_name", "line_no")
-    assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, df.collect()))
+def test_plan_does_not_depend_on_file_count(spark, tmp_path):
+    df = lines_df(spark, golden_lines())
+    shapes = []
+    for files in (1, 16):
+        path = str(tmp_path / str(files))
+        df.repartition(files).write.parquet(f"{path}/access_lines.parquet")
+        plan = logs.hits_per_second(spark, path)._jdf.queryExecution().executedPlan().toString()
+        shapes.append(re.findall(r"\b(Exchange|HashAggregate|FileScan|Sort|Generate)\b", plan))
+        assert "Exchange" not in logs.scan_log_lines(spark, path)._jdf.queryExecution().executedPlan().toString()
+    assert shapes[0] == shapes[1]
+
+
+def test_two_sends_give_unique_positions(spark, tmp_path):
+    # Made-up payloads for the test.
+    topic = TopicTable(spark, str(tmp_path / "topic"), "t", partitions=2)
+    for lines in (["a", "b", "c"], ["d", "e"]):
+        publish_lines(spark.createDataFrame([(x,) for x in lines], "value string"), topic)
+    rows = spark.read.parquet(topic.path).select("partition", "offset").collect()
+    assert len(rows) == len(set(rows)) == 5
+    for p in {r.partition for r in rows}:
+        offsets = sorted(r.offset for r in rows if r.partition == p)
+        assert offsets == list(range(len(offsets)))
+
+
+def test_invalid_lines_have_reasons(spark, tmp_path):
+    # Deliberately corrupted lines, made up for the test.
+    good = golden_lines()[0]
+    bad_day = re.sub(r"\[\d\d/", "[32/", good)
+    lines_df(spark, [good, bad_day, "not a log line"]).write.parquet(f"{tmp_path}/access_lines.parquet")
+    got = {r.line_no: r.reason for r in quality.invalid_lines(spark, str(tmp_path)).collect()}
+    assert got == {2: "time", 3: "format"}
+
+
+def test_cluster_without_shared_folder_is_refused():
+    class Context:
+        master = "spark://host:7077"
+        getCheckpointDir = staticmethod(lambda: None)
+        getConf = staticmethod(dict)
+
+    class Session:
+        sparkContext = Context()
+        conf: dict = {}
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_dir(Session())
 
 
 def test_read_log_text_numbers_lines(spark, tmp_path):
