@@ -39,13 +39,14 @@ def tokens_of(host: Column, path: Column) -> Column:
 
 
 def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float,
-               min_rows: int = 20) -> list[tuple[list[str], float]]:
+               min_rows: int = 20, min_lift: float = 1.5) -> list[tuple[list[str], float]]:
     """``(tokens, confidence)`` of the rules that ``labelled(tokens, bad)`` supports, the surest first.
 
     A rule's tokens occur together, on an unwanted page, in at least
     ``min_support`` of the rows, so the number of rules depends on that share
     and on the tokens of a URL, not on the number of rows.  Small tables must
-    show ``min_rows`` such pages.
+    show ``min_rows`` such pages.  A rule must also be surer than the share of
+    unwanted rows by the factor ``min_lift``, else it only repeats that share.
     """
     count = labelled.count()
     if count < min_rows:
@@ -53,7 +54,7 @@ def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float,
     min_support = max(min_support, min_rows / count)
     baskets = labelled.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    rules = (model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD)))
+    rules = (model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))).where(F.col("lift") >= min_lift)
              .select("antecedent", "confidence").collect())
     kept: list[tuple[list[str], float]] = []
     for r in sorted(rules, key=lambda r: (len(r.antecedent), -r.confidence, sorted(r.antecedent))):
