@@ -1,19 +1,22 @@
-"""Balanced label propagation: shards of equal row counts that keep equal texts together.
-
-Documents with the same text are linked.  Each starts in a shard of its own
-choice.  In every round, the linked documents of a group move towards the shard
-that holds most of their neighbours, as far as its free places allow; a group
-that outgrows one shard goes on to the next.  Unlinked documents then fill the
-places left, so shard sizes differ by one row at most.
-
-The propagation works on counts per group and shard, not on documents, and all
-numbering uses bucketed running totals, so a group may hold any share of the
-rows.  Only column functions and joins are used.
+"""Balanced sharding: shards of equal row counts that keep equal texts together.
+
+Documents with the same text form a group, which takes the label of one shard.
+Larger groups choose first, each the fullest shard that still holds it whole.
+A group that fits into no shard is cut over the fewest shards that hold it.
+Unlinked documents then fill the places left, so shard sizes differ by one row
+at most.  Fewer groups are cut than there are shards, however many groups there are.
+
+Groups of one size are alike, so the choice is made on the number of groups of
+each size, not on groups or documents.  All numbering uses bucketed running
+totals, so a group may hold any share of the rows.  Only column functions and
+joins are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, functions as F
 
 from spikewatch.llm.numbering import with_running_total
 from spikewatch.session import scratch_path
@@ -27,31 +30,36 @@ def _stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def propagate(blocks: DataFrame, quotas: DataFrame, rounds: int, spread: int) -> DataFrame:
-    """Move rows of ``blocks(link, shard, n)`` towards their group's largest block within ``quotas(shard, quota)``."""
-    for _ in range(rounds):
-        load = blocks.groupBy("shard").agg(F.sum("n").alias("load"))
-        free = quotas.join(load, "shard", "left").select(
-            "shard", F.greatest(F.col("quota") - F.coalesce("load", F.lit(0)), F.lit(0)).alias("free"))
-        order = F.struct("n", -F.col("shard"))
-        best = (blocks.join(F.broadcast(free), "shard").where("free > 0").groupBy("link")  # a row per shard
-                .agg(F.max(order).alias("best"), F.max_by("shard", order).alias("to")))
-        asked = (blocks.join(best, "link").where((F.col("to") != F.col("shard")) & (order < F.col("best")))
-                 .withColumn("mover", F.xxhash64("link", "shard")).drop("best"))
-        room = F.broadcast(free.select(F.col("shard").alias("to"), "free"))
-        moved = (with_running_total(asked, ["to"], "mover", spread, "n").join(room, "to")
-                 .withColumn("moved", F.least("n", F.col("free") - F.col("before"))).where("moved > 0"))
-        moved = _stored(moved.select("link", "shard", "to", "moved"), "moves")
-        if moved.isEmpty():
-            break
-        after = (blocks.unionByName(moved.select("link", "shard", (-F.col("moved")).alias("n")))
-                 .unionByName(moved.select("link", F.col("to").alias("shard"), F.col("moved").alias("n"))))
-        blocks = _stored(after.groupBy("link", "shard").agg(F.sum("n").alias("n")).where("n > 0"), "blocks")
-    return blocks
-
-
-def balanced_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text",
-                    rounds: int = 6) -> DataFrame:
+def choose_shards(sizes: list[tuple[int, int]], free: list[int]) -> list[tuple[int, int, list[tuple[int, int]]]]:
+    """Places for groups, given ``(rows, number of groups)`` of each size; takes them from ``free``, the places by shard.
+
+    Returns ``(rows, last, places)``: the groups of that size up to number
+    ``last`` (not included) that no earlier entry covers have their rows up to
+    ``end`` in ``shard``, for each ``(end, shard)`` of ``places``.
+    """
+    chosen = []
+    for rows, groups in sorted(sizes, reverse=True):
+        done = 0
+        for shard in sorted(range(len(free)), key=lambda k: (free[k], k)):
+            if fit := min(groups - done, free[shard] // rows):
+                done += fit
+                free[shard] -= fit * rows
+                chosen.append((rows, done, [(rows, shard)]))
+        while done < groups:  # each cut fills a shard
+            places, end = [], 0
+            while end < rows:
+                holds = [k for k, n in enumerate(free) if n >= rows - end]
+                shard = min(holds, key=lambda k: free[k]) if holds else max(range(len(free)), key=lambda k: free[k])
+                part = min(free[shard], rows - end)
+                end += part
+                free[shard] -= part
+                places.append((end, shard))
+            done += 1
+            chosen.append((rows, done, places))
+    return chosen
+
+
+def balanced_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Deal all rows into shards 0 to ``shards - 1`` whose row counts are at most one apart.
 
     Returns ``id_col``, ``size`` (UTF-8 bytes of the text plus 16), ``text_crc32``,
@@ -67,28 +75,18 @@ def balanced_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
                                F.monotonically_increasing_id().alias("row")), "shard-input")
     count = base.count()
     spread = 1 + count // ROWS_PER_BUCKET
-    quotas = base.sparkSession.range(shards).select(
-        F.col("id").cast("int").alias("shard"),
-        (F.lit(count // shards) + (F.col("id") < count % shards).cast("long")).alias("quota"))
-
-    # The rows of all groups are dealt out in turn, which fits the quotas.
-    groups = base.where("link is not null").groupBy("link").agg(F.count("*").alias("rows")).where("rows > 1")
-    turn = F.explode(F.sequence(F.lit(0), F.least("rows", F.lit(shards)).cast("int") - 1))
-    blocks = (with_running_total(groups.withColumn("all", F.lit(0)), ["all"], "link", spread, "rows")
-              .select("link", "rows", "before", turn.alias("k"))
-              .select("link", F.pmod(F.col("before") + F.col("k"), F.lit(shards)).cast("int").alias("shard"),
-                      F.expr(f"(rows - k + {shards - 1}) div {shards}").alias("n")))
-    blocks = propagate(_stored(blocks, "blocks"), quotas, rounds, spread)
+    free = [count // shards + (k < count % shards) for k in range(shards)]
 
     # The rows of a group are numbered, and its places say which numbers go to which shard.
-    ends = lambda of: F.sum("n").over(Window.partitionBy(*of).orderBy("shard"))
-    places = (blocks.withColumn("end", ends(["link"])).groupBy("link")  # a row per shard at most
-              .agg(F.sort_array(F.collect_list(F.struct("end", "shard"))).alias("places")))
-    left = quotas.join(blocks.groupBy("shard").agg(F.sum("n").alias("load")), "shard", "left").orderBy("shard").collect()
-    rest, end = [], 0
-    for r in left:  # a row per shard
-        end += r.quota - (r.load or 0)
-        rest.append(F.struct(F.lit(end).cast("long").alias("end"), F.lit(r.shard).alias("shard")))
+    groups = _stored(base.where("link is not null").groupBy("link").agg(F.count("*").alias("rows")).where("rows > 1"), "groups")
+    sizes = [(r["rows"], r["count"]) for r in groups.groupBy("rows").count().collect()]  # n rows have under sqrt(2n) sizes
+    chosen = base.sparkSession.createDataFrame(
+        choose_shards(sizes, free), "rows long, last long, places array<struct<end:long,shard:int>>")
+    chosen = chosen.groupBy("rows").agg(F.sort_array(F.collect_list(F.struct("last", "places"))).alias("chosen"))
+    own = F.get(F.filter("chosen", lambda c: c["last"] > F.col("before")), F.lit(0))
+    places = (with_running_total(groups, ["rows"], "link", spread).join(F.broadcast(chosen), "rows")
+              .select("link", own["places"].alias("places")))
+    rest = [F.struct(F.lit(end).cast("long").alias("end"), F.lit(k).alias("shard")) for k, end in enumerate(accumulate(free))]
     rows = base.join(places, "link", "left").withColumn("link", F.when(F.col("places").isNotNull(), F.col("link")))
     rows = with_running_total(rows.withColumn("link", F.coalesce("link", F.lit(""))), ["link"], "row", spread)
     fits = F.filter(F.coalesce("places", F.array(*rest)), lambda p: p["end"] > F.col("before"))

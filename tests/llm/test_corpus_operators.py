@@ -97,6 +97,15 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, docs, none):
     assert sharding.balanced_shards(none, 4).count() == 0
 
 
+@pytest.mark.parametrize("groups, single, most", [([400], 800, 14), ([15] * 48, 480, 1), ([2] * 600, 0, 1), ([45] * 8, 840, 2)])
+def test_groups_of_equal_texts_lie_in_as_few_shards_as_hold_them(spark, groups, single, most):
+    rows = [f"group {k}" for k, n in enumerate(groups) for _ in range(n)] + [f"single {k}" for k in range(single)]
+    got = sharding.balanced_shards(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), 40).collect()
+    assert set(Counter(r.shard for r in got).values()) == {30}
+    held = {text: {r.shard for r in got if rows[r.doc_id] == text} for text in set(rows)}
+    assert max(map(len, held.values())) == most
+
+
 def test_languages_of_held_out_texts(spark, docs, none):
     # Made-up sentences from a few words of each language.
     words = {"en": "the and that with this from have which".split(), "de": "der und nicht mit auch eine werden über".split()}
