@@ -173,6 +173,19 @@ def test_licences(spark, docs):
     assert license_scan.scan_licenses(docs).count() == docs.count()
 
 
+def licences_of(spark, texts):
+    rows = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [[x.license for x in r.licenses] for r in sorted(rows, key=lambda r: r.doc_id)]
+
+
+def test_neighbouring_licences_are_told_apart(spark):
+    wrong = {"Released under the BSD License": "MIT", "Licensed under CC BY 4.0": "CC-BY-NC-4.0",
+             "Licensed under the Mozilla Public License, Version 2.0": "Apache-2.0",
+             "This work is licensed under the GNU General Public License, version 2": "GPL-3.0",
+             "This work is licensed under the GNU Lesser General Public License, version 3": "GPL-3.0"}
+    assert not [text for (text, other), got in zip(wrong.items(), licences_of(spark, wrong)) if other in got]
+
+
 def test_document_lengths_across_blocks(spark):
     ids = np.array([5, 5, 0, 0, 5, 5, 5, 5, 5, 5, 5, 0, 5, 0, 5, 5], "<u2")
     want = [2, 0, 7, 1, 2]
