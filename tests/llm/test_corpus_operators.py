@@ -186,6 +186,22 @@ def test_neighbouring_licences_are_told_apart(spark):
     assert not [text for (text, other), got in zip(wrong.items(), licences_of(spark, wrong)) if other in got]
 
 
+def test_common_licences_and_headers(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+           "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+           "following conditions are met: 2. Redistributions in binary form must reproduce the above copyright notice in the "
+           "documentation and/or other materials provided with the distribution. {} THE COPYRIGHT HOLDERS")
+    want = {gnu.format("General", 3): "GPL-3.0", gnu.format("General", 2): "GPL-2.0", gnu.format("Lesser General", "2.1"): "LGPL-2.1",
+            gnu.format("Affero General", 3): "AGPL-3.0", "Released under the BSD License": "BSD", "under the terms of the GNU GPL v2": "GPL-2.0",
+            bsd.format("THIS SOFTWARE IS PROVIDED BY"): "BSD-2-Clause", bsd.format("3. Neither the name of"): "BSD-3-Clause",
+            "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0",
+            "Licensed under CC BY 4.0": "CC-BY-4.0", "Licensed under CC BY-SA 3.0.": "CC-BY-SA-3.0", "Released under the ISC licence": "ISC",
+            "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "CC-BY-NC-4.0",
+            "Released under CC0 1.0": "CC0-1.0", "// SPDX-License-Identifier: MIT": "MIT", "covered under the MIT License": "MIT"}
+    assert dict(zip(want, licences_of(spark, want))) == {text: [name] for text, name in want.items()}
+
+
 def test_document_lengths_across_blocks(spark):
     ids = np.array([5, 5, 0, 0, 5, 5, 5, 5, 5, 5, 5, 0, 5, 0, 5, 5], "<u2")
     want = [2, 0, 7, 1, 2]
