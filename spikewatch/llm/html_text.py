@@ -2,8 +2,9 @@
 
 Markup is stripped so that every block of a page is one line, and site
 furniture leaves an empty line.  The text lengths summed over a sliding window
-of lines surge where the article begins and dive where it ends.  The text
-between such points is kept.
+of lines surge where the article begins and dive where it ends.  The longest
+text between such points is kept, with all other text of the article or main
+element that it lies in, and with texts elsewhere that are nearly as long.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
 WINDOW = 3          # lines summed for the distribution; as many empty lines end a text
-MIN_SHARE = 0.3     # a surge counts if it holds this share of the page's largest
+MIN_SHARE = 0.3     # a surge outside the main element counts if it holds this share of the page's largest
 
 #: Elements whose whole content is never main text.
 FURNITURE = frozenset("nav footer aside form button select textarea noscript template svg iframe object canvas "
@@ -44,16 +45,20 @@ def is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     return any(MARKS.search(a or b or c) for a, b, c in NAMED.findall(attributes))
 
 
-def lines_of(page: str) -> list[str]:
-    """The page's blocks as lines of decoded text; furniture and the ends of articles leave empty lines."""
+def lines_of(page: str) -> list[tuple[str, int]]:
+    """The page's blocks as lines of decoded text; furniture and the ends of articles leave empty lines.
+
+    Each line comes with the number of the outermost article or main element
+    around it, or 0.
+    """
     lines, line, at = [], [], 0
-    skipped, depth, article = "", 0, 0
+    skipped, depth, article, section = "", 0, 0, 0
 
     def close(gap: int = 0) -> None:
         if text := " ".join(unescape("".join(line)).split()):
-            lines.append(text)
+            lines.append((text, section if article else 0))
         line.clear()
-        lines.extend([""] * gap)
+        lines.extend([("", 0)] * gap)
 
     for token in TOKEN.finditer(page):
         if not depth and token.start() > at:
@@ -72,7 +77,9 @@ def lines_of(page: str) -> list[str]:
                 close(1)
         elif name in SECTIONS:
             close(WINDOW)
-            article = max(0, article + (-1 if token[2] else 1)) if name != "body" else article
+            if name != "body":
+                section += not article and not token[2]
+                article = max(0, article + (-1 if token[2] else 1))
         elif name not in INLINE:
             close()
     if not depth:
@@ -84,7 +91,7 @@ def lines_of(page: str) -> list[str]:
 def main_text(page: str) -> str:
     """The text between surge and dive points, its blocks joined by one space."""
     lines = lines_of(page)
-    sizes = [len(x) for x in lines]
+    sizes = [len(x) for x, _ in lines]
     sums = [sum(sizes[i:i + WINDOW]) for i in range(len(sizes))]
     spans, start = [], None
     for i, size in enumerate(sizes):
@@ -95,8 +102,13 @@ def main_text(page: str) -> str:
             start = None
     if start is not None:
         spans.append((start, len(lines)))
+    if not spans:
+        return ""
     weights = [sum(sizes[a:b]) for a, b in spans]
-    return " ".join(x for (a, b), w in zip(spans, weights) if w >= MIN_SHARE * max(weights) for x in lines[a:b] if x)
+    most = max(weights)
+    main = lines[spans[weights.index(most)][0]][1]
+    return " ".join(x for (a, b), w in zip(spans, weights) if w >= MIN_SHARE * most or main and lines[a][1] == main
+                    for x, _ in lines[a:b] if x)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -221,6 +221,12 @@ def test_main_text():
     assert html_text.main_text("") == "" and html_text.main_text("<p>just text") == "just text"
 
 
+def test_short_parts_of_the_main_element_are_kept():
+    long, box = "A long paragraph. " * 20, "<aside>Buy</aside>"
+    page = f"<p>Site</p><main><h1>Title</h1><article><p>{long}</p>{box * 3}<p>The end.</p></article></main><p>Terms</p>"
+    assert html_text.main_text(page) == f"Title {long}The end."
+
+
 def test_url_rules(spark):
     # Made-up addresses for the test.
     urls = [None, "nothing", "HTTP://A.Example.ORG/es/1?x", "http://example.org/en/12", "http://notexample.org/es/", "http://x.com/de/a",
