@@ -10,6 +10,7 @@ element that it lies in, and with texts elsewhere that are nearly as long.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -31,6 +32,18 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "span strike strong sub sup time tt u var wbr img".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SECTIONS = frozenset(("article", "main", "body"))
+FORMATS = frozenset("a b big code em font i s small strike strong tt u".split())  # their end tags reach over blocks
+HEAD = frozenset("base link meta noscript script style template title".split())
+
+#: Start tags that end an open paragraph.
+ENDS_P = frozenset("address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer "
+                   "form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split())
+#: The open elements that a start tag ends, where their own end tags are left out.
+CELLS, ROWS = frozenset(("td", "th")), frozenset(("td", "th", "tr"))
+GROUPS = ROWS | {"thead", "tbody", "tfoot", "caption", "colgroup"}
+ENDS = {"li": frozenset(("li",)), "dt": frozenset(("dt", "dd")), "dd": frozenset(("dt", "dd")), "option": frozenset(("option",)),
+        "optgroup": frozenset(("option", "optgroup")), "td": CELLS, "th": CELLS, "tr": ROWS,
+        "thead": GROUPS, "tbody": GROUPS, "tfoot": GROUPS}
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<!\[CDATA\[|<[!?][^>]*>"
                    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
@@ -45,6 +58,68 @@ def is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     return any(MARKS.search(a or b or c) for a, b, c in NAMED.findall(attributes))
 
 
+def ends_of(tokens: list[re.Match], size: int) -> dict[int, int]:
+    """Where the element of each start tag ends in a page of ``size`` characters, by the tag's position.
+
+    Elements without an end tag end where HTML closes them: at the next tag that
+    cannot lie inside them, or with the element around them.
+    """
+    ends: dict[int, int] = {}
+    names: list[str] = []
+    starts: list[int] = []
+    held: Counter[str] = Counter()
+
+    def close(k: int, at: int) -> None:
+        ends.update(dict.fromkeys(starts[k:], at))
+        held.subtract(names[k:])
+        del names[k:], starts[k:]
+
+    for token in tokens:
+        name = (token[3] or "").lower()
+        if not name or name in EMPTY and name != "hr":
+            continue
+        k = len(names) - 1
+        if token[2]:
+            if not held[name]:
+                continue
+            while k >= 0 and names[k] != name:
+                if (name in INLINE and name not in FORMATS and names[k] not in INLINE
+                        or names[k] == "table" and name not in SECTIONS and name != "html"):
+                    k = 0  # the tag has no open element within reach
+                k -= 1
+            if k >= 0:
+                own = starts[k]
+                close(k, token.start())
+                ends[own] = token.end()
+            continue
+        if names and names[-1] == "head" and name not in HEAD:
+            close(k, token.start())
+        if name in ENDS_P and held["p"]:
+            k = len(names) - 1
+            while k >= 0 and names[k] in INLINE:
+                k -= 1
+            if k >= 0 and names[k] == "p":
+                close(k, token.start())
+        ended = ENDS.get(name, frozenset())
+        if any(held[other] for other in ended):
+            k, first = len(names) - 1, None
+            while k >= 0 and (names[k] in ended or names[k] != "table" and (
+                    ended & CELLS or names[k] in INLINE or names[k] in ("p", "div", "address"))):
+                first = k if names[k] in ended else first
+                k -= 1
+            if first is not None:
+                close(first, token.start())
+        if name not in EMPTY:
+            if token[4].endswith("/"):
+                ends[token.start()] = token.end()
+            else:
+                held[name] += 1
+                names.append(name)
+                starts.append(token.start())
+    close(0, size)
+    return ends
+
+
 def lines_of(page: str) -> list[tuple[str, int]]:
     """The page's blocks as lines of decoded text; furniture and the ends of articles leave empty lines.
 
@@ -52,7 +127,9 @@ def lines_of(page: str) -> list[tuple[str, int]]:
     around it, or 0.
     """
     lines, line, at = [], [], 0
-    skipped, depth, article, section = "", 0, 0, 0
+    article, section = 0, 0
+    tokens = list(TOKEN.finditer(page))
+    ends = ends_of(tokens, len(page))
 
     def close(gap: int = 0) -> None:
         if text := " ".join(unescape("".join(line)).split()):
@@ -60,19 +137,17 @@ def lines_of(page: str) -> list[tuple[str, int]]:
         line.clear()
         lines.extend([("", 0)] * gap)
 
-    for token in TOKEN.finditer(page):
-        if not depth and token.start() > at:
+    for token in tokens:
+        if token.start() < at:
+            continue  # inside furniture
+        if token.start() > at:
             line.append(page[at:token.start()])
         at = token.end()
         name = (token[3] or "").lower()
         if not name:
             continue
-        if depth:
-            if name == skipped and not token[4].endswith("/"):
-                depth += -1 if token[2] else 1
-            continue
         if not token[2] and name not in EMPTY and is_furniture(name, token[4], article > 0):
-            skipped, depth = name, 1
+            at = ends[token.start()]
             if name not in INLINE:
                 close(1)
         elif name in SECTIONS:
@@ -82,8 +157,7 @@ def lines_of(page: str) -> list[tuple[str, int]]:
                 article = max(0, article + (-1 if token[2] else 1))
         elif name not in INLINE:
             close()
-    if not depth:
-        line.append(page[at:])
+    line.append(page[at:])
     close()
     return lines
 

@@ -227,6 +227,15 @@ def test_short_parts_of_the_main_element_are_kept():
     assert html_text.main_text(page) == f"Title {long}The end."
 
 
+@pytest.mark.parametrize("page", [
+    "<p class=notice>We use cookies<p>Article", "<div><p class=notice>We use <b>cookies</div>Article",
+    "<ul><li class=share>Share<li>Article</ul>", "<dl><dt class=ad>Buy<dd>Article</dl>", "<ul><li class=ad>Buy<ul><li>Now</ul></ul>Article",
+    "<table><tr class=menu><td>Menu<tr><td>Article</table>", "<table><tr><td class=sidebar>Side<td>Article</table>",
+    "<head><title>Title</title><body>Article", "<div class=ad><div>Buy</div> now</div>Article"])
+def test_furniture_without_an_end_tag_ends_where_html_closes_it(page):
+    assert html_text.main_text(page) == "Article"
+
+
 def test_url_rules(spark):
     # Made-up addresses for the test.
     urls = [None, "nothing", "HTTP://A.Example.ORG/es/1?x", "http://example.org/en/12", "http://notexample.org/es/", "http://x.com/de/a",
