@@ -10,6 +10,7 @@ element that it lies in, and with texts elsewhere that are nearly as long.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
@@ -25,9 +26,13 @@ FURNITURE = frozenset("nav footer aside form button select textarea noscript tem
                       "dialog menu audio video head title".split())
 #: Words of class, id and role values that mark menus, headers, footers, sidebars, notices, adverts and comments.
 MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|"
-                   r"nav\w*|menu\w*|breadcrumbs?|sidebar\w*|side|widget\w*|footer|header|masthead|comments?|disqus|"
+                   r"nav\w*|menu\w*|breadcrumbs?|sidebar\w*|side|widget\w*|footer|comments?|disqus|"
                    r"respon(?:d|ses)|share|sharing|social|related|recommend\w*|subscribe|newsletter|signup|login|"
                    r"popup|modal|overlay|pagination|pager|skip|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+#: Such words of page headers; inside an article they mark its headline.
+HEADERS = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)
+#: Values such as no-sidebar and has-header tell about the page, not about the element.
+ABOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:no|has|with|without)[_-]\S*", re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr img".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -50,12 +55,16 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<!\[C
 NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+def is_marked(attributes: str, in_article: bool) -> bool:
+    """Whether a class, id, role or label names furniture."""
+    values = [ABOUT.sub("", a or b or c) for a, b, c in NAMED.findall(attributes)] if "=" in attributes else []
+    return any(MARKS.search(x) or not in_article and HEADERS.search(x) for x in values)
+
+
 def is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     if name in FURNITURE or name == "header" and not in_article:
         return True
-    if name in SECTIONS or name in EMPTY or "=" not in attributes:
-        return False
-    return any(MARKS.search(a or b or c) for a, b, c in NAMED.findall(attributes))
+    return name not in SECTIONS and name not in EMPTY and is_marked(attributes, in_article)
 
 
 def ends_of(tokens: list[re.Match], size: int) -> dict[int, int]:
@@ -120,6 +129,18 @@ def ends_of(tokens: list[re.Match], size: int) -> dict[int, int]:
     return ends
 
 
+def headings_of(tokens: list[re.Match], ends: dict[int, int]) -> list[int]:
+    """Where main and h1 elements and the largest article start; comments and teasers may be articles too."""
+    found, articles = [], []
+    for token in tokens:
+        name = (token[3] or "").lower()
+        if name in ("main", "h1") and not token[2]:
+            found.append(token.start())
+        elif name == "article" and not token[2] and not is_marked(token[4], True):
+            articles.append((ends[token.start()] - token.start(), -token.start()))
+    return sorted(found + [-start for _, start in [max(articles)]]) if articles else found
+
+
 def lines_of(page: str) -> list[tuple[str, int]]:
     """The page's blocks as lines of decoded text; furniture and the ends of articles leave empty lines.
 
@@ -130,6 +151,12 @@ def lines_of(page: str) -> list[tuple[str, int]]:
     article, section = 0, 0
     tokens = list(TOKEN.finditer(page))
     ends = ends_of(tokens, len(page))
+    headings = headings_of(tokens, ends)
+
+    def wraps(start: int) -> bool:
+        """Whether the element holds a heading or the article, so that it is no furniture whatever it is called."""
+        k = bisect_left(headings, start)
+        return k < len(headings) and headings[k] < ends[start]
 
     def close(gap: int = 0) -> None:
         if text := " ".join(unescape("".join(line)).split()):
@@ -146,7 +173,8 @@ def lines_of(page: str) -> list[tuple[str, int]]:
         name = (token[3] or "").lower()
         if not name:
             continue
-        if not token[2] and name not in EMPTY and is_furniture(name, token[4], article > 0):
+        if not token[2] and name not in EMPTY and is_furniture(name, token[4], article > 0) and (
+                name in FURNITURE - {"form"} or not wraps(token.start())):
             at = ends[token.start()]
             if name not in INLINE:
                 close(1)

@@ -236,6 +236,15 @@ def test_furniture_without_an_end_tag_ends_where_html_closes_it(page):
     assert html_text.main_text(page) == "Article"
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content no-sidebar'>Title Text</div>", "<div class='page has-header'><p>Title<p>Text</div>",
+    "<div class=banner><article>Title Text</article></div>", "<form id=search><main>Title Text</main></form>",
+    "<article><div class='entry-header'><h1>Title</h1></div>Text</article>", "<article><div class=header>Title</div>Text</article>",
+    "<article>Title Text</article><div id=comments><article class=comment>Nice</article></div><div class=header>Site</div>"])
+def test_marked_wrappers_of_the_article_are_kept(page):
+    assert html_text.main_text(page) == "Title Text"
+
+
 def test_url_rules(spark):
     # Made-up addresses for the test.
     urls = [None, "nothing", "HTTP://A.Example.ORG/es/1?x", "http://example.org/en/12", "http://notexample.org/es/", "http://x.com/de/a",
