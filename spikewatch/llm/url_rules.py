@@ -9,6 +9,9 @@ hosts and paths come first.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterable
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -38,50 +41,61 @@ def tokens_of(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(labels, parts, steps), lambda x: ~x.rlike(r":$")))
 
 
-def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float,
-               min_rows: int = 20, min_lift: float = 1.5) -> list[tuple[list[str], float]]:
+def index_rules(rules: Iterable[frozenset[str]]) -> dict[str, list[frozenset[str]]]:
+    """Each rule under one of its tokens, the one that fewest rules have."""
+    rules = list(rules)
+    uses = Counter(t for own in rules for t in own)
+    index: dict[str, list[frozenset[str]]] = {}
+    for own in rules:
+        index.setdefault(min(own, key=lambda t: (uses[t], t)), []).append(own)
+    return index
+
+
+def mine_rules(labelled: DataFrame, min_confidence: float, min_rows: int = 20,
+               min_evidence: float = 9.0) -> list[tuple[list[str], float]]:
     """``(tokens, confidence)`` of the rules that ``labelled(tokens, bad)`` supports, the surest first.
 
-    A rule's tokens occur together, on an unwanted page, in at least
-    ``min_support`` of the rows, so the number of rules depends on that share
-    and on the tokens of a URL, not on the number of rows.  Small tables must
-    show ``min_rows`` such pages.  A rule must also be surer than the share of
-    unwanted rows by the factor ``min_lift``, else it only repeats that share.
+    A rule's tokens occur together on ``min_rows`` unwanted pages at least,
+    whatever the number of rows, so small hosts of a large crawl are found too.
+    The rule must also be surer than the share of unwanted rows, with a
+    likelihood ratio statistic above ``min_evidence`` (9: three standard
+    deviations), else it only repeats that share.
     """
-    count = labelled.count()
-    if count < min_rows:
+    count, unwanted = labelled.agg(F.count("*"), F.count_if("bad")).first()
+    if unwanted < min_rows or unwanted == count:
         return []
-    min_support = max(min_support, min_rows / count)
+    base = unwanted / count
     baskets = labelled.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    rules = (model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))).where(F.col("lift") >= min_lift)
+    model = FPGrowth(itemsCol="items", minSupport=(min_rows - 0.5) / count, minConfidence=min_confidence).fit(baskets)
+    sure, rows = F.col("confidence"), F.col("support") * count / F.col("confidence")
+    evidence = 2 * rows * (sure * F.log(sure / base) + F.when(sure < 1, (1 - sure) * F.log((1 - sure) / (1 - base))).otherwise(0))
+    rules = (model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD)))
+             .where((sure > base) & (evidence > min_evidence))
              .select("antecedent", "confidence").collect())
     kept: list[tuple[list[str], float]] = []
+    index: dict[str, list[frozenset[str]]] = {}
     for r in sorted(rules, key=lambda r: (len(r.antecedent), -r.confidence, sorted(r.antecedent))):
-        if not any(set(tokens) <= set(r.antecedent) for tokens, _ in kept):
-            kept.append((sorted(r.antecedent), r.confidence))
+        own = frozenset(r.antecedent)
+        if not any(rule <= own for t in own for rule in index.get(t, ())):
+            kept.append((sorted(own), r.confidence))
+            index.setdefault(min(own), []).append(own)
     return sorted(kept, key=lambda r: (-r[1], r[0]))
 
 
 def matches_mined(rules: list[tuple[list[str], float]], tokens: Column) -> Column:
     """Whether all tokens of any rule are among ``tokens``.
 
-    The index lists each rule under one token, the one that fewest rules have,
-    so only the rules under a URL's own tokens are compared.
+    Only the rules that the index lists under a URL's own tokens are compared,
+    so the time for a URL does not grow with the number of rules.
     """
     if not rules:
         return F.lit(False)
-    uses: dict[str, int] = {}
-    for own, _ in rules:
-        for t in own:
-            uses[t] = uses.get(t, 0) + 1
-    index: dict[str, list[list[str]]] = {}
-    for own, _ in rules:
-        index.setdefault(min(own, key=lambda t: (uses[t], t)), []).append(own)
-    entries = F.create_map(*[x for t, found in sorted(index.items()) for x in (
-        F.lit(t), F.array(*[F.array(*map(F.lit, own)) for own in found]))])
-    return F.exists(tokens, lambda t: F.coalesce(F.exists(
-        entries[t], lambda own: F.size(F.array_except(own, tokens)) == 0), F.lit(False)))
+    index = index_rules(frozenset(own) for own, _ in rules)
+
+    def matches(found):
+        return any(own.issubset(found) for t in found for own in index.get(t, ()))
+
+    return F.udf(matches, "boolean")(tokens)
 
 
 def fixed_rule(host: Column, path: Column, rules=FIXED_RULES) -> tuple[Column, Column]:
@@ -95,7 +109,7 @@ def fixed_rule(host: Column, path: Column, rules=FIXED_RULES) -> tuple[Column, C
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, id_col: str = "page_id", url_col: str = "url",
-               min_support: float = 0.001, min_confidence: float = 0.5, rules=FIXED_RULES) -> DataFrame:
+               min_confidence: float = 0.5, min_rows: int = 20, rules=FIXED_RULES) -> DataFrame:
     """Allow or block every URL: by the longest fixed rule that fits, else by the mined rules.
 
     ``labelled(url, bad)`` has URLs known to be wanted or not; null labels are
@@ -104,7 +118,7 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, id_col: str = "page_id", u
     an empty host and path and is allowed.
     """
     known = labelled.where("bad is not null").select(tokens_of(host_of(F.col("url")), path_of(F.col("url"))).alias("tokens"), "bad")
-    mined = mine_rules(known, min_support, min_confidence)
+    mined = mine_rules(known, min_confidence, min_rows)
     rows = pages.select(F.col(id_col).alias("id"), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
     rule, said = fixed_rule(F.col("host"), F.col("path"), rules)
     found = F.when(matches_mined(mined, tokens_of(F.col("host"), F.col("path"))), "block").otherwise("allow")

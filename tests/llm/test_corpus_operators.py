@@ -255,3 +255,13 @@ def test_url_rules(spark):
     assert got == {0: ("", "", None, "allow"), 1: ("", "", None, "allow"), 2: ("a.example.org", "/es/1", "example.org/es/", "block"),
                    3: ("example.org", "/en/12", "example.org/en/1", "block"), 4: ("notexample.org", "/es/", "org/", "allow"),
                    5: ("x.com", "/de/a", "com/de/", "block"), 6: ("casino.test", "/win", None, "block"), 7: ("good.test", "/read", None, "allow")}
+
+
+@pytest.mark.parametrize("good, bad", [(50_000, 0), (40, 160)])
+def test_small_unwanted_hosts_are_found_at_any_size_and_share(spark, good, bad):
+    # Made-up addresses: one host with few pages, all unwanted, among others whose labels do not depend on the host.
+    rows = spark.range(good + bad).selectExpr("concat('http://site', id % 7, '.test/', id) url", f"id >= {good} bad")
+    planted = spark.range(40 if bad else 20).selectExpr("concat('http://casino.test/', id) url", "true bad")
+    pages = spark.createDataFrame([(0, "http://casino.test/win"), (1, "http://site1.test/read")], "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_rules.judge_urls(pages, rows.unionByName(planted)).collect()}
+    assert got == {0: "block", 1: "allow"}
