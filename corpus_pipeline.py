@@ -20,12 +20,16 @@ from spikewatch.llm.quality_rules import clean
 from spikewatch.session import scratch_path
 
 
+#: The least cosine between a text and its language.  Held-out documents of the learned languages reach 0.069 even
+#: with a single word; texts in other languages and random letters stay below 0.05.
+MIN_SCORE = 0.06
+
+
 def name_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language, and fill in missing labels."""
+    """Drop documents in none of the labelled languages, and write the recognised language of the others."""
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text").alias("text"))
-    named = identify(rows, learn(docs), keep=("row",)).where(F.col("lang_pred") != UNKNOWN)
-    return named.select(*[(F.coalesce(F.col("row.lang"), "lang_pred") if c == "lang" else F.col("row")[c]).alias(c)
-                          for c in docs.columns])
+    named = identify(rows, learn(docs), keep=("row",)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_SCORE))
+    return named.select(*[(F.col("lang_pred") if c == "lang" else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

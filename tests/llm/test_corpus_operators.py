@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from spikewatch.llm import (decontamination, html_text, jaccard_join, language_id, license_scan, packing, quality_rules,
                             sharding, token_counts, url_rules)
 
@@ -119,6 +120,16 @@ def test_languages_of_held_out_texts(spark, docs, none):
     assert {r.lang_pred for r in language_id.identify(docs, empty).collect()} == {"und"}
 
 
+def test_language_stage_drops_other_languages_and_corrects_labels(spark):
+    # Made-up sentences from a few words of each language, one wrong label, and texts in no learned language.
+    words = {"en": "the and that with this from have which".split(), "de": "der und nicht mit auch eine werden über".split()}
+    rows = [(2 * k + n, " ".join(RANDOM.choices(words[lang], k=12)), lang) for k in range(40) for n, lang in enumerate(words)]
+    odd = [(100, " ".join(words["de"]), "en"), (101, "Все люди рождаются свободными и равными", None), (102, "zqxj kvqz xxjq wqzk", None)]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang for r in corpus_pipeline.name_language(spark, docs, "").collect()}
+    assert got == {k: lang for k, _, lang in rows} | {100: "de"}
+
+
 def test_packing_round_trip(docs, source, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     inner = packing.tokenizer(path).inner
