@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import BASE, golden_lines, lines_df
+from request_logs import BASE, golden_lines, lines_df
 from spikewatch.functions.histogram import equal_width_histogram
 from spikewatch.operators.detect import Profile, Traffic
 from spikewatch.operators.episodes import clipped_spikes, flood_episodes

@@ -14,7 +14,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from conftest import DATA_DIR
+from request_logs import DATA_DIR
 from spikewatch.plans import blocklists, logs, quality, topic
 
 TABLES = ("access_lines", "log_messages", "poll_batches", "blocklist", "blocklist_text")

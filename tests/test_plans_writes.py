@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import DATA_DIR
+from request_logs import DATA_DIR
 from spikewatch.plans import blocklists, topic
 
 FOLDER = os.path.join(DATA_DIR, "sf0.01")

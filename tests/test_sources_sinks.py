@@ -8,7 +8,7 @@ import random
 import re
 
 import pytest
-from conftest import golden_lines, lines_df, log_line
+from request_logs import golden_lines, lines_df, log_line
 from spikewatch import Profile
 from spikewatch.operators.detect import Traffic
 from spikewatch.operators.sinks import KEYED_SCHEMA, KeyedBlocklist, TextBlocklist, put_items

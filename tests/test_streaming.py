@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import BASE, golden_lines, lines_df, log_line
+from request_logs import BASE, golden_lines, lines_df, log_line
 from spikewatch.operators.detect import Traffic
 from spikewatch.operators.sinks import KEYED_SCHEMA, KeyedBlocklist, TextBlocklist
 from spikewatch.sources.logs import valid_requests
