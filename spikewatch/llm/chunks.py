@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from spikewatch.llm.hashing import flat
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 
 
 def runs(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -41,16 +41,14 @@ def chunk_numbers() -> Iterator[int]:
 
 
 def answers(asked: DataFrame, known: DataFrame, key: str, values: list[str], name: str) -> DataFrame:
-    """``(chunk, name)``: for each chunk of ``asked(chunk, key)`` the rows of ``known`` with its keys, in any order."""
-    return (asked.select("chunk", key).join(known, key).groupBy("chunk")
-            .agg(F.collect_list(F.struct(key, *values)).alias(name)))
+    """``(chunk, name)``: for each chunk of ``asked(chunk, key)``, what ``known`` says of its keys, as one list per column."""
+    lists = [F.collect_list(c).alias(c) for c in (key, *values)]  # filled row by row, so they share one order
+    return asked.select("chunk", key).join(known, key).groupBy("chunk").agg(F.struct(*lists).alias(name))
 
 
-def lookup(rows: pa.Scalar, key: str, values: list[str]) -> tuple[np.ndarray, ...]:
+def lookup(answer: pa.Scalar, key: str, values: list[str]) -> tuple[np.ndarray, ...]:
     """One chunk's answer as arrays in the order of its keys."""
-    found = rows.values.flatten()
-    names = [field.name for field in rows.values.type]
-    columns = [found[names.index(c)].to_numpy(zero_copy_only=False) for c in (key, *values)]
+    columns = [answer[c].values.to_numpy(zero_copy_only=False) for c in (key, *values)]
     order = np.argsort(columns[0], kind="stable")
     return tuple(c[order] for c in columns)
 

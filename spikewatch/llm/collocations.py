@@ -29,8 +29,8 @@ NO_LANGUAGE = "und"
 BREAKS = b".,;:!?\x0a\x0b\x0c\x0d"
 WORDS = byte_table(BREAKS + b"\x20\x09")
 FOUND = "array<struct<key:long,head:long,tail:long,n:long,word:string>>"
-RELATION = f"chunk long, lang string, words long, at array<int>, code array<int>, found {FOUND}"
-KINDS = pa.schema([("chunk", pa.int64()), ("lang", pa.string()), ("words", pa.int64()), ("at", pa.list_(pa.int32())),
+RELATION = f"chunk long, lang string, words long, steps array<int>, code array<int>, found {FOUND}"
+KINDS = pa.schema([("chunk", pa.int64()), ("lang", pa.string()), ("words", pa.int64()), ("steps", pa.list_(pa.int32())),
                    ("code", pa.list_(pa.int32())),
                    ("found", pa.list_(pa.struct([("key", pa.int64()), ("head", pa.int64()), ("tail", pa.int64()),
                                                  ("n", pa.int64()), ("word", pa.string())])))])
@@ -43,7 +43,7 @@ def language_key(lang: str) -> np.uint64:
 
 
 def relation(chunk: int, lang: str, at: np.ndarray, keys: np.ndarray, of: list[np.ndarray], texts=None) -> pa.RecordBatch:
-    """One chunk's occurrences: where they are, which phrase each is, and each phrase with its parts and count."""
+    """One chunk's occurrences: the step to each from the one before, which phrase it is, and each phrase with its parts and count."""
     phrases, first, code, n = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
     head, tail = (part[first].view(np.int64) for part in of)
     found = pa.StructArray.from_arrays(
@@ -51,7 +51,7 @@ def relation(chunk: int, lang: str, at: np.ndarray, keys: np.ndarray, of: list[n
          pa.array([texts(k) for k in first.tolist()] if texts else [None] * len(n), pa.string())], ["key", "head", "tail", "n", "word"])
     one = lambda values: pa.ListArray.from_arrays([0, len(values)], values)
     return pa.RecordBatch.from_arrays(
-        [pa.array([chunk]), pa.array([lang]), pa.array([len(keys)]), one(pa.array(at.astype(np.int32))),
+        [pa.array([chunk]), pa.array([lang]), pa.array([len(keys)]), one(pa.array(np.diff(at, prepend=0).astype(np.int32))),
          one(pa.array(code.astype(np.int32))), one(found)], schema=KINDS)
 
 
@@ -86,10 +86,10 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the occurrences of frequent phrases, and join those at adjacent positions to phrases of one more word."""
     for batch in batches:
-        for chunk, lang, at, code, keys, frequent in zip(*batch.columns):
-            keys, at, code = (x.values.to_numpy() for x in (keys, at, code))
+        for chunk, lang, steps, code, keys, frequent in zip(*batch.columns):
+            keys, steps, code = (x.values.to_numpy() for x in (keys, steps, code))
             kept = np.isin(keys, frequent.values.to_numpy())[code]
-            at, phrase = at[kept], keys[code[kept]].view(np.uint64)
+            at, phrase = np.cumsum(steps, dtype=np.int64)[kept], keys[code[kept]].view(np.uint64)
             pair = np.flatnonzero(at[1:] == at[:-1] + 1)
             if len(pair):
                 head, tail = phrase[pair], phrase[pair + 1]
@@ -132,7 +132,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_c
             kept = (found.select("chunk", "key").join(levels[-1].select("key"), "key")
                     .groupBy("chunk").agg(F.collect_list("key").alias("frequent")))
             path = scratch_path(spark, f"occurrences-{length + 1}")
-            (occurrences.select("chunk", "lang", "at", "code", F.col("found.key").alias("keys")).join(kept, "chunk")
+            (occurrences.select("chunk", "lang", "steps", "code", F.col("found.key").alias("keys")).join(kept, "chunk")
              .mapInArrow(_extend, RELATION).write.parquet(path))
             occurrences = spark.read.parquet(path)
     return levels, totals

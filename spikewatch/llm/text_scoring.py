@@ -8,8 +8,7 @@ explains the corpus, against the contexts one byte longer that it splits into.
 
 The counts come from the distinct byte sequences of ``depth + 1`` bytes, a table
 that grows with the corpus and never leaves the executors.  The tree is worked
-out by one aggregation per depth upwards and one join per depth downwards.
-Texts are scored in chunks, each of which asks for its distinct sequences only.
+out in parts, upwards and then downwards.  Texts are scored in chunks, each of which asks for its distinct sequences only.
 
 Sequences that occur only in texts that are not learned from are in the table
 with a count of 0, so every text finds all it needs.
@@ -88,57 +87,87 @@ def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - math.log(math.pi)
 
 
-def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each node's weighted probability and its own estimate's share of it.
+class Level:
+    """The nodes of one depth, each a context with the bits of the next byte so far.
 
-    ``split`` is the log probability under the contexts one byte longer, null at the greatest depth.
+    ``place`` says to which node each of the rows belongs that the level was made from.
     """
-    for batch in batches:
-        zeros, ones, split = (c.to_numpy(zero_copy_only=False).astype(np.float64) for c in batch.columns[2:5])
-        own = log_estimate(zeros, ones)
-        deepest = np.isnan(split)
-        both = np.logaddexp(own, np.where(deepest, own, split))
-        yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:4], pa.array(np.where(deepest, own, both - math.log(2))),
-             pa.array(np.where(deepest, 1.0, np.exp(own - both)))], ["context", "node", "zeros", "ones", "log_w", "share"])
+
+    def __init__(self, keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, split: np.ndarray | None = None):
+        self.keys, self.place = np.unique(keys, return_inverse=True)
+        self.zeros, self.ones = (np.bincount(self.place, x, len(self.keys)) for x in (zeros, ones))
+        self.log_w, self.share = log_estimate(self.zeros, self.ones), np.ones(len(self.keys))
+        if split is not None:  # the log probability under the contexts one byte longer
+            own, split = self.log_w, np.bincount(self.place, split, len(self.keys))
+            self.log_w = np.logaddexp(own, split) - math.log(2)
+            self.share = np.exp(own - self.log_w) / 2
+
+    def above(self, depth: int) -> Level:
+        """The level of ``depth`` bytes, one less than here."""
+        return Level(self.keys & ((1 << 8 * (depth + 1)) - 1), self.zeros, self.ones, self.log_w)
+
+    def mix(self, upper: np.ndarray) -> np.ndarray:
+        """The chances of 0 and 1 from all depths down to here, and the share that is left to greater ones.
+
+        ``upper`` is the same for the node above each of this level's nodes.
+        """
+        own = self.share * np.stack([self.zeros + 0.5, self.ones + 0.5]) / (self.zeros + self.ones + 1)
+        return np.vstack([upper[:2] + upper[2] * own, upper[2] * (1 - self.share)])
+
+
+def lower_levels(part: pa.Table, depth: int) -> tuple[np.ndarray, list[Level]]:
+    """The bits of each sequence's last byte, and the levels from ``depth`` up to 2 bytes."""
+    keys, n = (part.column(c).to_numpy() for c in ("key", "n"))
+    last, step = (keys & 255)[:, None], np.arange(8)
+    bits = last >> (7 - step) & 1
+    count = np.repeat(n, 8)
+    levels = [Level(((keys >> 8 << 8)[:, None] | (256 | last) >> (8 - step)).ravel(), count * (1 - bits.ravel()), count * bits.ravel())]
+    for d in range(depth - 1, 1, -1):
+        levels.append(levels[-1].above(d))
+    return bits, levels
+
+
+def _upwards(depth: int):
+    """What the contexts of one byte must know about those of two bytes and more."""
+    def run(part: pa.Table) -> pa.Table:
+        last = lower_levels(part, depth)[1][-1]
+        keys, place = np.unique(last.keys & 0xFFFF, return_inverse=True)
+        return pa.table({"node": keys} | {name: np.bincount(place, x) for name, x in
+                                          (("zeros", last.zeros), ("ones", last.ones), ("split", last.log_w))})
+    return run
+
+
+def _downwards(depth: int, top):
+    """The log10 probability of each sequence's last byte after the others."""
+    def run(part: pa.Table) -> pa.Table:
+        nodes, chances = top.value
+        bits, levels = lower_levels(part, depth)
+        place = np.searchsorted(nodes, levels[-1].keys & 0xFFFF)
+        for level in reversed(levels):
+            chances, place = level.mix(chances[:, place]), level.place
+        return pa.table({"key": part.column("key"), "log_p": np.log10(chances[bits, place.reshape(bits.shape)]).sum(1)})
+    return run
 
 
 def sequence_scores(counts: DataFrame, depth: int) -> DataFrame:
-    """``(key, log_p)`` for each byte sequence of ``counts(key, n)``: the log10 probability of its last byte after the others."""
+    """``(key, log_p)`` for each byte sequence of ``counts(key, n)``.
+
+    Sequences whose contexts end in the same two bytes form a part of the tree,
+    of at most ``256 ** (depth - 1)`` sequences.  Each part is worked out alone,
+    once up to its root and once down again.  Between the two, only the nodes of
+    the contexts of one byte and none meet, at most ``2 ** 16``.
+    """
     spark = counts.sparkSession
-    step = F.explode(F.sequence(F.lit(0), F.lit(7))).alias("step")
-    bits = counts.select("key", "n", F.shiftright("key", 8).alias("context"), step).select(
-        "key", "n", "context", F.expr("cast(shiftright(256 | (key & 255), 8 - step) as int)").alias("node"),
-        F.expr("shiftright(key & 255, 7 - step) & 1").alias("bit"))
-    level = bits.groupBy("context", "node").agg(F.sum(F.col("n") * (1 - F.col("bit"))).alias("zeros"),
-                                                F.sum(F.col("n") * F.col("bit")).alias("ones"), F.lit(None).cast("double").alias("split"))
-    levels = []
-    for d in range(depth, -1, -1):
-        path = scratch_path(spark, f"contexts-{d}")
-        level.mapInArrow(_weigh, "context long, node int, zeros long, ones long, log_w double, share double").write.parquet(path)
-        levels.insert(0, spark.read.parquet(path))
-        if d:
-            level = (levels[0].groupBy(F.col("context").bitwiseAND((1 << 8 * (d - 1)) - 1).alias("context"), "node")
-                     .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("log_w").alias("split")))
-
-    def estimate(bit: str) -> Column:
-        return F.col("share") * (F.col(bit) + 0.5) / (F.col("zeros") + F.col("ones") + 1.0)
-
-    mixed = levels[0].select("context", "node", estimate("zeros").alias("zero"), estimate("ones").alias("one"),
-                             (1 - F.col("share")).alias("rest"))
-    for d in range(1, depth + 1):
-        above = mixed.select(F.col("context").alias("above"), "node", F.col("zero").alias("zero_above"),
-                             F.col("one").alias("one_above"), F.col("rest").alias("rest_above"))
-        mixed = (levels[d].withColumn("above", F.col("context").bitwiseAND((1 << 8 * (d - 1)) - 1)).join(above, ["above", "node"])
-                 .select("context", "node", (F.col("zero_above") + F.col("rest_above") * estimate("zeros")).alias("zero"),
-                         (F.col("one_above") + F.col("rest_above") * estimate("ones")).alias("one"),
-                         (F.col("rest_above") * (1 - F.col("share"))).alias("rest")))
-    chosen = F.when(F.col("bit") == 1, F.col("one")).otherwise(F.col("zero"))
-    return (bits.select("key", "context", "node", "bit").join(mixed, ["context", "node"])
-            .groupBy("key").agg(F.sum(F.log10(chosen)).alias("log_p")))
-
-
-def _score(depth: int):
+    parts = counts.groupBy(F.shiftright("key", 8).bitwiseAND(0xFFFF))
+    rows = (parts.applyInArrow(_upwards(depth), "node long, zeros double, ones double, split double").groupBy("node")
+            .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("split").alias("split")).toArrow())
+    first = Level(*(rows.column(c).to_numpy() for c in ("node", "zeros", "ones", "split")))
+    root = first.above(0)
+    chances = first.mix(root.mix(np.array([[0.0], [0.0], [1.0]]))[:, root.place])
+    return parts.applyInArrow(_downwards(depth, spark.sparkContext.broadcast((first.keys, chances))), "key long, log_p double")
+
+
+def _score(depth: int, total: int):
     names = ["doc", "n_tokens", "n_known", "base_score", "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,10 +176,10 @@ def _score(depth: int):
                 data, at = np.frombuffer(text.as_buffer(), np.uint8), offsets.values.to_numpy()
                 n = len(at) - 1
                 keys, of = word_keys(data, at)
-                key, seen, log_p = lookup(tokens, "key", ["n", "log_p"])
-                place = np.searchsorted(key, keys.astype(np.int64))
-                known = np.bincount(of, seen[place] > 0, n).astype(np.int64)
-                base = np.bincount(of, log_p[place], n)
+                key, seen = lookup(tokens, "key", ["n"])
+                seen = seen[np.searchsorted(key, keys.astype(np.int64))]
+                known = np.bincount(of, seen > 0, n).astype(np.int64)
+                base = np.bincount(of, np.log10((seen + 1) / total), n)
                 count = np.bincount(of, minlength=n)
                 _, log_p = lookup(sequences, "key", ["log_p"])
                 keys, of = byte_sequences(data, at, depth)
@@ -173,10 +202,10 @@ def score_texts(docs: DataFrame, learn: Column, depth: int = DEPTH, id_col: str
     the whole text and its end.  A-Z count as a-z, and words end at ASCII white
     space.  A null text counts as empty: just an end.  A null ``learn`` counts as
     false.  With nothing to learn from, every bit has probability 1/2.  Words are
-    told apart by 63-bit hashes.  ``depth`` is 1 to 4 bytes.
+    told apart by 63-bit hashes.  ``depth`` is 2 to 4 bytes.
     """
-    if not 1 <= depth <= 4:
-        raise ValueError("depth must be from 1 to 4")
+    if not 2 <= depth <= 4:
+        raise ValueError("depth must be from 2 to 4")
     spark = docs.sparkSession
     path = scratch_path(spark, "scored-texts")
     (docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(learn.cast("boolean"), F.lit(False)).alias("learn"),
@@ -191,14 +220,14 @@ def score_texts(docs: DataFrame, learn: Column, depth: int = DEPTH, id_col: str
     tokens.groupBy("key").agg(F.sum("n").alias("n")).write.parquet(path)
     counts = spark.read.parquet(path)
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct")).first()
-    counts = counts.withColumn("log_p", F.log10((F.col("n") + 1.0) / F.lit(float(total.tokens + total.distinct + 1))))
-    path = scratch_path(spark, "sequence-scores")
-    sequence_scores(sequences.groupBy("key").agg(F.sum("n").alias("n")), depth).write.parquet(path)
+    path = scratch_path(spark, "sequence-counts")
+    sequences.groupBy("key").agg(F.sum("n").alias("n")).write.parquet(path)
+    known = sequence_scores(spark.read.parquet(path), depth)
 
     scored = (chunks.select("chunk", "docs", "text", "offsets")
-              .join(answers(tokens, counts, "key", ["n", "log_p"], "words"), "chunk")
-              .join(answers(sequences, spark.read.parquet(path), "key", ["log_p"], "sequences"), "chunk")
-              .drop("chunk").mapInArrow(_score(depth), "doc long, n_tokens long, n_known long, base_score double, score double"))
+              .join(answers(tokens, counts, "key", ["n"], "words"), "chunk")
+              .join(answers(sequences, known, "key", ["log_p"], "sequences"), "chunk")
+              .drop("chunk").mapInArrow(_score(depth, total.tokens + total.distinct + 1), "doc long, n_tokens long, n_known long, base_score double, score double"))
     return scored.select(F.col("doc").alias(id_col), "n_tokens", "n_known", F.lit(total.tokens).cast("long").alias("train_tokens"),
                          "base_score", "score")
 

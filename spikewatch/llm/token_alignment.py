@@ -29,9 +29,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 from spikewatch.llm.chunks import answers, chunk_numbers, lookup
 from spikewatch.session import scratch_path
 
-CHUNK_BYTES = 1 << 20
-LINKS_AT_ONCE = 1 << 21
-KNOWN_SEGMENTS = 1_000_000  # segments a worker remembers before it starts afresh
+CHUNK_BYTES = 1 << 18
+LINKS_AT_ONCE = 1 << 20
+KNOWN_SEGMENTS = 250_000  # segments a worker remembers before it starts afresh
 ID_BITS = 18  # an id pair is one number: the first side's id above this many bits of the other's
 #: Neither side has a token across the start of a space that follows another character.  A last lone space is not cut off,
 #: as pieces cannot be asked for without a text.

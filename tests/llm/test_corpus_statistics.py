@@ -203,7 +203,7 @@ class PlainTree:
         return sum(math.log10(self.chance(*step)) for step in self.bits(text))
 
 
-@pytest.mark.parametrize("depth", [1, 3])
+@pytest.mark.parametrize("depth", [2, 3])
 def test_scores_equal_plain_version(docs, rows, depth):
     small = docs.where("coalesce(length(text), 0) < 600")
     texts = [(k, (t or "").translate(LOWER)) for k, t, _ in rows if len(t or "") < 600]
