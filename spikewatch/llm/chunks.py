@@ -9,12 +9,13 @@ its chunk.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 from spikewatch.llm.hashing import flat
 
@@ -40,17 +41,30 @@ def chunk_numbers() -> Iterator[int]:
         number += 1
 
 
-def answers(asked: DataFrame, known: DataFrame, key: str, values: list[str], name: str) -> DataFrame:
-    """``(chunk, name)``: for each chunk of ``asked(chunk, key)``, what ``known`` says of its keys, as one list per column."""
-    lists = [F.collect_list(c).alias(c) for c in (key, *values)]  # filled row by row, so they share one order
-    return asked.select("chunk", key).join(known, key).groupBy("chunk").agg(F.struct(*lists).alias(name))
+def rows(schema: pa.Schema, **columns) -> pa.RecordBatch:
+    """A batch of a schema in which the columns not given are null.  Small rows keep columnar readers small, too."""
+    n = len(next(iter(columns.values())))
+    return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if isinstance(columns.get(f.name), (np.ndarray, list))
+                                       else columns[f.name].cast(f.type) if f.name in columns else pa.nulls(n, f.type)
+                                       for f in schema], schema=schema)
 
 
-def lookup(answer: pa.Scalar, key: str, values: list[str]) -> tuple[np.ndarray, ...]:
-    """One chunk's answer as arrays in the order of its keys."""
-    columns = [answer[c].values.to_numpy(zero_copy_only=False) for c in (key, *values)]
-    order = np.argsort(columns[0], kind="stable")
-    return tuple(c[order] for c in columns)
+def with_answers(own: DataFrame, known: DataFrame, run: Callable[[pa.Table, pa.Table], pa.Table], schema) -> DataFrame:
+    """``run`` for each chunk of ``own`` with the answers to it, both tables with a column ``chunk``."""
+    return own.groupBy("chunk").cogroup(known.withColumnRenamed("chunk", "of").groupBy("of")).applyInArrow(run, schema)
+
+
+def answered(table: pa.Table, key: str, *values: str) -> tuple[np.ndarray, ...]:
+    """The rows of one chunk's answer that have this key, as arrays in its order."""
+    table = table.filter(pc.is_valid(table.column(key)))
+    order = np.argsort(table.column(key).to_numpy(), kind="stable")
+    return tuple(table.column(c).to_numpy()[order] for c in (key, *values))
+
+
+def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys and their counts, from several of the same."""
+    keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    return keys, np.bincount(place, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
 
 
 def distinct(keys: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

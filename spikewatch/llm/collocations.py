@@ -18,9 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from spikewatch.llm.chunks import chunk_numbers, runs
+from spikewatch.llm.chunks import answered, chunk_numbers, rows, runs, with_answers
 from spikewatch.llm.hashing import byte_table, mix, powers
 from spikewatch.operators.traffic import attach, rank_within
 from spikewatch.session import scratch_path
@@ -28,12 +30,12 @@ from spikewatch.session import scratch_path
 NO_LANGUAGE = "und"
 BREAKS = b".,;:!?\x0a\x0b\x0c\x0d"
 WORDS = byte_table(BREAKS + b"\x20\x09")
-FOUND = "array<struct<key:long,head:long,tail:long,n:long,word:string>>"
-RELATION = f"chunk long, lang string, words long, steps array<int>, code array<int>, found {FOUND}"
-KINDS = pa.schema([("chunk", pa.int64()), ("lang", pa.string()), ("words", pa.int64()), ("steps", pa.list_(pa.int32())),
-                   ("code", pa.list_(pa.int32())),
-                   ("found", pa.list_(pa.struct([("key", pa.int64()), ("head", pa.int64()), ("tail", pa.int64()),
-                                                 ("n", pa.int64()), ("word", pa.string())])))])
+ROW_WORDS = 2048
+#: A chunk's rows are runs of occurrences (the step to each from the one before, and its phrase's number), and its distinct
+#: phrases: number, key, the keys of the phrase without its last and its first word, count, and the text of a single word.
+RELATION = pa.schema([("chunk", pa.int64()), ("lang", pa.string()), ("run", pa.int32()), ("steps", pa.list_(pa.int32())),
+                      ("codes", pa.list_(pa.int32())), ("code", pa.int32()), ("key", pa.int64()), ("head", pa.int64()),
+                      ("tail", pa.int64()), ("n", pa.int64()), ("word", pa.string())])
 
 
 def language_key(lang: str) -> np.uint64:
@@ -42,17 +44,17 @@ def language_key(lang: str) -> np.uint64:
     return mix(np.array([(data * powers(len(data))).sum()], np.uint64))[0]
 
 
-def relation(chunk: int, lang: str, at: np.ndarray, keys: np.ndarray, of: list[np.ndarray], texts=None) -> pa.RecordBatch:
-    """One chunk's occurrences: the step to each from the one before, which phrase it is, and each phrase with its parts and count."""
-    phrases, first, code, n = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-    head, tail = (part[first].view(np.int64) for part in of)
-    found = pa.StructArray.from_arrays(
-        [pa.array(phrases.view(np.int64)), pa.array(head), pa.array(tail), pa.array(n.astype(np.int64)),
-         pa.array([texts(k) for k in first.tolist()] if texts else [None] * len(n), pa.string())], ["key", "head", "tail", "n", "word"])
-    one = lambda values: pa.ListArray.from_arrays([0, len(values)], values)
-    return pa.RecordBatch.from_arrays(
-        [pa.array([chunk]), pa.array([lang]), pa.array([len(keys)]), one(pa.array(np.diff(at, prepend=0).astype(np.int32))),
-         one(pa.array(code.astype(np.int32))), one(found)], schema=KINDS)
+def relation(chunk: int, lang: str, at: np.ndarray, keys: np.ndarray, head: np.ndarray, tail: np.ndarray,
+             word=None) -> Iterator[pa.RecordBatch]:
+    """The rows of one chunk; ``word`` gives the text of an occurrence of a single word."""
+    phrases, first, codes, n = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+    cuts = pa.array(np.append(np.arange(0, len(keys), ROW_WORDS), len(keys)).astype(np.int32))
+    runs_, lists = len(cuts) - 1, lambda x: pa.ListArray.from_arrays(cuts, pa.array(x.astype(np.int32)))
+    yield rows(RELATION, chunk=np.full(runs_, chunk), lang=[lang] * runs_, run=np.arange(runs_), steps=lists(np.diff(at, prepend=0)),
+               codes=lists(codes))
+    yield rows(RELATION, chunk=np.full(len(n), chunk), lang=[lang] * len(n), code=np.arange(len(n)), key=phrases.view(np.int64),
+               head=head[first].view(np.int64), tail=tail[first].view(np.int64), n=n,
+               word=[word(k) if word else None for k in first.tolist()])
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,21 +81,26 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own = np.flatnonzero(spoken == k)
                 if len(own):
                     mine, a, n = mix(keys[own] ^ language_key(lang)), starts[own], size[own]
-                    yield relation(next(numbers), lang, position[own], mine, [mine, mine],
-                                   lambda w: data[a[w]:a[w] + n[w]].tobytes().decode())
+                    yield from relation(next(numbers), lang, position[own], mine, mine, mine,
+                                        lambda w: data[a[w]:a[w] + n[w]].tobytes().decode())
 
 
-def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _extend(occurrences: pa.Table, frequent: pa.Table) -> pa.Table:
     """Keep the occurrences of frequent phrases, and join those at adjacent positions to phrases of one more word."""
-    for batch in batches:
-        for chunk, lang, steps, code, keys, frequent in zip(*batch.columns):
-            keys, steps, code = (x.values.to_numpy() for x in (keys, steps, code))
-            kept = np.isin(keys, frequent.values.to_numpy())[code]
-            at, phrase = np.cumsum(steps, dtype=np.int64)[kept], keys[code[kept]].view(np.uint64)
-            pair = np.flatnonzero(at[1:] == at[:-1] + 1)
-            if len(pair):
-                head, tail = phrase[pair], phrase[pair + 1]
-                yield relation(chunk.as_py(), lang.as_py(), at[pair], mix(mix(head) + tail), [head, tail])
+    out = []
+    if occurrences.num_rows and frequent.num_rows:
+        occurrences = occurrences.sort_by("run")
+        steps, codes = (pc.list_flatten(occurrences.column(c)).to_numpy() for c in ("steps", "codes"))
+        code, key = answered(frequent, "code", "key")
+        place = np.searchsorted(code, codes).clip(0, len(code) - 1)
+        kept = code[place] == codes
+        at, phrase = np.cumsum(steps, dtype=np.int64)[kept], key[place[kept]].view(np.uint64)
+        pair = np.flatnonzero(at[1:] == at[:-1] + 1)
+        if len(pair):
+            head, tail = phrase[pair], phrase[pair + 1]
+            chunk, lang = (occurrences.column(c)[0].as_py() for c in ("chunk", "lang"))
+            out = list(relation(chunk, lang, at[pair], mix(mix(head) + tail), head, tail))
+    return pa.Table.from_batches(out, RELATION)
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_col: str = "text",
@@ -104,16 +111,16 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_c
     and ``tail`` are the keys of the phrase without its last and first word, and
     ``lefts[k]`` and ``rights[k]`` count the first ``k + 1`` words and the rest.
     """
-    spark = docs.sparkSession
+    spark, kind = docs.sparkSession, from_arrow_schema(RELATION)
     path = scratch_path(spark, "occurrences-1")
     (docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_col).cast("string").alias("text"))
-     .mapInArrow(_split, RELATION).write.parquet(path))
+     .mapInArrow(_split, kind).write.parquet(path))
     occurrences = spark.read.parquet(path)
-    totals = occurrences.groupBy("lang").agg(F.sum("words").alias("words"))
+    totals = occurrences.where("n is not null").groupBy("lang").agg(F.sum("n").alias("words"))
     none = F.array().cast("array<long>")
     levels = []
     for length in range(1, longest + 1):
-        found = occurrences.select("lang", "chunk", F.inline("found"))
+        found = occurrences.where("n is not null")
         counted = (found.groupBy("lang", "key").agg(F.first("head").alias("head"), F.first("tail").alias("tail"),
                                                     F.sum("n").alias("n"), F.min("word").alias("phrase")).where(F.col("n") >= least))
         if length == 1:
@@ -129,11 +136,10 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_c
         counted.select("lang", "key", "head", "tail", "n", "phrase", "last", "lefts", "rights").write.parquet(path)
         levels.append(spark.read.parquet(path))
         if length < longest:
-            kept = (found.select("chunk", "key").join(levels[-1].select("key"), "key")
-                    .groupBy("chunk").agg(F.collect_list("key").alias("frequent")))
+            kept = found.select("chunk", "code", "key").join(levels[-1].select("key"), "key")
             path = scratch_path(spark, f"occurrences-{length + 1}")
-            (occurrences.select("chunk", "lang", "steps", "code", F.col("found.key").alias("keys")).join(kept, "chunk")
-             .mapInArrow(_extend, RELATION).write.parquet(path))
+            own = occurrences.where("n is null").select("chunk", "lang", "run", "steps", "codes")
+            with_answers(own, kept, _extend, kind).write.parquet(path)
             occurrences = spark.read.parquet(path)
     return levels, totals
 

@@ -22,12 +22,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from spikewatch.llm.chunks import answers, chunk_numbers, distinct, lookup, runs
+from spikewatch.llm.chunks import answered, chunk_numbers, distinct, merged, rows, runs, with_answers
 from spikewatch.llm.hashing import SPACE_WORDS, words
 from spikewatch.session import scratch_path
 
 DEPTH = 4
+CHUNK_BYTES = 1 << 23
+#: A chunk has a row for each text, and one for each distinct word and byte sequence with its count in the texts learned from.
+GATHERED = pa.schema([("chunk", pa.int64()), ("doc", pa.int64()), ("text", pa.string()), ("word", pa.int64()),
+                      ("sequence", pa.int64()), ("n", pa.int64())])
 EDGE = 255  # stands before and after every text; no UTF-8 text holds this byte
 END_WORD = 1
 TEXT_BITS = 24  # room beside a byte sequence for the number of its text in a chunk
@@ -55,23 +60,27 @@ def word_keys(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _gather(depth: int):
-    """Chunks of texts with their distinct words and byte sequences, counted in the texts to learn from."""
-    def counts(keys: np.ndarray, learns: np.ndarray) -> pa.Array:
-        key, n = distinct(keys, learns)
-        return pa.ListArray.from_arrays([0, len(key)], pa.StructArray.from_arrays([pa.array(key), pa.array(n)], ["key", "n"]))
+    """Chunks of texts with their distinct words and byte sequences."""
+    def asked(chunk: int, parts: dict[str, list]) -> Iterator[pa.RecordBatch]:
+        for name, found in parts.items():
+            if found:
+                keys, n = merged(found)
+                yield rows(GATHERED, chunk=np.full(len(keys), chunk), n=n, **{name: keys})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = chunk_numbers()
+        chunk, size, parts = next(numbers), 0, {"word": [], "sequence": []}
         for batch in batches:
             learned = batch.column(1).to_numpy(zero_copy_only=False)
             for i, j, data, at in runs(batch.column(2)):
-                sequences, of = byte_sequences(data, at, depth)
-                tokens, owner = word_keys(data, at)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([next(numbers)]), pa.array([batch.column(0)[i:j].to_pylist()], pa.list_(pa.int64())),
-                     pa.array([learned[i:j]], pa.list_(pa.bool_())), pa.array([data.tobytes()], pa.large_binary()).cast(pa.binary()),
-                     pa.array([at], pa.list_(pa.int64())), counts(tokens, learned[i:j][owner]), counts(sequences, learned[i:j][of])],
-                    ["chunk", "docs", "learned", "text", "offsets", "words", "sequences"])
+                yield rows(GATHERED, doc=batch.column(0)[i:j], text=batch.column(2)[i:j], chunk=np.full(j - i, chunk))
+                for name, (keys, of) in (("word", word_keys(data, at)), ("sequence", byte_sequences(data, at, depth))):
+                    parts[name].append(distinct(keys, learned[i:j][of]))
+                size += len(data)
+                if size >= CHUNK_BYTES:
+                    yield from asked(chunk, parts)
+                    chunk, size, parts = next(numbers), 0, {"word": [], "sequence": []}
+        yield from asked(chunk, parts)
     return run
 
 
@@ -168,26 +177,26 @@ def sequence_scores(counts: DataFrame, depth: int) -> DataFrame:
 
 
 def _score(depth: int, total: int):
-    names = ["doc", "n_tokens", "n_known", "base_score", "score"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for docs, text, offsets, tokens, sequences in zip(*batch.columns):
-                data, at = np.frombuffer(text.as_buffer(), np.uint8), offsets.values.to_numpy()
-                n = len(at) - 1
-                keys, of = word_keys(data, at)
-                key, seen = lookup(tokens, "key", ["n"])
-                seen = seen[np.searchsorted(key, keys.astype(np.int64))]
-                known = np.bincount(of, seen > 0, n).astype(np.int64)
-                base = np.bincount(of, np.log10((seen + 1) / total), n)
-                count = np.bincount(of, minlength=n)
-                _, log_p = lookup(sequences, "key", ["log_p"])
-                keys, of = byte_sequences(data, at, depth)
-                both = np.sort(keys << TEXT_BITS | of.astype(np.uint64))  # in the order of the answer, which has the same keys
-                keys = both >> TEXT_BITS
-                score = np.bincount((both & ((1 << TEXT_BITS) - 1)).astype(np.int64),
-                                    log_p[np.cumsum(np.append(False, keys[1:] != keys[:-1]))], n)
-                yield pa.RecordBatch.from_arrays([docs.values, *map(pa.array, (count, known, base, score))], names)
+    """The scores of a chunk's texts, from the counts of its words and the chances of its byte sequences."""
+    def run(texts: pa.Table, known: pa.Table) -> pa.Table:
+        words_known, seen = answered(known, "word", "value")
+        sequences_known, log_p = answered(known, "sequence", "value")
+        out = [[np.zeros(0, kind)] for kind in (int, int, float, float)]
+        text = texts.column("text").combine_chunks()
+        for _, _, data, at in runs(text):
+            n = len(at) - 1
+            keys, of = word_keys(data, at)
+            count = seen[np.searchsorted(words_known, keys.astype(np.int64))]
+            out[0].append(np.bincount(of, minlength=n))
+            out[1].append(np.bincount(of, count > 0, n).astype(int))
+            out[2].append(np.bincount(of, np.log10((count + 1) / total), n))
+            keys, of = byte_sequences(data, at, depth)
+            both = np.sort(keys << TEXT_BITS | of.astype(np.uint64))
+            keys = (both >> TEXT_BITS).astype(np.int64)
+            new = np.append(True, keys[1:] != keys[:-1])
+            chance = log_p[np.searchsorted(sequences_known, keys[new])][np.cumsum(new) - 1]
+            out[3].append(np.bincount((both & ((1 << TEXT_BITS) - 1)).astype(np.int64), chance, n))
+        return pa.table({"doc": texts.column("doc")} | dict(zip(("n_tokens", "n_known", "base_score", "score"), map(np.concatenate, out))))
     return run
 
 
@@ -210,24 +219,26 @@ def score_texts(docs: DataFrame, learn: Column, depth: int = DEPTH, id_col: str
     path = scratch_path(spark, "scored-texts")
     (docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(learn.cast("boolean"), F.lit(False)).alias("learn"),
                  F.col(text_col).cast("string").alias("text"))
-     .mapInArrow(_gather(depth), "chunk long, docs array<long>, learned array<boolean>, text binary, offsets array<long>, "
-                 "words array<struct<key:long,n:long>>, sequences array<struct<key:long,n:long>>").write.parquet(path))
-    chunks = spark.read.parquet(path)
-    tokens = chunks.select("chunk", F.inline("words"))
-    sequences = chunks.select("chunk", F.inline("sequences"))
+     .mapInArrow(_gather(depth), from_arrow_schema(GATHERED)).write.parquet(path))
+    stored = spark.read.parquet(path)
+    tokens = stored.where("word is not null").select("chunk", "word", "n")
+    sequences = stored.where("sequence is not null").select("chunk", F.col("sequence").alias("key"), "n")
 
     path = scratch_path(spark, "word-counts")
-    tokens.groupBy("key").agg(F.sum("n").alias("n")).write.parquet(path)
+    tokens.groupBy("word").agg(F.sum("n").alias("n")).write.parquet(path)
     counts = spark.read.parquet(path)
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct")).first()
     path = scratch_path(spark, "sequence-counts")
     sequences.groupBy("key").agg(F.sum("n").alias("n")).write.parquet(path)
     known = sequence_scores(spark.read.parquet(path), depth)
 
-    scored = (chunks.select("chunk", "docs", "text", "offsets")
-              .join(answers(tokens, counts, "key", ["n"], "words"), "chunk")
-              .join(answers(sequences, known, "key", ["log_p"], "sequences"), "chunk")
-              .drop("chunk").mapInArrow(_score(depth, total.tokens + total.distinct + 1), "doc long, n_tokens long, n_known long, base_score double, score double"))
+    none = F.lit(None).cast("long")
+    known = (tokens.select("chunk", "word").join(counts, "word")
+             .select("chunk", "word", none.alias("sequence"), F.col("n").cast("double").alias("value"))
+             .unionAll(sequences.select("chunk", "key").join(known, "key").select("chunk", none, "key", "log_p")))
+    scored = with_answers(stored.where("n is null").select("chunk", "doc", "text"), known,
+                          _score(depth, total.tokens + total.distinct + 1),
+                          "doc long, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.col("doc").alias(id_col), "n_tokens", "n_known", F.lit(total.tokens).cast("long").alias("train_tokens"),
                          "base_score", "score")
 

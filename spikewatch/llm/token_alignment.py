@@ -25,11 +25,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from spikewatch.llm.chunks import answers, chunk_numbers, lookup
+from spikewatch.llm.chunks import answered, chunk_numbers, rows, with_answers
 from spikewatch.session import scratch_path
 
-CHUNK_BYTES = 1 << 18
+CHUNK_BYTES = 1 << 20
 LINKS_AT_ONCE = 1 << 20
 KNOWN_SEGMENTS = 250_000  # segments a worker remembers before it starts afresh
 ID_BITS = 18  # an id pair is one number: the first side's id above this many bits of the other's
@@ -37,8 +38,10 @@ ID_BITS = 18  # an id pair is one number: the first side's id above this many bi
 #: as pieces cannot be asked for without a text.
 SEGMENTS = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-TALLY = [("doc", "long"), ("a", "array<int>"), ("b", "array<int>"), ("groups_a", "array<int>"), ("groups_b", "array<int>"),
-         ("pairs", "array<int>"), ("times", "array<long>")]
+IDS = pa.list_(pa.int32())
+#: A chunk has a row for each document and one for each id pair that it links, with the number of its documents.
+TALLY = pa.schema([("chunk", pa.int64()), ("doc", pa.int64()), ("a", IDS), ("b", IDS), ("in_a", IDS), ("in_b", IDS), ("pairs", IDS),
+                   ("times", pa.list_(pa.int64())), ("pair", pa.int64()), ("n", pa.int64())])
 
 
 def byte_letters() -> dict[str, int]:
@@ -186,16 +189,12 @@ def _align(path_a: str, path_b: str):
                 groups = int(of_a[-1]) + 1 if len(a) else 0
                 owner = np.zeros(groups, np.int64)
                 owner[of_a] = a.doc
-                n, small = j - i, np.int32
-                docs = pa.StructArray.from_arrays(
-                    [batch.column(0)[i:j], lists(a.id.to_numpy(small), a.doc, n), lists(b.id.to_numpy(small), b.doc, n),
-                     lists(np.bincount(of_a, minlength=groups).astype(small), owner, n),
-                     lists(np.bincount(of_b, minlength=groups).astype(small), owner, n),
-                     lists(place.astype(small), of, n), lists(times, of, n)], [name for name, _ in TALLY])
-                asked = pa.StructArray.from_arrays([pa.array(known), pa.array(held.astype(np.int64))], ["pair", "n"])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([next(numbers)]), pa.ListArray.from_arrays([0, n], docs), pa.ListArray.from_arrays([0, len(known)], asked)],
-                    ["chunk", "docs", "asked"])
+                n, small, chunk = j - i, np.int32, next(numbers)
+                yield rows(TALLY, doc=batch.column(0)[i:j], chunk=np.full(n, chunk), a=lists(a.id.to_numpy(small), a.doc, n),
+                           b=lists(b.id.to_numpy(small), b.doc, n), in_a=lists(np.bincount(of_a, minlength=groups).astype(small), owner, n),
+                           in_b=lists(np.bincount(of_b, minlength=groups).astype(small), owner, n),
+                           pairs=lists(place.astype(small), of, n), times=lists(times, of, n))
+                yield rows(TALLY, chunk=np.full(len(known), chunk), pair=known, n=held.astype(np.int64))
                 i = j
     return run
 
@@ -218,18 +217,19 @@ def written(a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray) ->
     return text[text != 0].tobytes()[:-1].decode()
 
 
-def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc", "groups", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-    for batch in batches:
-        for docs, known in zip(*batch.columns):
-            _, count, best = lookup(known, "pair", ["n", "best"]) if known.is_valid else (None, np.zeros(0, int), np.zeros(0, bool))
-            rows = []
-            for doc, a, b, in_a, in_b, pairs, times in zip(*docs.values.flatten()):
-                a, b, in_a, in_b, pairs, times = (x.values.to_numpy() for x in (a, b, in_a, in_b, pairs, times))
-                rows.append((doc.as_py(), written(a, b, in_a, in_b), len(a), len(b), len(in_a), int(times.sum()),
-                             int(times[best[pairs]].sum()), int((times * count[pairs]).sum())))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.large_string() if k == 1 else pa.int64()) for k, c in enumerate(zip(*rows))], names)
+SUMMARY = pa.schema([("doc", pa.int64()), ("groups", pa.string())] + [(name, pa.int64()) for name in (
+    "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")])
+
+
+def _summarise(docs: pa.Table, known: pa.Table) -> pa.Table:
+    """The documents of a chunk with what the corpus says of their id pairs."""
+    _, count, best = answered(known, "pair", "n", "best")
+    out = []
+    for row in zip(*(docs.column(c) for c in ("doc", "a", "b", "in_a", "in_b", "pairs", "times"))):
+        a, b, in_a, in_b, pairs, times = (x.values.to_numpy() for x in row[1:])
+        out.append((row[0].as_py(), written(a, b, in_a, in_b), len(a), len(b), len(in_a), int(times.sum()),
+                    int(times[best[pairs]].sum()), int((times * count[pairs]).sum())))
+    return pa.table([pa.array(c, f.type) for c, f in zip(zip(*out), SUMMARY)] if out else [[]] * len(SUMMARY), schema=SUMMARY)
 
 
 def align(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -247,18 +247,15 @@ def align(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_id", tex
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "token-groups")
-    kinds = ",".join(f"{name}:{kind}" for name, kind in TALLY)
     (docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
-     .mapInArrow(_align(path_a, path_b), f"chunk long, docs array<struct<{kinds}>>, asked array<struct<pair:long,n:long>>")
-     .write.parquet(path))
-    chunks = spark.read.parquet(path)
-    asked = chunks.select("chunk", F.inline("asked"))
+     .mapInArrow(_align(path_a, path_b), from_arrow_schema(TALLY)).write.parquet(path))
+    stored = spark.read.parquet(path)
+    asked = stored.where("pair is not null").select("chunk", "pair", "n")
     of_first = Window.partitionBy(F.shiftright("pair", ID_BITS))  # as many rows as the other vocabulary has ids, at most
     counts = (asked.groupBy("pair").agg(F.sum("n").alias("n"))
               .withColumn("best", F.col("n") == F.max("n").over(of_first)))
-    known = answers(asked, counts, "pair", ["n", "best"], "known")
-    return (chunks.select("chunk", "docs").join(known, "chunk", "left").select("docs", "known")
-            .mapInArrow(_summarise, "doc long, groups string, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long")
+    known = asked.select("chunk", "pair").join(counts, "pair")
+    return (with_answers(stored.where("pair is null").drop("pair", "n"), known, _summarise, from_arrow_schema(SUMMARY))
             .withColumnRenamed("doc", id_col))
 
 
