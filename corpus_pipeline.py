@@ -26,9 +26,15 @@ MIN_SCORE = 0.06
 
 
 def name_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in none of the labelled languages, and write the recognised language of the others."""
+    """Drop documents in none of the labelled languages, and write the recognised language of the others.
+
+    Without any labelled document there is nothing to go by, and all are kept.
+    """
+    model = learn(docs)
+    if not model.languages:
+        return docs
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text").alias("text"))
-    named = identify(rows, learn(docs), keep=("row",)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_SCORE))
+    named = identify(rows, model, keep=("row",)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_SCORE))
     return named.select(*[(F.col("lang_pred") if c == "lang" else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
