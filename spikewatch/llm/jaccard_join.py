@@ -124,16 +124,21 @@ def _survey(size: int, percent: int, fineness: int):
     return run
 
 
-def _add_slices(part: pa.Table) -> pa.Table:
-    total = np.zeros((1 << TABLE_BITS) // SLICES, np.int64)
-    for chunk in part.column("counts").to_pylist():
-        total += np.frombuffer(zlib.decompress(chunk), "<u4")
-    return pa.table({"slice": part.column("slice")[:1], "counts": [total.tobytes()]})
+def _price(mean: float):
+    """Add up the slices of the frequency table as they arrive, and price them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for k, chunk in zip(batch.column(0).to_pylist(), batch.column(1)):
+                counts = np.frombuffer(zlib.decompress(chunk.as_buffer()), "<u4")
+                total[k] = total.get(k, 0) + counts.astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([prices(c, mean).tobytes() for c in total.values()],
+                                                                                     pa.binary())], ["slice", "prices"])
+    return run
 
 
-def prices(counts: np.ndarray) -> np.ndarray:
+def prices(counts: np.ndarray, mean: float) -> np.ndarray:
     """How much more often than by chance each part of the hash space occurs: fine steps first, then doublings."""
-    mean = counts.mean()
     above = (counts - mean) / np.sqrt(mean + 1)
     return np.where(above < 8, 64 + 8 * above, 128 + 8 * np.log2(np.maximum(above, 8) / 8)).clip(0, 255).astype(np.uint8)
 
@@ -286,12 +291,10 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         if all(n <= segments_of(k, fineness) for k, n in needs.items()):
             break
         fineness *= 8
-    counts = np.zeros(1 << TABLE_BITS, np.int64)
-    width = len(counts) // SLICES
-    for r in survey.where("slice is not null").select("slice", "counts").groupBy("slice").applyInArrow(
-            _add_slices, "slice int, counts binary").collect():  # SLICES rows, whatever the corpus
-        counts[r.slice * width:(r.slice + 1) * width] = np.frombuffer(r.counts, np.int64)
-    price = spark.sparkContext.broadcast(prices(counts))
+    mean = (survey.agg(F.sum("n_shingles").alias("n")).first().n or 0) / (1 << TABLE_BITS)
+    slices = (survey.where("slice is not null").select("slice", "counts").repartition(SLICES, "slice")
+              .mapInArrow(_price(mean), "slice int, prices binary").collect())  # SLICES rows of one byte a counter, whatever the corpus
+    price = spark.sparkContext.broadcast(np.frombuffer(b"".join(r.prices for r in sorted(slices)), np.uint8))
 
     rows = base.select("text").mapInArrow(_index(shingle_words, percent, fineness, needs, price),
                                           "signature long, set_id long, size int")
@@ -301,6 +304,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     path = scratch_path(spark, "shingle-meetings")
     meets.write.parquet(path)
     meets = spark.read.parquet(path)
+    price.destroy()
     sets = survey.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc").alias("doc"), F.first("parity").alias("parity"), F.first("n_shingles").alias("size"))
 

@@ -71,6 +71,8 @@ class WordTokenizer(dict):
         """The ids of a text."""
         if len(self) > KNOWN_WORDS:
             self.clear()
+        if b"<|" in text:  # special tokens are matched before lower-casing, so their upper-case forms are plain text
+            return b"".join(self[w] if b"<|" in w else self[w.lower()] for w in text.split())
         return b"".join(map(self.__getitem__, text.lower().split()))
 
 
@@ -98,14 +100,14 @@ def _encode(path: str, end_id: int):
     return run
 
 
-def _cut(length: int, kind: str):
+def _cut(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
         for batch in batches:
             out, held = [[] for _ in names], 0
             for doc, ids, n, at in zip(*(batch.column(k) for k in range(4))):
                 doc, n, at = doc.as_py(), n.as_py(), at.as_py()
-                ids = np.frombuffer(ids.as_buffer(), kind).astype("<u4")
+                ids = np.frombuffer(ids.as_buffer(), f"<u{ids.as_buffer().size // n}").astype("<u4")
                 start = 0
                 while start < n:
                     sequence, offset = divmod(at + start, length)
@@ -138,7 +140,6 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int =
     The tokenizer must treat white space as a mere separator.
     """
     spark = docs.sparkSession
-    kind = tokenizer(tokenizer_path).kind
     path = scratch_path(spark, "token-ids")
     (docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
      .mapInArrow(_encode(tokenizer_path, end_id), "doc long, ids binary, n long, part int, before long")
@@ -148,7 +149,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int =
     ends = np.cumsum([r.n for r in totals])
     first = spark.createDataFrame([(r.part, int(e) - r.n) for r, e in zip(totals, ends)], "part int, first long")
     placed = stored.join(F.broadcast(first), "part").select("doc", "ids", "n", (F.col("first") + F.col("before")).alias("at"))
-    return placed.mapInArrow(_cut(length, kind), "doc long, start long, length long, ids binary, doc_tokens long, "
+    return placed.mapInArrow(_cut(length), "doc long, start long, length long, ids binary, doc_tokens long, "
                              "sequence_id long, offset long").withColumnRenamed("doc", id_col)
 
 

@@ -27,7 +27,7 @@ def texts() -> list[str | None]:
     base = prose(200)
     near = [" ".join(base[:k] + ["changed"] + base[k + 1:]) for k in (20, 90, 150)]
     far = " ".join(w if k % 9 else "other" for k, w in enumerate(base))
-    return [None, "", "  \n", "One", "one", "a b c", "A  b\tc", " ".join(base), " ".join(base).upper(), *near, far,
+    return [None, "", "  \n", "One", "one", "a b c", "A  b\tc", "See <|ENDOFTEXT|> and <|endoftext|> HERE", " ".join(base), " ".join(base).upper(), *near, far,
             " ".join(prose(30_000)), "x " * 300, *(" ".join(prose(60)) for _ in range(20))]
 
 
@@ -276,3 +276,18 @@ def test_small_unwanted_hosts_are_found_at_any_size_and_share(spark, good, bad):
     pages = spark.createDataFrame([(0, "http://casino.test/win"), (1, "http://site1.test/read")], "page_id long, url string")
     got = {r.page_id: r.verdict for r in url_rules.judge_urls(pages, rows.unionByName(planted)).collect()}
     assert got == {0: "block", 1: "allow"}
+
+
+def test_pipeline_packs_what_the_stages_keep(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    pieces = corpus_pipeline.run(spark, folder).select("doc_id", "start", "length", "doc_tokens").collect()
+    whole = {r.doc_id: r.doc_tokens for r in pieces}
+    held = Counter()
+    for r in pieces:
+        held[r.doc_id] += r.length
+    known = {r.doc_id for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id").collect()}
+    assert 0.3 * len(known) < len(whole) and set(whole) <= known and held == whole
+
+
+def test_language_stage_keeps_a_corpus_without_labels(spark, docs):
+    assert corpus_pipeline.name_language(spark, docs, "").count() == docs.count()
