@@ -103,6 +103,16 @@ class TextBlocklist:
         else:
             out.write.mode("overwrite").option("lineSep", "\n").text(f"{self.path}/batch={batch_id}")
 
+    def read_batches(self) -> DataFrame:
+        """The lines of :meth:`append_batches` with their ``batch``."""
+        return self.spark.read.schema("value STRING, batch BIGINT").option("lineSep", "\n").text(self.path)
+
+    def append_batches(self, ips: DataFrame, key: str = "batch_id") -> None:
+        """Append one line per distinct ``ip`` of every batch, each batch in a folder that a repeat replaces."""
+        lines = ips.where(F.col("ip").isNotNull()).select(F.col(key).alias("batch"), F.col("ip").alias("value")).distinct()
+        (lines.hint("rebalance", "batch").write.partitionBy("batch").mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").option("lineSep", "\n").text(self.path))
+
 
 def put_items(ips: DataFrame, client_factory: Callable[[], object], table: str) -> None:
     """Put one ``{'ip': ...}`` item per distinct ip into an external key-value table.

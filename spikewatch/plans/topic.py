@@ -16,6 +16,10 @@ from spikewatch.operators.traffic import describe, rank_within
 from spikewatch.plans.common import parsed_sql, quote_reserved, session, table
 from spikewatch.functions.parse import valid_rows
 from spikewatch.plans.detect_sql import blacklist_sql, traffic_ctes
+from spikewatch.operators.ledger import Ledger
+from spikewatch.operators.sinks import KeyedBlocklist, TextBlocklist
+from spikewatch.session import scratch_path
+from spikewatch.streaming.polls import SCHEMAS, client_totals, keep_totals, listing_totals, take_in_polls
 from spikewatch.sources.topic import (
     MESSAGE_COLUMNS,
     message_requests,
@@ -73,17 +77,40 @@ ALL_REQUESTS_SQL = (f"(SELECT * FROM ({parsed_sql(decoded_sql('log_messages', 't
 
 # ---------------------------------------------------------------- per-poll detection
 
-def topic_blocklist_service(spark: SparkSession, folder: str) -> DataFrame:
+def poll_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Per poll, the clients the service rule lists with the poll's own thresholds."""
     return poll_traffic(spark, folder).blacklist(Profile.SERVICE)
 
 
+def _service(spark: SparkSession, folder: str, **options) -> Ledger:
+    """A new run of the topic service over all polls, with its outputs in the shared folder."""
+    ledger = Ledger(spark, scratch_path(spark, "topic-service"))
+    take_in_polls(ledger, messages(spark, folder), polls(spark, folder), **options)
+    return ledger
+
+
+def _stored_blocklist(spark: SparkSession, folder: str) -> KeyedBlocklist:
+    """A copy of the keyed blocklist, to which a service run may add."""
+    return KeyedBlocklist(spark, scratch_path(spark, "keyed-blocklist")).create(table(spark, folder, "blocklist"))
+
+
+def topic_blocklist_service(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the service over all polls: clients to block per poll, added to the keyed blocklist.
+
+    Bad payloads go to quarantine, and each poll's messages are counted per partition.
+    """
+    ledger = _service(spark, folder, keyed=_stored_blocklist(spark, folder))
+    return ledger.read("listed", SCHEMAS["listed"]).select("batch_id", "ip", "hits")
+
+
 TOPIC_BLOCKLIST_SERVICE_SQL = blacklist_sql(POLL_REQUESTS_SQL, "service", ("batch_id",))
 
 
 def topic_blocklist_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Per poll, the lines the text-file service appends: one per listed client."""
-    return topic_blocklist_service(spark, folder).select("batch_id", "ip")
+    """Run the service with a text blocklist, and return the lines that each poll appended to it."""
+    text = TextBlocklist(spark, scratch_path(spark, "text-blocklist"))
+    _service(spark, folder, text=text)
+    return text.read_batches().select(F.col("batch").alias("batch_id"), F.col("value").alias("ip"))
 
 
 TOPIC_BLOCKLIST_TEXT_SQL = f"SELECT batch_id, ip FROM ({TOPIC_BLOCKLIST_SERVICE_SQL})"
@@ -98,8 +125,9 @@ TOPIC_BLOCKLIST_TWO_SIGMA_SQL = blacklist_sql(POLL_REQUESTS_SQL, "two_sigma", ("
 
 
 def stream_blacklist_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
-    """Per poll, the service rule when each message counts only in its first delivery."""
-    return poll_traffic(spark, folder, exactly_once=True).blacklist(Profile.SERVICE)
+    """Run the service with each message counted in its first delivery only: clients to block per poll."""
+    ledger = _service(spark, folder, exactly_once=True)
+    return ledger.read("listed", SCHEMAS["listed"]).select("batch_id", "ip", "hits")
 
 
 STREAM_BLACKLIST_EXACTLY_ONCE_SQL = blacklist_sql(OWNED_REQUESTS_SQL, "service", ("batch_id",))
@@ -223,7 +251,7 @@ def replayed_poll_effect(spark: SparkSession, folder: str) -> DataFrame:
     pairs = (inside.groupBy("replay_id", "original_id").agg(F.count("*").alias("got"))
              .join(need, "replay_id").where(F.col("got") == F.col("need"))
              .groupBy("replay_id").agg(F.min("original_id").alias("original_id")))
-    listed = topic_blocklist_service(spark, folder).select("batch_id", "ip")
+    listed = poll_listings(spark, folder).select("batch_id", "ip")
     in_r = pairs.join(listed.withColumnRenamed("batch_id", "replay_id"), "replay_id").select(
         "replay_id", "original_id", "ip", F.lit(True).alias("in_replay"))
     in_e = pairs.join(listed.withColumnRenamed("batch_id", "original_id"), "original_id").select(
@@ -253,15 +281,10 @@ FROM a"""
 
 # ---------------------------------------------------------------- exactly-once stream views
 
-def _owned_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return poll_requests(messages(spark, folder), polls(spark, folder), exactly_once=True)
-
-
 def stream_ip_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Running totals per client across the whole stream, each message once."""
-    return _owned_requests(spark, folder).groupBy("ip").agg(
-        F.count("*").alias("hits"), F.min("batch_id").alias("first_batch_id"),
-        F.max("batch_id").alias("last_batch_id"))
+    """Running totals per client across the whole stream, each message once, kept in Spark's state store."""
+    ledger = _service(spark, folder, exactly_once=True)
+    return keep_totals(ledger, "clients", client_totals, "client-totals").select("ip", "hits", "first_batch_id", "last_batch_id")
 
 
 STREAM_IP_TOTALS_SQL = f"""SELECT ip, count(*)::BIGINT AS hits, min(batch_id) AS first_batch_id,
@@ -340,20 +363,9 @@ LEFT JOIN {POLL_MESSAGES_SQL} m USING (batch_id, topic, partition) GROUP BY ALL"
 
 
 def stream_batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Per poll: messages, valid and invalid requests, and listed clients."""
-    p = polls(spark, folder)
-    delivered = poll_messages(messages(spark, folder), p)
-    parsed = message_requests(delivered.select("batch_id", "topic", "partition", "offset", "value"),
-                              keep=("batch_id",))
-    per = parsed.groupBy("batch_id").agg(
-        F.count("*").alias("messages"), F.sum(F.col("is_valid").cast("bigint")).alias("valid"))
-    listed = topic_blocklist_service(spark, folder).groupBy("batch_id").agg(F.count("*").alias("listed"))
-    base = p.groupBy("batch_id").agg(F.min("polled_at").alias("polled_at"))
-    m = F.coalesce("messages", F.lit(0)).cast("bigint")
-    v = F.coalesce("valid", F.lit(0)).cast("bigint")
-    return (base.join(per, "batch_id", "left").join(listed, "batch_id", "left")
-            .select("batch_id", "polled_at", m.alias("messages"), v.alias("valid"), (m - v).alias("invalid"),
-                    F.coalesce("listed", F.lit(0)).cast("bigint").alias("listed")))
+    """The metrics row that the service stores for each poll: messages, valid and invalid requests, and listed clients."""
+    return _service(spark, folder).read("metrics", SCHEMAS["metrics"]).select(
+        "batch_id", "polled_at", "messages", "valid", "invalid", "listed")
 
 
 STREAM_BATCH_METRICS_SQL = f"""WITH base AS (SELECT batch_id, min(polled_at) AS polled_at FROM poll_batches GROUP BY batch_id),
@@ -366,12 +378,14 @@ FROM base LEFT JOIN msg USING (batch_id) LEFT JOIN val USING (batch_id) LEFT JOI
 
 
 def stream_cumulative_blocklist(spark: SparkSession, folder: str) -> DataFrame:
-    """Every client any poll listed: first poll, number of polls, already stored or not."""
-    listed = topic_blocklist_service(spark, folder)
+    """Every client any poll listed: first poll, number of polls, already stored or not.
+
+    The totals are kept in Spark's state store, and every new client is added to the keyed blocklist.
+    """
+    ledger = _service(spark, folder, keyed=_stored_blocklist(spark, folder))
+    totals = keep_totals(ledger, "listed", listing_totals, "listing-totals")
     stored = table(spark, folder, "blocklist").select("ip").distinct().withColumn("stored_before", F.lit(True))
-    agg = listed.groupBy("ip").agg(F.min("batch_id").alias("first_batch_id"),
-                                   F.countDistinct("batch_id").alias("batches"))
-    return agg.join(stored, "ip", "left").select(
+    return totals.join(stored, "ip", "left").select(
         "ip", "first_batch_id", "batches", F.coalesce("stored_before", F.lit(False)).alias("stored_before"))
 
 
