@@ -173,3 +173,23 @@ class Traffic:
         return (self.spike_cells(profile).groupBy(*self.by, "ip")
                 .agg(F.sum("hits").cast("bigint").alias("spike_hits")))
 
+    def profiles(self) -> DataFrame:
+        """Every client that any profile lists, and which ones do: ``by..., ip, hits`` and a flag for each profile.
+
+        Each second and each client is marked once with all three rules, so the
+        compact table meets the spike seconds a single time.
+        """
+        names = [p.value for p in Profile]
+        n, mean, sd = F.col("hits"), F.col("s_mean"), F.col("s_sd")
+        spikes = self._seconds_with_stats(need_ip_mean=True).select(
+            *self.by, "ts", (n > mean).alias("service"), (n - mean > 2 * sd).alias("two_sigma"),
+            (n - F.col("i_mean") > 2 * sd).alias("notebook")).where("service or two_sigma or notebook")
+        seen = (self.cells.select(*self.by, "ts", "ip").join(spikes, [*self.by, "ts"]).groupBy(*self.by, "ip")
+                .agg(*[F.bool_or(p).alias(f"in_{p}") for p in names]))
+        additive = n > F.col("i_mean") + F.col("i_sd")
+        heavy = {"service": additive, "two_sigma": additive, "notebook": n > F.col("i_mean") * F.col("i_sd")}
+        clients = attach(self.per_ip, self.ip_stats, self.by, "i_").select(
+            *self.by, "ip", "hits", *[heavy[p].alias(f"heavy_{p}") for p in names])
+        return (clients.where(" or ".join(f"heavy_{p}" for p in names)).join(seen, [*self.by, "ip"])
+                .select(*self.by, "ip", "hits", *[(F.col(f"heavy_{p}") & F.col(f"in_{p}")).alias(p) for p in names])
+                .where(" or ".join(names)))

@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 from spikewatch.functions.histogram import equal_width_histogram
 from spikewatch.functions.parse import LEGACY_FIELDS, legacy_keys, with_legacy_fields
+from spikewatch.operators import sweep
 from spikewatch.operators.detect import Profile, Traffic
 from spikewatch.operators.episodes import clipped_spikes, flood_episodes
+from spikewatch.operators.ledger import Ledger
+from spikewatch.operators.sinks import TextBlocklist
 from spikewatch.operators.traffic import time_positions, top_k
 from spikewatch.plans.common import PARSED_LINES_SQL, REQUESTS_SQL, session, table
 from spikewatch.plans.detect_sql import blacklist_sql, spike_seconds_sql, spikes_cte, traffic_ctes
+from spikewatch.session import scratch_path
 from spikewatch.sources.logs import distinct_positions, parsed_lines, valid_requests
 
 PARSED_COLUMNS = ("file_name", "line_no", "ip", "date", "ts", "http", "status", "bytes",
@@ -319,8 +323,12 @@ BLACKLIST_TWO_SIGMA_SQL = blacklist_sql(REQUESTS_SQL, "two_sigma")
 
 
 def logfile_blocklist_notebook(spark: SparkSession, folder: str) -> DataFrame:
-    """Clients to block under the notebook rule, all log files as one batch."""
-    return traffic(spark, folder).blacklist(Profile.NOTEBOOK)
+    """List clients under the notebook rule, all log files as one batch, and append them to a text blocklist."""
+    path = scratch_path(spark, "notebook-blocklist")
+    traffic(spark, folder).blacklist(Profile.NOTEBOOK).write.parquet(f"{path}/listed")
+    listed = spark.read.parquet(f"{path}/listed")
+    TextBlocklist(spark, f"{path}/text").append(listed)
+    return listed
 
 
 LOGFILE_BLOCKLIST_NOTEBOOK_SQL = blacklist_sql(REQUESTS_SQL, "notebook")
@@ -344,13 +352,7 @@ BLACKLIST_LEGACY_KEYS_SQL = blacklist_sql(
 
 def profile_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """For every client any profile lists, which profiles list it."""
-    t = traffic(spark, folder)
-    flags = [t.blacklist(p).select("ip", F.lit(p.value).alias("profile")) for p in Profile]
-    listed = flags[0].unionByName(flags[1]).unionByName(flags[2])
-    pivot = listed.groupBy("ip").agg(*[
-        F.max((F.col("profile") == p.value).cast("int")).cast("boolean").alias(p.value) for p in Profile
-    ])
-    return pivot.join(t.per_ip, "ip").select("ip", "hits", "service", "two_sigma", "notebook")
+    return traffic(spark, folder).profiles()
 
 
 PROFILE_COMPARISON_SQL = f"""WITH s AS ({BLACKLIST_SERVICE_SQL}),
@@ -362,6 +364,23 @@ SELECT a.ip, h.hits, a.ip IN (SELECT ip FROM s) AS service, a.ip IN (SELECT ip F
 FROM a JOIN ({HITS_PER_IP_SQL}) h USING (ip)"""
 
 
+def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Spike seconds, listed clients and their requests for each pair of spike and client thresholds."""
+    return sweep.threshold_sweep(traffic(spark, folder))
+
+
+THRESHOLD_SWEEP_SQL = f"""{traffic_ctes(REQUESTS_SQL)},
+grid AS (SELECT s.k AS spike_k, i.k AS ip_k FROM (VALUES (0), (1), (2), (3)) s(k), (VALUES (0), (1), (2), (3)) i(k)),
+sp AS (SELECT k AS spike_k, ps.ts FROM ps, ss, (VALUES (0), (1), (2), (3)) f(k) WHERE ps.hits - ss.mean > k * ss.sd),
+sus AS (SELECT DISTINCT sp.spike_k, r.ip FROM r JOIN sp USING (ts)),
+li AS (SELECT sus.spike_k, k AS ip_k, pi.hits FROM sus JOIN pi USING (ip), si, (VALUES (0), (1), (2), (3)) f(k)
+  WHERE pi.hits - si.mean > k * si.sd),
+n AS (SELECT spike_k, count(*) AS spike_seconds FROM sp GROUP BY spike_k),
+l AS (SELECT spike_k, ip_k, count(*) AS listed, sum(hits) AS hits FROM li GROUP BY ALL)
+SELECT spike_k, ip_k, coalesce(spike_seconds, 0)::BIGINT AS spike_seconds, coalesce(listed, 0)::BIGINT AS listed,
+  coalesce(hits, 0)::BIGINT AS hits FROM grid LEFT JOIN n USING (spike_k) LEFT JOIN l USING (spike_k, ip_k)"""
+
+
 def blacklist_per_server(spark: SparkSession, folder: str) -> DataFrame:
     """The service rule per edge server, each with its own thresholds."""
     req = valid_requests(lines(spark, folder)).withColumn(
@@ -384,15 +403,31 @@ BLACKLIST_PER_DAY_SQL = blacklist_sql(
     f"(SELECT CAST(ts AS DATE) AS day, ts, ip FROM {REQUESTS_SQL})", "service", ("day",))
 
 
-def logfile_stream_blocklist(spark: SparkSession, folder: str) -> DataFrame:
-    """Per log file (one micro-batch each), the service rule with the file's own thresholds.
+def take_in_files(ledger: Ledger, lines: DataFrame, text: TextBlocklist, profile: Profile = Profile.SERVICE) -> int:
+    """Detect in every log file that is not on the ledger yet, each with its own thresholds; returns their number.
 
-    The same result the folder stream of
-    :func:`spikewatch.streaming.service.run_folder_service` produces, computed
-    as one grouped batch job.
+    A file's listed clients are stored as the output ``listed`` and appended to ``text``.
     """
-    req = valid_requests(lines(spark, folder))
-    return Traffic(req, by=("file_name",)).materialized().blacklist(Profile.SERVICE)
+    todo = ledger.pending(lines)
+    n = todo.count()
+    if n:
+        req = valid_requests(lines.join(todo, "file_name", "left_semi"))
+        ledger.write("listed", Traffic(req, by=("file_name",)).materialized().blacklist(profile))
+        listed = ledger.spark.read.schema(FILE_LISTED).parquet(ledger.output("listed")).join(todo, "file_name", "left_semi")
+        text.append_batches(listed, "file_name")
+        ledger.commit(todo)
+    return n
+
+
+FILE_LISTED = "ip STRING, hits BIGINT, file_name STRING"
+
+
+def logfile_stream_blocklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in the log folder file by file: the clients to block per file, appended to a text blocklist."""
+    path = scratch_path(spark, "file-blocklist")
+    ledger = Ledger(spark, path, "file_name", "STRING")
+    take_in_files(ledger, lines(spark, folder), TextBlocklist(spark, f"{path}/text"))
+    return ledger.read("listed", FILE_LISTED).select("file_name", "ip", "hits")
 
 
 LOGFILE_STREAM_BLOCKLIST_SQL = blacklist_sql(

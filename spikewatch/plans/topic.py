@@ -19,13 +19,16 @@ from spikewatch.plans.detect_sql import blacklist_sql, traffic_ctes
 from spikewatch.operators.ledger import Ledger
 from spikewatch.operators.sinks import KeyedBlocklist, TextBlocklist
 from spikewatch.session import scratch_path
+from spikewatch.streaming.ingest import REQUEST_FIELDS, archive_topic
 from spikewatch.streaming.polls import SCHEMAS, client_totals, keep_totals, listing_totals, take_in_polls
 from spikewatch.sources.topic import (
     MESSAGE_COLUMNS,
+    join_offset_ranges,
     message_requests,
     offset_segments,
     poll_messages,
     poll_requests,
+    read_topic_stream,
 )
 
 WATERMARK_DELAY = "10 minutes"
@@ -239,14 +242,10 @@ def replayed_poll_effect(spark: SparkSession, folder: str) -> DataFrame:
     alone; the listed clients come from the per-poll service rule.
     """
     p = polls(spark, folder).where(F.col("until_offset") > F.col("from_offset"))
-    r = p.alias("r")
-    e = p.alias("e")
-    inside = r.join(
-        e,
-        (F.col("r.topic") == F.col("e.topic")) & (F.col("r.partition") == F.col("e.partition"))
-        & (F.col("e.batch_id") < F.col("r.batch_id"))
-        & (F.col("e.from_offset") <= F.col("r.from_offset")) & (F.col("r.until_offset") <= F.col("e.until_offset")),
-    ).select(F.col("r.batch_id").alias("replay_id"), F.col("e.batch_id").alias("original_id"))
+    later = p.select("topic", "partition", F.col("from_offset").alias("offset"), F.col("until_offset").alias("end"),
+                     F.col("batch_id").alias("replay_id"))
+    inside = (join_offset_ranges(later, p.select("topic", "partition", "from_offset", "until_offset", F.col("batch_id").alias("original_id")))
+              .where("original_id < replay_id and end <= until_offset").select("replay_id", "original_id"))
     need = p.groupBy(F.col("batch_id").alias("replay_id")).agg(F.count("*").alias("need"))
     pairs = (inside.groupBy("replay_id", "original_id").agg(F.count("*").alias("got"))
              .join(need, "replay_id").where(F.col("got") == F.col("need"))
@@ -279,6 +278,23 @@ SELECT replay_id, original_id, ip,
 FROM a"""
 
 
+def topic_request_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the topic as a stream and keep its requests as a table by UTC day; other messages go to quarantine."""
+    spark = session(spark)
+    path = scratch_path(spark, "request-archive")
+    archive_topic(read_topic_stream(spark, f"{folder.rstrip('/')}/log_messages.parquet*"), f"{path}/requests", f"{path}/quarantine",
+                  f"{path}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{path}/requests").select(
+        "topic", "partition", "offset", "day", *REQUEST_FIELDS)
+
+
+ARCHIVE_SCHEMA = ("topic STRING, partition INT, offset BIGINT, day DATE, ip STRING, ts TIMESTAMP, http STRING, status INT, "
+                  "bytes BIGINT, referrer STRING, user_agent STRING")
+
+TOPIC_REQUEST_ARCHIVE_SQL = f"""SELECT topic, partition, offset, CAST(ts AS DATE) AS day, ip, ts, http, status, bytes, referrer, user_agent
+FROM {ALL_REQUESTS_SQL}"""
+
+
 # ---------------------------------------------------------------- exactly-once stream views
 
 def stream_ip_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -401,8 +417,6 @@ def poll_offset_coverage(spark: SparkSession, folder: str) -> DataFrame:
     count, then each message is matched to its segment; messages are never
     grouped by offset.
     """
-    from spikewatch.sources.topic import join_offset_ranges
-
     segs = offset_segments(polls(spark, folder)).select("topic", "partition", "seg_from", "seg_until", "cover")
     m = messages(spark, folder).select("topic", "partition", "offset")
     c = join_offset_ranges(m, segs, lo="seg_from", hi="seg_until", how="left")

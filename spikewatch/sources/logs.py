@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from spikewatch.functions.parse import valid_rows, with_parsed_request
+from spikewatch.session import scratch_path
 
 LINE_COLUMNS = ("file_name", "line_no", "value")
 
@@ -18,23 +20,37 @@ def read_access_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LINE_COLUMNS)
 
 
+def positioned_lines(reader: DataFrameReader | DataStreamReader, path: str, line_sep: str = "\n") -> DataFrame:
+    """The lines of text files with the block they were read from: ``file_name, block, value``."""
+    return (reader.option("lineSep", line_sep).option("recursiveFileLookup", "true").text(path)
+            .select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"), "value"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of :func:`positioned_lines` from 1 in each file: ``file_name, line_no, value``.
+
+    Spark reads a large file in blocks, each in the order of the file.  The
+    lines are stored once with their place in their task.  A line's number is
+    its place in its block plus the lines of the blocks before, so only one row
+    per block is ever put in order.
+    """
+    spark = lines.sparkSession
+    path = scratch_path(spark, "text-lines")
+    lines.withColumn("place", F.monotonically_increasing_id()).write.parquet(path)
+    stored = spark.read.parquet(path)
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (stored.groupBy("file_name", "block").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+              .select("file_name", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift")))
+    return stored.join(blocks, ["file_name", "block"]).select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "value")
+
+
 def read_log_text(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
     """Plain-text log files as lines: ``file_name, line_no, value``.
 
     Lines are split on ``line_sep`` only, so a carriage return stays part of
-    its line.  ``line_no`` numbers the lines of each file from 1; it needs one
-    window per file, so very large single files are better stored as line
-    tables (see :func:`read_access_lines`).
+    its line.  ``line_no`` numbers the lines of each file from 1, whatever its size.
     """
-    from pyspark.sql import Window
-
-    raw = (
-        spark.read.option("lineSep", line_sep).text(path)
-        .select(F.col("value"), F.input_file_name().alias("file_name"),
-                F.monotonically_increasing_id().alias("__pos"))
-    )
-    w = Window.partitionBy("file_name").orderBy("__pos")
-    return raw.select("file_name", F.row_number().over(w).cast("bigint").alias("line_no"), "value")
+    return number_lines(positioned_lines(spark.read, path, line_sep))
 
 
 def distinct_positions(lines: DataFrame) -> DataFrame:

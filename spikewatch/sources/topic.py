@@ -52,7 +52,7 @@ def read_topic_stream(spark: SparkSession, path: str, files_per_trigger: int | N
     """A folder of stored topic files (broker schema) read as a stream, oldest file first.
 
     The file-backed counterpart of :func:`read_kafka`: each new Parquet file
-    is new messages.  ``files_per_trigger`` caps the files of one micro-batch.
+    is new messages.  ``path`` may be a pattern.  ``files_per_trigger`` caps the files of one micro-batch.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if files_per_trigger:
@@ -97,16 +97,12 @@ def join_offset_ranges(messages: DataFrame, ranges: DataFrame, lo: str = "from_o
     every message carries its own bucket, so each message meets only the
     ranges near its offset instead of every range of its partition.
     """
-    rb = _bucketed_ranges(ranges, lo, hi, width)
-    mb = messages.withColumn("__bucket", F.floor(F.col("offset") / width).cast("bigint"))
-    cond = [
-        mb["topic"] == rb["topic"], mb["partition"] == rb["partition"],
-        mb["__bucket"] == rb["__bucket"],
-        mb["offset"] >= rb[lo], mb["offset"] < rb[hi],
-    ]
-    other = [c for c in rb.columns if c not in ("topic", "partition", "__bucket")]
-    joined = mb.join(rb, cond, how)
-    return joined.select(*[mb[c] for c in messages.columns], *[rb[c] for c in other])
+    rb = _bucketed_ranges(ranges, lo, hi, width).alias("r")
+    mb = messages.withColumn("__bucket", F.floor(F.col("offset") / width).cast("bigint")).alias("m")
+    cond = [F.col(f"m.{c}") == F.col(f"r.{c}") for c in ("topic", "partition", "__bucket")]
+    cond += [F.col("m.offset") >= F.col(f"r.{lo}"), F.col("m.offset") < F.col(f"r.{hi}")]
+    other = [c for c in ranges.columns if c not in ("topic", "partition")]
+    return mb.join(rb, cond, how).select(*[F.col(f"m.{c}") for c in messages.columns], *[F.col(f"r.{c}") for c in other])
 
 
 def poll_messages(messages: DataFrame, polls: DataFrame) -> DataFrame:
@@ -138,14 +134,9 @@ def offset_segments(polls: DataFrame) -> DataFrame:
     segs = points.select("topic", "partition", F.col("p").alias("seg_from"),
                          F.lead("p").over(w).alias("seg_until")).where(F.col("seg_until").isNotNull())
     r = ranges.select("topic", "partition", "batch_id", "from_offset", "until_offset")
-    cover = segs.join(
-        r,
-        (segs["topic"] == r["topic"]) & (segs["partition"] == r["partition"])
-        & (r["from_offset"] <= segs["seg_from"]) & (segs["seg_from"] < r["until_offset"]),
-    )
-    return cover.groupBy(segs["topic"], segs["partition"], "seg_from", "seg_until").agg(
-        F.min("batch_id").alias("owner"), F.countDistinct("batch_id").alias("cover")
-    )
+    return (join_offset_ranges(segs.withColumnRenamed("seg_from", "offset"), r)  # a poll that covers the start covers all
+            .groupBy("topic", "partition", F.col("offset").alias("seg_from"), "seg_until")
+            .agg(F.min("batch_id").alias("owner"), F.countDistinct("batch_id").alias("cover")))
 
 
 def owned_messages(messages: DataFrame, polls: DataFrame) -> DataFrame:
