@@ -31,10 +31,12 @@ NO_LANGUAGE = "und"
 BREAKS = b".,;:!?\x0a\x0b\x0c\x0d"
 WORDS = byte_table(BREAKS + b"\x20\x09")
 ROW_WORDS = 2048
+CHUNK_BYTES = 1 << 22
 #: A chunk's rows are runs of occurrences (the step to each from the one before, and its phrase's number), and its distinct
-#: phrases: number, key, the keys of the phrase without its last and its first word, count, and the text of a single word.
+#: phrases: number, count, and the keys of the phrase without its last and without its first word.  A single word has its own
+#: key as head, 0 as tail, and its text.
 RELATION = pa.schema([("chunk", pa.int64()), ("lang", pa.string()), ("run", pa.int32()), ("steps", pa.list_(pa.int32())),
-                      ("codes", pa.list_(pa.int32())), ("code", pa.int32()), ("key", pa.int64()), ("head", pa.int64()),
+                      ("codes", pa.list_(pa.int32())), ("code", pa.int32()), ("head", pa.int64()),
                       ("tail", pa.int64()), ("n", pa.int64()), ("word", pa.string())])
 
 
@@ -44,16 +46,17 @@ def language_key(lang: str) -> np.uint64:
     return mix(np.array([(data * powers(len(data))).sum()], np.uint64))[0]
 
 
-def relation(chunk: int, lang: str, at: np.ndarray, keys: np.ndarray, head: np.ndarray, tail: np.ndarray,
+def relation(chunk: int, lang: str, at: np.ndarray, head: np.ndarray, tail: np.ndarray | None = None,
              word=None) -> Iterator[pa.RecordBatch]:
     """The rows of one chunk; ``word`` gives the text of an occurrence of a single word."""
-    phrases, first, codes, n = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+    keys = head if tail is None else mix(mix(head) + tail)
+    _, first, codes, n = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
     cuts = pa.array(np.append(np.arange(0, len(keys), ROW_WORDS), len(keys)).astype(np.int32))
     runs_, lists = len(cuts) - 1, lambda x: pa.ListArray.from_arrays(cuts, pa.array(x.astype(np.int32)))
     yield rows(RELATION, chunk=np.full(runs_, chunk), lang=[lang] * runs_, run=np.arange(runs_), steps=lists(np.diff(at, prepend=0)),
                codes=lists(codes))
-    yield rows(RELATION, chunk=np.full(len(n), chunk), lang=[lang] * len(n), code=np.arange(len(n)), key=phrases.view(np.int64),
-               head=head[first].view(np.int64), tail=tail[first].view(np.int64), n=n,
+    yield rows(RELATION, chunk=np.full(len(n), chunk), lang=[lang] * len(n), code=np.arange(len(n)), n=n, head=head[first].view(np.int64),
+               tail=np.zeros(len(n), np.int64) if tail is None else tail[first].view(np.int64),
                word=[word(k) if word else None for k in first.tolist()])
 
 
@@ -61,7 +64,7 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of the texts as the relation of phrases of one word, a chunk for each language of a run of texts."""
     numbers = chunk_numbers()
     for batch in batches:
-        for i, j, data, at in runs(batch.column(1)):
+        for i, j, data, at in runs(batch.column(1), CHUNK_BYTES):
             value = WORDS[data]
             inside = np.flatnonzero(value)
             if not len(inside):
@@ -81,7 +84,7 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own = np.flatnonzero(spoken == k)
                 if len(own):
                     mine, a, n = mix(keys[own] ^ language_key(lang)), starts[own], size[own]
-                    yield from relation(next(numbers), lang, position[own], mine, mine, mine,
+                    yield from relation(next(numbers), lang, position[own], mine, None,
                                         lambda w: data[a[w]:a[w] + n[w]].tobytes().decode())
 
 
@@ -99,7 +102,7 @@ def _extend(occurrences: pa.Table, frequent: pa.Table) -> pa.Table:
         if len(pair):
             head, tail = phrase[pair], phrase[pair + 1]
             chunk, lang = (occurrences.column(c)[0].as_py() for c in ("chunk", "lang"))
-            out = list(relation(chunk, lang, at[pair], mix(mix(head) + tail), head, tail))
+            out = list(relation(chunk, lang, at[pair], head, tail))
     return pa.Table.from_batches(out, RELATION)
 
 
@@ -114,32 +117,35 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_c
     spark, kind = docs.sparkSession, from_arrow_schema(RELATION)
     path = scratch_path(spark, "occurrences-1")
     (docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_col).cast("string").alias("text"))
-     .mapInArrow(_split, kind).write.parquet(path))
+     .mapInArrow(_split, kind).write.option("compression", "zstd").parquet(path))
     occurrences = spark.read.parquet(path)
     totals = occurrences.where("n is not null").groupBy("lang").agg(F.sum("n").alias("words"))
     none = F.array().cast("array<long>")
     levels = []
     for length in range(1, longest + 1):
         found = occurrences.where("n is not null")
-        counted = (found.groupBy("lang", "key").agg(F.first("head").alias("head"), F.first("tail").alias("tail"),
-                                                    F.sum("n").alias("n"), F.min("word").alias("phrase")).where(F.col("n") >= least))
+        counted = found.groupBy("head", "tail").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
         if length == 1:
-            counted = counted.withColumns({"lefts": none, "rights": none, "last": F.col("phrase")})
+            texts = found.select("head", "lang", "word").join(counted.select("head"), "head", "left_semi").distinct()
+            counted = counted.join(texts, "head").select(
+                F.col("head").alias("key"), "lang", "head", "tail", "n", F.col("word").alias("phrase"), F.col("word").alias("last"),
+                none.alias("lefts"), none.alias("rights"))
         else:
             before = levels[-1]
-            heads = before.select(F.col("key").alias("head"), F.col("phrase").alias("start"),
+            heads = before.select(F.col("key").alias("head"), "lang", F.col("phrase").alias("start"),
                                   F.array_append("lefts", F.col("n")).alias("lefts"))
             tails = before.select(F.col("key").alias("tail"), "last", F.array_prepend("rights", F.col("n")).alias("rights"))
-            counted = (counted.drop("phrase").join(heads, "head").join(tails, "tail")
+            counted = (counted.join(heads, "head").join(tails, "tail").withColumn("key", F.xxhash64("head", "tail"))
                        .withColumn("phrase", F.concat_ws(" ", "start", "last")))
         path = scratch_path(spark, f"phrases-{length}")
         counted.select("lang", "key", "head", "tail", "n", "phrase", "last", "lefts", "rights").write.parquet(path)
         levels.append(spark.read.parquet(path))
         if length < longest:
-            kept = found.select("chunk", "code", "key").join(levels[-1].select("key"), "key")
+            kept = found.select("chunk", "code", "head", "tail").join(levels[-1].select("head", "tail", "key"), ["head", "tail"])
+            kept = kept.select("chunk", "code", "key")
             path = scratch_path(spark, f"occurrences-{length + 1}")
             own = occurrences.where("n is null").select("chunk", "lang", "run", "steps", "codes")
-            with_answers(own, kept, _extend, kind).write.parquet(path)
+            with_answers(own, kept, _extend, kind).write.option("compression", "zstd").parquet(path)
             occurrences = spark.read.parquet(path)
     return levels, totals
 

@@ -29,7 +29,7 @@ from spikewatch.llm.hashing import SPACE_WORDS, words
 from spikewatch.session import scratch_path
 
 DEPTH = 4
-CHUNK_BYTES = 1 << 23
+CHUNK_BYTES = 1 << 25
 #: A chunk has a row for each text, and one for each distinct word and byte sequence with its count in the texts learned from.
 GATHERED = pa.schema([("chunk", pa.int64()), ("doc", pa.int64()), ("text", pa.string()), ("word", pa.int64()),
                       ("sequence", pa.int64()), ("n", pa.int64())])
@@ -219,7 +219,7 @@ def score_texts(docs: DataFrame, learn: Column, depth: int = DEPTH, id_col: str
     path = scratch_path(spark, "scored-texts")
     (docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(learn.cast("boolean"), F.lit(False)).alias("learn"),
                  F.col(text_col).cast("string").alias("text"))
-     .mapInArrow(_gather(depth), from_arrow_schema(GATHERED)).write.parquet(path))
+     .mapInArrow(_gather(depth), from_arrow_schema(GATHERED)).write.option("compression", "zstd").parquet(path))
     stored = spark.read.parquet(path)
     tokens = stored.where("word is not null").select("chunk", "word", "n")
     sequences = stored.where("sequence is not null").select("chunk", F.col("sequence").alias("key"), "n")

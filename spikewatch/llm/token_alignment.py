@@ -19,6 +19,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -32,16 +33,19 @@ from spikewatch.session import scratch_path
 
 CHUNK_BYTES = 1 << 20
 LINKS_AT_ONCE = 1 << 20
-KNOWN_SEGMENTS = 250_000  # segments a worker remembers before it starts afresh
+KNOWN_SEGMENTS = 600_000  # segments a worker remembers before it starts afresh
 ID_BITS = 18  # an id pair is one number: the first side's id above this many bits of the other's
 #: Neither side has a token across the start of a space that follows another character.  A last lone space is not cut off,
 #: as pieces cannot be asked for without a text.
 SEGMENTS = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 IDS = pa.list_(pa.int32())
-#: A chunk has a row for each document and one for each id pair that it links, with the number of its documents.
-TALLY = pa.schema([("chunk", pa.int64()), ("doc", pa.int64()), ("a", IDS), ("b", IDS), ("in_a", IDS), ("in_b", IDS), ("pairs", IDS),
-                   ("times", pa.list_(pa.int64())), ("pair", pa.int64()), ("n", pa.int64())])
+COUNTS = ("n_a", "n_b", "n_groups", "n_links")
+#: A chunk has a row for each document, and one for each id pair that it links with the number of its documents.
+TALLY = pa.schema([("chunk", pa.int64()), ("doc", pa.int64()), ("groups", pa.string()), *((c, pa.int64()) for c in COUNTS),
+                   ("pairs", IDS), ("times", IDS), ("pair", pa.int64()), ("n", pa.int64())])
+SUMMARY = pa.schema([("doc", pa.int64()), ("groups", pa.string()), *((c, pa.int64()) for c in COUNTS),
+                     ("n_best", pa.int64()), ("count_sum", pa.int64())])
 
 
 def byte_letters() -> dict[str, int]:
@@ -166,7 +170,25 @@ def lists(values: np.ndarray, owner: np.ndarray, n: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(n + 1)).astype(np.int32)), pa.array(values))
 
 
-def _align(path_a: str, path_b: str):
+@lru_cache(1)
+def labels(bits: int) -> np.ndarray:
+    """An id and the mark behind it, as text: ``labels[3 * id + mark]`` for ids of so many bits."""
+    return np.array([f"{k}{mark}" for k in range(1 << bits) for mark in ",|;"], "S")
+
+
+def written(a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray) -> str:
+    """The groups as text: ``a1,a2|b1;a3|b2,b3``."""
+    codes, ends = np.zeros(len(a) + len(b), np.int64), np.cumsum(in_a + in_b)
+    from_b = np.repeat(np.tile([False, True], len(in_a)), np.stack([in_a, in_b], 1).ravel())
+    codes[~from_b], codes[from_b] = a, b
+    codes *= 3
+    codes[ends - in_b - 1] += 1
+    codes[ends - 1] += 2
+    text = labels(ID_BITS)[codes].view(np.uint8)
+    return text[text != 0].tobytes()[:-1].decode()
+
+
+def _align(path_a: str, path_b: str, digest: bool):
     """Chunks of documents: their tokens, the number of tokens of each group, and the id pairs that they link."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one, other, numbers = side(path_a), side(path_b), chunk_numbers()
@@ -186,57 +208,39 @@ def _align(path_a: str, path_b: str):
                 of_a, of_b = group_numbers(a, b)
                 of, pair, times = linked_ids(a.doc.to_numpy(), a.id.to_numpy(), of_a, b.id.to_numpy(), of_b)
                 known, place, held = np.unique(pair, return_inverse=True, return_counts=True)
-                groups = int(of_a[-1]) + 1 if len(a) else 0
-                owner = np.zeros(groups, np.int64)
-                owner[of_a] = a.doc
-                n, small, chunk = j - i, np.int32, next(numbers)
-                yield rows(TALLY, doc=batch.column(0)[i:j], chunk=np.full(n, chunk), a=lists(a.id.to_numpy(small), a.doc, n),
-                           b=lists(b.id.to_numpy(small), b.doc, n), in_a=lists(np.bincount(of_a, minlength=groups).astype(small), owner, n),
-                           in_b=lists(np.bincount(of_b, minlength=groups).astype(small), owner, n),
-                           pairs=lists(place.astype(small), of, n), times=lists(times, of, n))
+                n, chunk = j - i, next(numbers)
+                cuts_a, cuts_b = (np.searchsorted(side.doc, np.arange(n + 1)) for side in (a, b))
+                texts_of, sizes = [], []
+                for a0, a1, b0, b1 in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:]):
+                    in_a, in_b = (np.bincount(g - g[0]) if len(g) else g for g in (of_a[a0:a1], of_b[b0:b1]))
+                    text = written(a.id.to_numpy()[a0:a1], b.id.to_numpy()[b0:b1], in_a, in_b)
+                    texts_of.append(sha256(text.encode()).hexdigest() if digest and text else text)
+                    sizes.append((a1 - a0, b1 - b0, len(in_a), int((in_a * in_b).sum())))
+                yield rows(TALLY, doc=batch.column(0)[i:j], chunk=np.full(n, chunk), groups=texts_of,
+                           pairs=lists(place.astype(np.int32), of, n), times=lists(times.astype(np.int32), of, n),
+                           **dict(zip(COUNTS, map(np.array, zip(*sizes)))))
                 yield rows(TALLY, chunk=np.full(len(known), chunk), pair=known, n=held.astype(np.int64))
                 i = j
     return run
 
 
-@lru_cache(1)
-def labels(bits: int) -> np.ndarray:
-    """An id and the mark behind it, as text: ``labels[3 * id + mark]`` for ids of so many bits."""
-    return np.array([f"{k}{mark}" for k in range(1 << bits) for mark in ",|;"], "S")
-
-
-def written(a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray) -> str:
-    """The groups as text: ``a1,a2|b1;a3|b2,b3``."""
-    codes, ends = np.zeros(len(a) + len(b), np.int64), np.cumsum(in_a + in_b)
-    from_b = np.repeat(np.tile([False, True], len(in_a)), np.stack([in_a, in_b], 1).ravel())
-    codes[~from_b], codes[from_b] = a, b
-    codes *= 3
-    codes[ends - in_b - 1] += 1
-    codes[ends - 1] += 2
-    text = labels(ID_BITS)[codes].view(np.uint8)
-    return text[text != 0].tobytes()[:-1].decode()
-
-
-SUMMARY = pa.schema([("doc", pa.int64()), ("groups", pa.string())] + [(name, pa.int64()) for name in (
-    "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")])
-
-
 def _summarise(docs: pa.Table, known: pa.Table) -> pa.Table:
     """The documents of a chunk with what the corpus says of their id pairs."""
     _, count, best = answered(known, "pair", "n", "best")
-    out = []
-    for row in zip(*(docs.column(c) for c in ("doc", "a", "b", "in_a", "in_b", "pairs", "times"))):
-        a, b, in_a, in_b, pairs, times = (x.values.to_numpy() for x in row[1:])
-        out.append((row[0].as_py(), written(a, b, in_a, in_b), len(a), len(b), len(in_a), int(times.sum()),
-                    int(times[best[pairs]].sum()), int((times * count[pairs]).sum())))
-    return pa.table([pa.array(c, f.type) for c, f in zip(zip(*out), SUMMARY)] if out else [[]] * len(SUMMARY), schema=SUMMARY)
+    sums = []
+    for pairs, times in zip(docs.column("pairs"), docs.column("times")):
+        pairs, times = pairs.values.to_numpy(), times.values.to_numpy().astype(np.int64)
+        sums.append((times[best[pairs]].sum(), (times * count[pairs]).sum()))
+    n_best, count_sum = np.array(sums, np.int64).reshape(-1, 2).T
+    return pa.table([*(docs.column(f.name) for f in list(SUMMARY)[:-2]), n_best, count_sum], schema=SUMMARY)
 
 
-def align(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def align(docs: DataFrame, path_a: str, path_b: str, digest: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Align the tokens of a byte-level tokeniser (``path_a``) and a SentencePiece one (``path_b``) in every text.
 
     Returns one row for each input row: ``id_col``; ``groups``, the aligned runs
-    of ids as ``a1,a2|b1;a3|b2,b3``; the numbers of tokens ``n_a`` and ``n_b``,
+    of ids as ``a1,a2|b1;a3|b2,b3``, or with ``digest`` only the SHA-256 of that
+    text in hexadecimal, which takes far less room on the way; the numbers of tokens ``n_a`` and ``n_b``,
     of groups ``n_groups`` and of links ``n_links``; ``n_best``, the links whose
     id pair is linked in more documents than any other pair with its first id,
     ties included; and ``count_sum``, the documents that hold each link's id
@@ -248,7 +252,7 @@ def align(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_id", tex
     spark = docs.sparkSession
     path = scratch_path(spark, "token-groups")
     (docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
-     .mapInArrow(_align(path_a, path_b), from_arrow_schema(TALLY)).write.parquet(path))
+     .mapInArrow(_align(path_a, path_b, digest), from_arrow_schema(TALLY)).write.option("compression", "zstd").parquet(path))
     stored = spark.read.parquet(path)
     asked = stored.where("pair is not null").select("chunk", "pair", "n")
     of_first = Window.partitionBy(F.shiftright("pair", ID_BITS))  # as many rows as the other vocabulary has ids, at most
@@ -263,6 +267,5 @@ def aligned_documents(spark, folder: str, tokenizer_folder: str | None = None) -
     """How two vocabularies cut every document, with a digest of the aligned groups."""
     home = tokenizer_folder or os.environ["TOKENIZER_DIR"]
     aligned = align(spark.read.parquet(f"{folder}/documents.parquet"), os.path.join(home, "byte_bpe_50k.json"),
-                    os.path.join(home, "piece_bpe_32k.model"))
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+                    os.path.join(home, "piece_bpe_32k.model"), digest=True)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
