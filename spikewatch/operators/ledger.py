@@ -26,11 +26,15 @@ class Ledger:
 
     def finished(self) -> DataFrame:
         """The keys of the finished batches."""
+        return self.stored("finished", f"{self.key} {self.kind}")
+
+    def stored(self, name: str, schema: str) -> DataFrame:
+        """An output's rows, those of unfinished batches included; none before the first write."""
         try:
-            return self.spark.read.schema(f"{self.key} {self.kind}").parquet(f"{self.path}/finished")
+            return self.spark.read.schema(schema).parquet(self.output(name))
         except AnalysisException as missing:
             if missing.getCondition() == "PATH_NOT_FOUND":
-                return self.spark.createDataFrame([], f"{self.key} {self.kind}")
+                return self.spark.createDataFrame([], schema)
             raise
 
     def pending(self, batches: DataFrame) -> DataFrame:
@@ -51,7 +55,7 @@ class Ledger:
 
     def read(self, name: str, schema: str) -> DataFrame:
         """An output's rows of all finished batches."""
-        return self.spark.read.schema(schema).parquet(self.output(name)).join(self.finished(), self.key, "left_semi")
+        return self.stored(name, schema).join(self.finished(), self.key, "left_semi")
 
     def commit(self, batches: DataFrame) -> None:
         """Enter batches as finished."""

@@ -15,7 +15,7 @@ import pandas as pd
 import pytest
 
 from request_logs import DATA_DIR
-from spikewatch.plans import blocklists, logs, quality, topic
+from spikewatch.plans import blocklists, growing, logs, quality, topic
 
 TABLES = ("access_lines", "log_messages", "poll_batches", "blocklist", "blocklist_text")
 FOLDER = os.path.join(DATA_DIR, "sf0.01")
@@ -26,7 +26,7 @@ RENAMED = {"flood_episodes": "flood_episodes_two_sigma"}
 
 def _pairs():
     out = []
-    for mod in (logs, topic, blocklists, quality):
+    for mod in (logs, topic, blocklists, quality, growing):
         for const in sorted(vars(mod)):
             if not const.endswith("_SQL") or not isinstance(getattr(mod, const), str):
                 continue
