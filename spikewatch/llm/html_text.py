@@ -1,10 +1,11 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped so that every block of a page is one line, and site
-furniture leaves an empty line.  The text lengths summed over a sliding window
-of lines surge where the article begins and dive where it ends.  The longest
-text between such points is kept, with all other text of the article or main
-element that it lies in, and with texts elsewhere that are nearly as long.
+furniture leaves nothing.  The lengths of text outside links, summed over a
+sliding window of lines, surge where prose begins and dive where it ends.  Where
+the longest text between such points lies in an article or main element, the text
+of all these elements is the result.  Elsewhere it is everything from the first
+surge to the last dive, so that only runs of links before and after are left out.
 """
 
 from __future__ import annotations
@@ -13,26 +14,30 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-WINDOW = 3          # lines summed for the distribution; as many empty lines end a text
-MIN_SHARE = 0.3     # a surge outside the main element counts if it holds this share of the page's largest
+WINDOW = 3          # lines summed for the distribution; as many without prose end a text
 
 #: Elements whose whole content is never main text.
 FURNITURE = frozenset("nav footer aside form button select textarea noscript template svg iframe object canvas "
                       "dialog menu audio video head title".split())
-#: Words of class, id and role values that mark menus, headers, footers, sidebars, notices, adverts and comments.
-MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|"
-                   r"nav\w*|menu\w*|breadcrumbs?|sidebar\w*|side|widget\w*|footer|comments?|disqus|"
-                   r"respon(?:d|ses)|share|sharing|social|related|recommend\w*|subscribe|newsletter|signup|login|"
-                   r"popup|modal|overlay|pagination|pager|skip|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+#: Words that mark menus, headers, footers, sidebars, notices, adverts and comments in names such as ``cookie-banner``.
+MARKS = frozenset("ad ads advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner cookie cookies "
+                  "consent gdpr notice notices alert nav navbar navigation menu menus breadcrumb breadcrumbs sidebar side widget "
+                  "widgets footer comment comments disqus respond responses share sharing social related recommended "
+                  "recommendations subscribe newsletter signup login popup modal overlay pagination pager skip complementary "
+                  "contentinfo search".split())
 #: Such words of page headers; inside an article they mark its headline.
-HEADERS = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)
-#: Values such as no-sidebar and has-header tell about the page, not about the element.
-ABOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:no|has|with|without)[_-]\S*", re.I)
+HEADERS = frozenset(("header", "masthead"))
+#: Words that may stand beside them.  Any other word tells of a topic or of the page, as in ``related-work`` and ``no-sidebar``.
+BESIDE = frozenset("site page main top bottom left right area list box block wrap wrapper container section bar inner outer content "
+                   "link links item items post posts article articles form primary secondary global group panel module region slot "
+                   "unit button buttons".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr img".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -50,21 +55,38 @@ ENDS = {"li": frozenset(("li",)), "dt": frozenset(("dt", "dd")), "dd": frozenset
         "optgroup": frozenset(("option", "optgroup")), "td": CELLS, "th": CELLS, "tr": ROWS,
         "thead": GROUPS, "tbody": GROUPS, "tfoot": GROUPS}
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<!\[CDATA\[|<[!?][^>]*>"
-                   r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
-NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Comments, scripts and tags.  A tag that is never closed ends at the next one, so no part of a page is searched again and again.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*+>|\Z)|<!\[CDATA\[|<[!?][^>]*+(?:>|\Z)"
+                   r"|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|(?=<)|\Z)", re.S | re.I)
+NAMED = re.compile(r"""\b(class|id|role|aria-label)\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+WORD = re.compile(r"(?<![^\W_])[^\W\d_]+")
 
 
-def is_marked(attributes: str, in_article: bool) -> bool:
-    """Whether a class, id, role or label names furniture."""
-    values = [ABOUT.sub("", a or b or c) for a, b, c in NAMED.findall(attributes)] if "=" in attributes else []
-    return any(MARKS.search(x) or not in_article and HEADERS.search(x) for x in values)
+@lru_cache(100_000)
+def marks_furniture(name: str, in_article: bool) -> bool:
+    """Whether a whole class name, id, role or label stands for furniture."""
+    words = set(WORD.findall(name.lower()))
+    marks = MARKS if in_article else MARKS | HEADERS
+    return not words.isdisjoint(marks) and words <= MARKS | HEADERS | BESIDE
+
+
+def is_marked(name: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element is called furniture.  Headings never are, and ids of an article's sections are link targets."""
+    if "=" not in attributes or name in HEADINGS:
+        return False
+    for kind, *values in NAMED.findall(attributes):
+        kind, value = kind.lower(), "".join(values)
+        if kind == "id" and name == "section" and in_article:
+            continue
+        if any(marks_furniture(x, in_article) for x in (value.split() if kind == "class" else [value])):
+            return True
+    return False
 
 
 def is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     if name in FURNITURE or name == "header" and not in_article:
         return True
-    return name not in SECTIONS and name not in EMPTY and is_marked(attributes, in_article)
+    return name not in ("main", "body") and name not in EMPTY and is_marked(name, attributes, in_article)
 
 
 def ends_of(tokens: list[re.Match], size: int) -> dict[int, int]:
@@ -136,19 +158,20 @@ def headings_of(tokens: list[re.Match], ends: dict[int, int]) -> list[int]:
         name = (token[3] or "").lower()
         if name in ("main", "h1") and not token[2]:
             found.append(token.start())
-        elif name == "article" and not token[2] and not is_marked(token[4], True):
+        elif name == "article" and not token[2] and not is_marked(name, token[4], True):
             articles.append((ends[token.start()] - token.start(), -token.start()))
     return sorted(found + [-start for _, start in [max(articles)]]) if articles else found
 
 
-def lines_of(page: str) -> list[tuple[str, int]]:
-    """The page's blocks as lines of decoded text; furniture and the ends of articles leave empty lines.
+def lines_of(page: str) -> list[tuple[str, int, bool]]:
+    """The page's blocks as lines of decoded text, each with the length of its text outside links.
 
-    Each line comes with the number of the outermost article or main element
-    around it, or 0.
+    The last value tells whether the line lies in an article or main element.
+    Empty lines stand where such an element begins or ends.
     """
-    lines, line, at = [], [], 0
-    article, section = 0, 0
+    lines: list[tuple[str, int, bool]] = []
+    line: list[str] = []
+    at, article, prose, link_end = 0, 0, 0, 0
     tokens = list(TOKEN.finditer(page))
     ends = ends_of(tokens, len(page))
     headings = headings_of(tokens, ends)
@@ -158,34 +181,43 @@ def lines_of(page: str) -> list[tuple[str, int]]:
         k = bisect_left(headings, start)
         return k < len(headings) and headings[k] < ends[start]
 
+    def add(text: str) -> None:
+        nonlocal prose
+        line.append(text)
+        if at >= link_end:
+            prose += len(text.strip())
+
     def close(gap: int = 0) -> None:
+        nonlocal prose
         if text := " ".join(unescape("".join(line)).split()):
-            lines.append((text, section if article else 0))
+            lines.append((text, prose, article > 0))
         line.clear()
-        lines.extend([("", 0)] * gap)
+        prose = 0
+        lines.extend([("", 0, False)] * gap)
 
     for token in tokens:
         if token.start() < at:
             continue  # inside furniture
         if token.start() > at:
-            line.append(page[at:token.start()])
+            add(page[at:token.start()])
         at = token.end()
         name = (token[3] or "").lower()
         if not name:
             continue
         if not token[2] and name not in EMPTY and is_furniture(name, token[4], article > 0) and (
                 name in FURNITURE - {"form"} or not wraps(token.start())):
-            at = ends[token.start()]
+            at = max(at, ends[token.start()])
             if name not in INLINE:
-                close(1)
+                close()
         elif name in SECTIONS:
             close(WINDOW)
             if name != "body":
-                section += not article and not token[2]
                 article = max(0, article + (-1 if token[2] else 1))
         elif name not in INLINE:
             close()
-    line.append(page[at:])
+        elif name == "a" and not token[2] and "href" in token[4].lower():
+            link_end = max(link_end, ends[token.start()])
+    add(page[at:])
     close()
     return lines
 
@@ -193,24 +225,20 @@ def lines_of(page: str) -> list[tuple[str, int]]:
 def main_text(page: str) -> str:
     """The text between surge and dive points, its blocks joined by one space."""
     lines = lines_of(page)
-    sizes = [len(x) for x, _ in lines]
-    sums = [sum(sizes[i:i + WINDOW]) for i in range(len(sizes))]
+    sizes = [size for _, size, _ in lines]
     spans, start = [], None
     for i, size in enumerate(sizes):
         if start is None and size:
-            start = i                      # the window sum surges from nothing
-        elif start is not None and not sums[i]:
-            spans.append((start, i))       # it has dived: no text in the whole window
+            start = i                                   # the window sum surges from nothing
+        elif start is not None and not sum(sizes[i:i + WINDOW]):
+            spans.append((sum(sizes[start:i]), start, i))  # it has dived: no prose in the whole window
             start = None
     if start is not None:
-        spans.append((start, len(lines)))
-    if not spans:
-        return ""
-    weights = [sum(sizes[a:b]) for a, b in spans]
-    most = max(weights)
-    main = lines[spans[weights.index(most)][0]][1]
-    return " ".join(x for (a, b), w in zip(spans, weights) if w >= MIN_SHARE * most or main and lines[a][1] == main
-                    for x, _ in lines[a:b] if x)
+        spans.append((sum(sizes[start:]), start, len(lines)))
+    if spans:
+        _, start, _ = max(spans, key=lambda span: span[0])
+        lines = [x for x in lines if x[2]] if lines[start][2] else lines[spans[0][1]:spans[-1][2]]
+    return " ".join(text for text, _, _ in lines if text)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,8 +252,11 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def extract_text(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url"),
                  name: str = "text") -> DataFrame:
-    """``keep``'s columns and the main text of every page; null, empty and textless pages give an empty text."""
-    rows = pages.select(F.col(html_col).cast("string").alias("__html"), *keep)
+    """``keep``'s columns and the main text of every page as ``name``, in place of a kept column of that name.
+
+    Null, empty and textless pages give an empty text, and repeated pages a row each.
+    """
+    rows = pages.select(F.col(html_col).cast("string").alias("__html"), *[c for c in keep if c != name])
     schema = T.StructType(rows.schema.fields[1:]).add("__text", "string")
     return rows.mapInArrow(_extract, schema).withColumnRenamed("__text", name)
 

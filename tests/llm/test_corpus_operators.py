@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -256,6 +257,36 @@ def test_marked_wrappers_of_the_article_are_kept(page):
     assert html_text.main_text(page) == "Title Text"
 
 
+@pytest.mark.parametrize("page", [
+    "<h2 id=related-work>Title</h2><p>Text</p>", "<article><h2 id='search'>Title</h2><section id=comments>Text</section></article>",
+    "<section class='social-impact'>Title</section><section id=search-algorithms>Text</section>",
+    "<p>Title</p><div class='ad-300x250'>Buy</div><aside>Buy</aside><div id=site_footer_2>Buy</div><p>Text</p>",
+    "<div><a href=/1>One</a></div><div><a href=/2>Two</a></div><div><a href=/3>Three</a></div><p>Title <p>Text"
+    "<div><a href=/4>Four</a></div><div><a href=/5>Five</a></div>",
+    "<article>Title</article><div class=related-posts><article>Other</article></div><article>Text</article>",
+    "<a href=/1>Title</a><p><a href=/2>Text</a>", "<p class=x<b>Title</b> Text<i ", "Title<!-- x > y --> Text<! never closed"])
+def test_names_and_links_that_are_no_furniture(page):
+    assert html_text.main_text(page) == "Title Text"
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a \"", "<!", "<p class='", "<li><div>", "</script "])
+def test_malformed_pages_take_time_in_proportion_to_their_length(piece):
+    def seconds(size: int) -> float:
+        page, start = piece * (size // len(piece)), time.process_time()
+        html_text.main_text(page)
+        return time.process_time() - start
+
+    assert seconds(1_000_000) < 10 * seconds(250_000) + 1
+
+
+def test_pages_as_a_table(spark):
+    rows = [(1, None, "a"), (2, "", "b"), (3, "<p>Text", None), (3, "<p>Text", None), (4, "<p>" + "word " * 400_000, "c")]
+    pages = spark.createDataFrame(rows, "page_id long, html string, text string")
+    got = sorted((r.page_id, len(r.text)) for r in html_text.extract_text(pages, keep=("page_id", "text")).collect())
+    assert got == [(1, 0), (2, 0), (3, 4), (3, 4), (4, 1_999_999)]
+    assert html_text.extract_text(pages.limit(0), keep=()).count() == 0
+
+
 def test_url_rules(spark):
     # Made-up addresses for the test.
     urls = [None, "nothing", "HTTP://A.Example.ORG/es/1?x", "http://example.org/en/12", "http://notexample.org/es/", "http://x.com/de/a",
