@@ -46,10 +46,9 @@ def language_key(lang: str) -> np.uint64:
     return mix(np.array([(data * powers(len(data))).sum()], np.uint64))[0]
 
 
-def relation(chunk: int, lang: str, at: np.ndarray, head: np.ndarray, tail: np.ndarray | None = None,
+def relation(chunk: int, lang: str, at: np.ndarray, keys: np.ndarray, head: np.ndarray, tail: np.ndarray | None = None,
              word=None) -> Iterator[pa.RecordBatch]:
-    """The rows of one chunk; ``word`` gives the text of an occurrence of a single word."""
-    keys = head if tail is None else mix(mix(head) + tail)
+    """The rows of one chunk; ``keys`` tell its phrases apart, and ``word`` gives the text of an occurrence of a single word."""
     _, first, codes, n = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
     cuts = pa.array(np.append(np.arange(0, len(keys), ROW_WORDS), len(keys)).astype(np.int32))
     runs_, lists = len(cuts) - 1, lambda x: pa.ListArray.from_arrays(cuts, pa.array(x.astype(np.int32)))
@@ -84,7 +83,7 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own = np.flatnonzero(spoken == k)
                 if len(own):
                     mine, a, n = mix(keys[own] ^ language_key(lang)), starts[own], size[own]
-                    yield from relation(next(numbers), lang, position[own], mine, None,
+                    yield from relation(next(numbers), lang, position[own], mine, mine, None,
                                         lambda w: data[a[w]:a[w] + n[w]].tobytes().decode())
 
 
@@ -97,12 +96,12 @@ def _extend(occurrences: pa.Table, frequent: pa.Table) -> pa.Table:
         code, key = answered(frequent, "code", "key")
         place = np.searchsorted(code, codes).clip(0, len(code) - 1)
         kept = code[place] == codes
-        at, phrase = np.cumsum(steps, dtype=np.int64)[kept], key[place[kept]].view(np.uint64)
+        at, place = np.cumsum(steps, dtype=np.int64)[kept], place[kept]
         pair = np.flatnonzero(at[1:] == at[:-1] + 1)
         if len(pair):
-            head, tail = phrase[pair], phrase[pair + 1]
+            head, tail = place[pair], place[pair + 1]
             chunk, lang = (occurrences.column(c)[0].as_py() for c in ("chunk", "lang"))
-            out = list(relation(chunk, lang, at[pair], head, tail))
+            out = list(relation(chunk, lang, at[pair], head * len(code) + tail, key[head], key[tail]))  # sorted by head
     return pa.Table.from_batches(out, RELATION)
 
 
@@ -128,17 +127,18 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_c
         if length == 1:
             texts = found.select("head", "lang", "word").join(counted.select("head"), "head", "left_semi").distinct()
             counted = counted.join(texts, "head").select(
-                F.col("head").alias("key"), "lang", "head", "tail", "n", F.col("word").alias("phrase"), F.col("word").alias("last"),
+                "lang", "head", "tail", "n", F.col("word").alias("phrase"), F.col("word").alias("last"),
                 none.alias("lefts"), none.alias("rights"))
         else:
             before = levels[-1]
             heads = before.select(F.col("key").alias("head"), "lang", F.col("phrase").alias("start"),
                                   F.array_append("lefts", F.col("n")).alias("lefts"))
             tails = before.select(F.col("key").alias("tail"), "last", F.array_prepend("rights", F.col("n")).alias("rights"))
-            counted = (counted.join(heads, "head").join(tails, "tail").withColumn("key", F.xxhash64("head", "tail"))
-                       .withColumn("phrase", F.concat_ws(" ", "start", "last")))
+            counted = (counted.join(heads, "head").join(tails, "tail").withColumn("phrase", F.concat_ws(" ", "start", "last")))
         path = scratch_path(spark, f"phrases-{length}")
-        counted.select("lang", "key", "head", "tail", "n", "phrase", "last", "lefts", "rights").write.parquet(path)
+        # Frequent phrases are numbered, since small numbers take far less room in the next relation than hashes.
+        (counted.select("lang", F.monotonically_increasing_id().alias("key"), "head", "tail", "n", "phrase", "last", "lefts", "rights")
+         .write.parquet(path))
         levels.append(spark.read.parquet(path))
         if length < longest:
             kept = found.select("chunk", "code", "head", "tail").join(levels[-1].select("head", "tail", "key"), ["head", "tail"])
@@ -165,7 +165,7 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     Returns ``lang, rank, phrase, a, l, r, n, score`` by descending score, then
     descending ``a``, then phrase.  A null language is ``und``.  Null and empty
     texts have no words, repeated rows count each time, and other columns are
-    ignored.  Words and phrases are told apart by 64-bit hashes.
+    ignored.  Words are told apart by 64-bit hashes.
     """
     levels, totals = frequent_phrases(docs, least, longest, text_col, lang_col)
     kept = []
