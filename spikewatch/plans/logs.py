@@ -18,6 +18,7 @@ from spikewatch.operators.detect import Profile, Traffic
 from spikewatch.operators.episodes import clipped_spikes, flood_episodes
 from spikewatch.operators.ledger import Ledger
 from spikewatch.operators.sinks import TextBlocklist
+from spikewatch.operators.summaries import heavy_clients, summarise
 from spikewatch.operators.traffic import time_positions, top_k
 from spikewatch.plans.common import PARSED_LINES_SQL, REQUESTS_SQL, session, table
 from spikewatch.plans.detect_sql import blacklist_sql, spike_seconds_sql, spikes_cte, traffic_ctes
@@ -524,16 +525,13 @@ FROM (SELECT ts, date, count(*) AS n FROM {REQUESTS_SQL} GROUP BY ts, date) GROU
 
 
 def approx_heavy_hitters(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
-    """Clients sending at least ``share`` of all valid requests, with their share.
+    """Clients sending at least ``share`` of all valid requests, with their estimated share.
 
-    Counting per client with map-side partial aggregation costs one small
-    shuffle (one row per client per task), and gives exact shares, which are
-    within any error bound an approximate answer is allowed.
+    Every task keeps a frequent-items sketch of limited size, and only the
+    sketches travel, however many clients the log has.
     """
-    per_ip = traffic(spark, folder).per_ip
-    total = per_ip.select(F.sum("hits")).scalar()
-    return (per_ip.where(F.col("hits") >= F.lit(share) * total)
-            .select("ip", (F.col("hits") / total).alias("est_share")))
+    summary = summarise(valid_requests(lines(spark, folder), ("ip",)))
+    return heavy_clients(summary, share=share).select("ip", (F.col("est_hits") / F.col("requests")).alias("est_share"))
 
 
 APPROX_HEAVY_HITTERS_SQL = f"""SELECT ip, hits / sum(hits) OVER () AS est_share FROM ({HITS_PER_IP_SQL})
