@@ -25,9 +25,9 @@ SUMMARY = ("requests BIGINT, clients STRUCT<sketch: BINARY, maxItemsTracked: INT
 
 
 def summarise(requests: DataFrame, *by: str, tracked: int = TRACKED) -> DataFrame:
-    """One summary per group of ``by``: its keys, ``requests`` and the sketch ``clients``."""
-    return requests.groupBy(*by).agg(F.count("*").alias("requests"),
-                                     F.expr(f"approx_top_k_accumulate(ip, {tracked})").alias("clients"))
+    """One summary per group of ``by``: its keys, ``requests`` and the sketch ``clients``; none without requests."""
+    return requests.groupBy(*by or [F.lit("")]).agg(
+        F.count("*").alias("requests"), F.expr(f"approx_top_k_accumulate(ip, {tracked})").alias("clients")).select(*by, "requests", "clients")
 
 
 def heavy_clients(summaries: DataFrame, *by: str, share: float = 0.01, tracked: int = TRACKED) -> DataFrame:
@@ -35,8 +35,8 @@ def heavy_clients(summaries: DataFrame, *by: str, share: float = 0.01, tracked:
 
     ``requests`` is the group's exact number.  Clients slightly below the share may be returned, too.
     """
-    merged = summaries.groupBy(*by).agg(F.sum("requests").alias("requests"),
-                                        F.expr(f"approx_top_k_combine(clients, {tracked})").alias("clients"))
+    merged = summaries.groupBy(*by or [F.lit("")]).agg(F.sum("requests").alias("requests"),
+                                                        F.expr(f"approx_top_k_combine(clients, {tracked})").alias("clients"))
     most = min(tracked, int(2 / share))  # no more clients than that can have such a share
     return (merged.select(*by, "requests", F.inline(F.expr(f"approx_top_k_estimate(clients, {most})")))
             .select(*by, F.col("item").alias("ip"), "requests", F.col("count").cast("double").alias("est_hits"))

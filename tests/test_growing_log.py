@@ -9,7 +9,7 @@ from request_logs import golden_lines, lines_df, log_line
 from spikewatch.operators.detect import Traffic
 from spikewatch.operators.growing import LISTED, take_in_periods
 from spikewatch.operators.ledger import Ledger
-from spikewatch.operators.summaries import SUMMARY, heavy_clients, take_in_summaries
+from spikewatch.operators.summaries import SUMMARY, heavy_clients, summarise, take_in_summaries
 from spikewatch.sources.logs import valid_requests
 
 
@@ -85,3 +85,8 @@ def test_heavy_clients_of_merged_summaries(spark, tmp_path):
     assert set(found) == {"203.0.113.66", "198.51.100.23"} and all(r.requests == n for r in found.values())
     for ip, hits in (("203.0.113.66", n / 10), ("198.51.100.23", n / 25)):
         assert hits <= found[ip].est_hits <= hits + 2.7 / tracked * n
+
+
+def test_no_requests_have_no_heavy_clients(spark):
+    none = spark.createDataFrame([], "ip string")
+    assert heavy_clients(summarise(none)).collect() == []
