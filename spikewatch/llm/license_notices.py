@@ -2,10 +2,12 @@
 
 Braces mark the words that tell a licence from its neighbours.  A name without a
 version (``GPL``) or a number of clauses (``BSD``) stands for notices that leave it open.
+The folder ``licences`` holds the whole texts of the longer licences.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files
 from itertools import product
 
 LEADS = ("Licensed under", "Released under", "Distributed under", "Available under", "Licensed under the",
@@ -59,6 +61,24 @@ SENTENCES = {
              "liable for {any damages arising from the use of this software}",),
 }
 
+#: The titles of the licences whose whole texts are known.
+TITLES = {
+    "Apache-2.0": "Apache License Version 2.0",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3",
+    "GPL-1.0": "GNU GENERAL PUBLIC LICENSE Version 1",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3",
+    "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3",
+    "MPL-1.1": "MOZILLA PUBLIC LICENSE Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
+#: A licence's first words, by which a text that quotes only its beginning is known.
+OPENING_WORDS = 30
+
 GNU = {"AGPL-3.0": ("Affero General", "3"), "GPL-1.0": ("General", "1"), "GPL-2.0": ("General", "2"), "GPL-3.0": ("General", "3"),
        "LGPL-2.0": ("Library General", "2"), "LGPL-2.1": ("Lesser General", "2.1"), "LGPL-3.0": ("Lesser General", "3")}
 CREATIVE = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
@@ -74,6 +94,13 @@ def gnu_notices(name: str, kind: str, version: str) -> tuple[list[str], list[str
     return names, [header % f"{full} as published by the Free Software Foundation{either} version {version}" for either in (",", "; either")]
 
 
+def whole_licence(name: str) -> tuple[str, str]:
+    """The opening and the whole text of a licence, with its title marked."""
+    text = " ".join(files(__package__).joinpath("licences", f"{name}.txt").read_text("utf-8").split())
+    before, title, after = text.partition(TITLES[name])
+    return f"{before}{{{title}}} {' '.join(after.split()[:OPENING_WORDS])}", f"{before}{{{title}}}{after}"
+
+
 def common_notices() -> dict[str, tuple[str, ...]]:
     """Every licence's templates; names stand behind each lead, and in machine-readable tags."""
     names = {name: list(known) for name, known in NAMES.items()}
@@ -87,4 +114,6 @@ def common_notices() -> dict[str, tuple[str, ...]]:
         texts.setdefault(name, []).append("{SPDX-License-Identifier: %s}" % name)
         spelt = {n.replace("License", word) for n in names.get(name, []) for word in ("License", "Licence")}
         texts[name] += [f"{lead} {{{n}}}" for lead, n in product(LEADS, sorted(spelt))]
+    for name in TITLES:
+        texts.setdefault(name, []).extend(whole_licence(name))
     return {name: tuple(dict.fromkeys(known)) for name, known in texts.items()}

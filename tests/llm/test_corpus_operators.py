@@ -12,8 +12,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from spikewatch.llm import (decontamination, html_text, jaccard_join, language_id, license_scan, packing, quality_rules,
-                            sharding, token_counts, url_rules)
+from spikewatch.llm import (decontamination, html_text, jaccard_join, language_id, license_notices, license_scan, packing,
+                            quality_rules, sharding, token_counts, url_rules)
 
 SCHEMA = "doc_id long, text string, lang string, score double, row string"  # the last two clash with outputs
 RANDOM = random.Random(5)
@@ -214,6 +214,23 @@ def test_common_licences_and_headers(spark):
     assert dict(zip(want, licences_of(spark, want))) == {text: [name] for text, name in want.items()}
 
 
+def test_whole_licences_are_aligned(spark):
+    for name, title in license_notices.TITLES.items():
+        text = license_notices.whole_licence(name)[1].translate({ord("{"): None, ord("}"): None})
+        before, _, after = text.partition(title)
+        body = [w if k % 25 else "reworded" for k, w in enumerate(after.split())][license_notices.OPENING_WORDS:]
+        reworded = " ".join([before, title, *body])
+        quoted = " ".join(text.split()[:45])
+        got = license_scan.scan_licenses(spark.createDataFrame([(1, reworded), (2, f"{reworded} {reworded}"), (3, quoted)], "doc_id long, text string"))
+        assert [name in [x.license for x in r.licenses] for r in got.collect()] == [True] * 3, name
+
+
+def test_notices_are_found_by_alignment(spark):
+    twice = "Licensed under the MIT License. " * 3
+    apart = "Licensed " + "word " * 40 + "under " + "word " * 40 + "MIT License"
+    assert licences_of(spark, [twice, apart, "Licensed under the MIT permissive License"]) == [["MIT"], [], []]
+
+
 def test_document_lengths_across_blocks(spark):
     ids = np.array([5, 5, 0, 0, 5, 5, 5, 5, 5, 5, 5, 0, 5, 0, 5, 5], "<u2")
     want = [2, 0, 7, 1, 2]
