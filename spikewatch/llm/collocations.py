@@ -6,6 +6,10 @@ adjacent positions of a piece, so each length is a merge join of the one before
 with itself.  A grouped count then finds the frequent phrases, and a semi-join
 with them thins the relation before the next length.
 
+Most pairs of words are rare, so pairs are first counted in a table of hash
+buckets.  The relation of pairs then holds only those whose bucket is full
+enough, and the grouped count leaves out what merely shares a bucket.
+
 Occurrences are stored in chunks, with a gap in their positions between pieces.
 The merge join runs inside a chunk.  The counts and the semi-join span the
 corpus, with one row for each distinct phrase of a chunk, so neither a common
@@ -15,11 +19,13 @@ phrase nor a common language is ever one task's work.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spikewatch.llm.chunks import answered, chunk_numbers, rows, runs, with_answers
@@ -32,12 +38,36 @@ BREAKS = b".,;:!?\x0a\x0b\x0c\x0d"
 WORDS = byte_table(BREAKS + b"\x20\x09")
 ROW_WORDS = 2048
 CHUNK_BYTES = 1 << 22
+#: The bucket table has this many slices of 2**16 buckets, whatever the corpus; a fuller table lets more rare pairs through.
+SLICES = 1 << 11
+#: Of how many words a task remembers that it has given their texts.
+TOLD = 1 << 20
+#: Rows with a key hold a word's count, or its language and text; rows with a language alone count its words; and rows with a
+#: slice hold the buckets of pairs, once for each occurrence.
+WORD_ROWS = pa.schema([("key", pa.int64()), ("lang", pa.string()), ("word", pa.string()), ("n", pa.int64()), ("slice", pa.int32()),
+                       ("buckets", pa.binary())])
 #: A chunk's rows are runs of occurrences (the step to each from the one before, and its phrase's number), and its distinct
-#: phrases: number, count, and the keys of the phrase without its last and without its first word.  A single word has its own
-#: key as head, 0 as tail, and its text.
-RELATION = pa.schema([("chunk", pa.int64()), ("lang", pa.string()), ("run", pa.int32()), ("steps", pa.list_(pa.int32())),
+#: phrases: number, count, and the keys of the phrase without its last and without its first word.
+RELATION = pa.schema([("chunk", pa.int64()), ("run", pa.int32()), ("steps", pa.list_(pa.int32())),
                       ("codes", pa.list_(pa.int32())), ("code", pa.int32()), ("head", pa.int64()),
-                      ("tail", pa.int64()), ("n", pa.int64()), ("word", pa.string())])
+                      ("tail", pa.int64()), ("n", pa.int64())])
+
+
+class Run(NamedTuple):
+    """The words of a run of texts: where they are, their keys, and their positions, which are adjacent only within a piece."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    keys: np.ndarray
+    position: np.ndarray
+    spoken: np.ndarray
+    langs: list[str]
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first word of each pair of neighbours, and a hash of the pair."""
+        first = np.flatnonzero(np.diff(self.position) == 1)
+        return first, mix(self.keys[first]) + self.keys[first + 1]
 
 
 def language_key(lang: str) -> np.uint64:
@@ -46,22 +76,18 @@ def language_key(lang: str) -> np.uint64:
     return mix(np.array([(data * powers(len(data))).sum()], np.uint64))[0]
 
 
-def relation(chunk: int, lang: str, at: np.ndarray, keys: np.ndarray, head: np.ndarray, tail: np.ndarray | None = None,
-             word=None) -> Iterator[pa.RecordBatch]:
-    """The rows of one chunk; ``keys`` tell its phrases apart, and ``word`` gives the text of an occurrence of a single word."""
+def relation(chunk: int, at: np.ndarray, keys: np.ndarray, head: np.ndarray, tail: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows of one chunk; ``keys`` tell its phrases apart."""
     _, first, codes, n = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
     cuts = pa.array(np.append(np.arange(0, len(keys), ROW_WORDS), len(keys)).astype(np.int32))
     runs_, lists = len(cuts) - 1, lambda x: pa.ListArray.from_arrays(cuts, pa.array(x.astype(np.int32)))
-    yield rows(RELATION, chunk=np.full(runs_, chunk), lang=[lang] * runs_, run=np.arange(runs_), steps=lists(np.diff(at, prepend=0)),
-               codes=lists(codes))
-    yield rows(RELATION, chunk=np.full(len(n), chunk), lang=[lang] * len(n), code=np.arange(len(n)), n=n, head=head[first].view(np.int64),
-               tail=np.zeros(len(n), np.int64) if tail is None else tail[first].view(np.int64),
-               word=[word(k) if word else None for k in first.tolist()])
+    yield rows(RELATION, chunk=np.full(runs_, chunk), run=np.arange(runs_), steps=lists(np.diff(at, prepend=0)), codes=lists(codes))
+    yield rows(RELATION, chunk=np.full(len(n), chunk), code=np.arange(len(n)), n=n, head=head[first].view(np.int64),
+               tail=tail[first].view(np.int64))
 
 
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of the texts as the relation of phrases of one word, a chunk for each language of a run of texts."""
-    numbers = chunk_numbers()
+def split(batches: Iterator[pa.RecordBatch]) -> Iterator[Run]:
+    """The words of the texts; the same word has another key in another language."""
     for batch in batches:
         for i, j, data, at in runs(batch.column(1), CHUNK_BYTES):
             value = WORDS[data]
@@ -76,15 +102,58 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = mix(np.add.reduceat(value[inside] * powers(int(size.max()))[place], first))
             owner = np.searchsorted(at, starts, "right") - 1
             breaks = np.cumsum(np.isin(data, np.frombuffer(BREAKS, np.uint8)))
-            position = np.arange(len(starts)) + breaks[starts] + owner  # words are neighbours only within a piece
             langs = batch.column(0)[i:j].dictionary_encode()
-            spoken = langs.indices.to_numpy()[owner]
-            for k, lang in enumerate(langs.dictionary.to_pylist()):
-                own = np.flatnonzero(spoken == k)
-                if len(own):
-                    mine, a, n = mix(keys[own] ^ language_key(lang)), starts[own], size[own]
-                    yield from relation(next(numbers), lang, position[own], mine, mine, None,
-                                        lambda w: data[a[w]:a[w] + n[w]].tobytes().decode())
+            spoken, names = langs.indices.to_numpy()[owner], langs.dictionary.to_pylist()
+            keys = mix(keys ^ np.array([language_key(x) for x in names], np.uint64)[spoken])
+            yield Run(data, starts, size, keys, np.arange(len(starts)) + breaks[starts] + owner, spoken, names)
+
+
+def _count(least: int):
+    """The words and the buckets of their pairs.  A run that fills a bucket alone need not give more than ``least`` of it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        told = np.zeros(0, np.uint64)
+        for x in split(batches):
+            yield rows(WORD_ROWS, lang=x.langs, n=np.bincount(x.spoken, minlength=len(x.langs)))
+            keys, first, n = np.unique(x.keys, return_index=True, return_counts=True)
+            yield rows(WORD_ROWS, key=keys.view(np.int64), n=n)
+            new = ~np.isin(keys, told)
+            told = np.union1d(told, keys) if len(told) < TOLD else keys
+            at = first[new]
+            yield rows(WORD_ROWS, key=keys[new].view(np.int64), lang=[x.langs[k] for k in x.spoken[at].tolist()],
+                       word=[x.data[a:b].tobytes().decode() for a, b in zip(x.starts[at].tolist(), (x.starts + x.sizes)[at].tolist())])
+            bucket = np.sort(bucket_of(x.pairs()[1]))
+            bucket = bucket[np.arange(len(bucket)) - np.searchsorted(bucket, bucket) < least]
+            cuts = np.searchsorted(bucket, np.arange(SLICES + 1) << 16)
+            full, low = np.flatnonzero(np.diff(cuts)), bucket.astype(np.uint16)
+            yield rows(WORD_ROWS, slice=full, buckets=[low[cuts[k]:cuts[k + 1]].tobytes() for k in full.tolist()])
+    return run
+
+
+def bucket_of(pairs: np.ndarray) -> np.ndarray:
+    return (pairs >> np.uint64(64 - 16 - SLICES.bit_length() + 1)).astype(np.int64)
+
+
+def _full(least: int):
+    """A bit for each bucket of a slice: whether it has ``least`` pairs or more."""
+    def run(part: pa.Table) -> pa.Table:
+        low = np.frombuffer(b"".join(part.column("buckets").to_pylist()), np.uint16)
+        bits = np.packbits(np.bincount(low, minlength=1 << 16) >= least, bitorder="little")
+        return pa.table({"slice": part.column("slice")[:1], "bits": pa.array([bits.tobytes()])})
+    return run
+
+
+def _pair(full: Broadcast):
+    """The relation of phrases of two words, without those in buckets that are not full."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = chunk_numbers()
+        for x in split(batches):
+            first, pairs = x.pairs()
+            bucket = bucket_of(pairs)
+            kept = np.flatnonzero(full.value[bucket >> 3] >> (bucket & 7).astype(np.uint8) & 1)
+            if len(kept):
+                at = first[kept]
+                yield from relation(next(numbers), x.position[at], pairs[kept], x.keys[at], x.keys[at + 1])
+    return run
 
 
 def _extend(occurrences: pa.Table, frequent: pa.Table) -> pa.Table:
@@ -100,8 +169,7 @@ def _extend(occurrences: pa.Table, frequent: pa.Table) -> pa.Table:
         pair = np.flatnonzero(at[1:] == at[:-1] + 1)
         if len(pair):
             head, tail = place[pair], place[pair + 1]
-            chunk, lang = (occurrences.column(c)[0].as_py() for c in ("chunk", "lang"))
-            out = list(relation(chunk, lang, at[pair], head * len(code) + tail, key[head], key[tail]))  # sorted by head
+            out = list(relation(occurrences.column("chunk")[0].as_py(), at[pair], head * len(code) + tail, key[head], key[tail]))
     return pa.Table.from_batches(out, RELATION)
 
 
@@ -109,44 +177,52 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_c
                      lang_col: str = "lang") -> tuple[list[DataFrame], DataFrame]:
     """The phrases that occur ``least`` times or more in a language, one table for each length, and each language's words.
 
-    Tables hold ``lang, key, head, tail, n, phrase, lefts, rights``: ``head``
-    and ``tail`` are the keys of the phrase without its last and first word, and
+    Tables hold ``lang, key, n, phrase, lefts, rights``, and from two words on
+    ``head`` and ``tail``, the keys of the phrase without its last and first word.
     ``lefts[k]`` and ``rights[k]`` count the first ``k + 1`` words and the rest.
     """
     spark, kind = docs.sparkSession, from_arrow_schema(RELATION)
-    path = scratch_path(spark, "occurrences-1")
-    (docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_col).cast("string").alias("text"))
-     .mapInArrow(_split, kind).write.option("compression", "zstd").parquet(path))
-    occurrences = spark.read.parquet(path)
-    totals = occurrences.where("n is not null").groupBy("lang").agg(F.sum("n").alias("words"))
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(spark, name)
+        table.write.option("compression", "zstd").parquet(path)
+        return spark.read.parquet(path)
+
+    texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_col).cast("string").alias("text"))
+    words = stored(texts.mapInArrow(_count(least), from_arrow_schema(WORD_ROWS)), "words")
+    totals = words.where("key is null and n is not null").groupBy("lang").agg(F.sum("n").alias("words"))
+    counted = words.where("key is not null and n is not null").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    spelt = words.where("word is not null").select("key", "lang", "word").distinct()
     none = F.array().cast("array<long>")
-    levels = []
-    for length in range(1, longest + 1):
-        found = occurrences.where("n is not null")
-        counted = found.groupBy("head", "tail").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        if length == 1:
-            texts = found.select("head", "lang", "word").join(counted.select("head"), "head", "left_semi").distinct()
-            counted = counted.join(texts, "head").select(
-                "lang", "head", "tail", "n", F.col("word").alias("phrase"), F.col("word").alias("last"),
-                none.alias("lefts"), none.alias("rights"))
-        else:
-            before = levels[-1]
-            heads = before.select(F.col("key").alias("head"), "lang", F.col("phrase").alias("start"),
-                                  F.array_append("lefts", F.col("n")).alias("lefts"))
-            tails = before.select(F.col("key").alias("tail"), "last", F.array_prepend("rights", F.col("n")).alias("rights"))
-            counted = (counted.join(heads, "head").join(tails, "tail").withColumn("phrase", F.concat_ws(" ", "start", "last")))
-        path = scratch_path(spark, f"phrases-{length}")
-        # Frequent phrases are numbered, since small numbers take far less room in the next relation than hashes.
-        (counted.select("lang", F.monotonically_increasing_id().alias("key"), "head", "tail", "n", "phrase", "last", "lefts", "rights")
-         .write.parquet(path))
-        levels.append(spark.read.parquet(path))
+    levels = [stored(counted.join(spelt, "key").select("lang", "key", "n", F.col("word").alias("phrase"), F.col("word").alias("last"),
+                                                       none.alias("lefts"), none.alias("rights")), "phrases-1")]
+
+    full = np.zeros((SLICES, 1 << 13), np.uint8)
+    for r in (words.where("slice is not null").select("slice", "buckets").groupBy("slice")
+              .applyInArrow(_full(least), "slice int, bits binary").collect()):  # one bit a bucket, whatever the corpus
+        full[r.slice] = np.frombuffer(r.bits, np.uint8)
+    shared = spark.sparkContext.broadcast(full.ravel())
+    occurrences = stored(texts.mapInArrow(_pair(shared), kind), "occurrences-2")
+    shared.destroy()
+
+    same = Window.partitionBy("head", "tail")
+    for length in range(2, longest + 1):
+        # A frequent phrase takes the number of one of its rows, since numbers take less room in the next relation than hashes.
+        found = occurrences.where("n is not null").select("chunk", "code", "head", "tail", "n", F.monotonically_increasing_id().alias("id"))
+        known = found.select("*", F.sum("n").over(same).alias("all"), F.min("id").over(same).alias("key")).where(F.col("all") >= least)
+        one = F.col("id") == F.col("key")
+        known = stored(known.select("chunk", "code", "key", F.when(one, F.col("head")).alias("head"), F.when(one, F.col("tail")).alias("tail"),
+                                    F.when(one, F.col("all")).alias("n")), f"frequent-{length}")
+        before = levels[-1]
+        heads = before.select(F.col("key").alias("head"), "lang", F.col("phrase").alias("start"),
+                              F.array_append("lefts", F.col("n")).alias("lefts"))
+        tails = before.select(F.col("key").alias("tail"), "last", F.array_prepend("rights", F.col("n")).alias("rights"))
+        counted = known.where("n is not null").select("key", "head", "tail", "n").join(heads, "head").join(tails, "tail")
+        levels.append(stored(counted.select("lang", "key", "head", "tail", "n", F.concat_ws(" ", "start", "last").alias("phrase"), "last",
+                                            "lefts", "rights"), f"phrases-{length}"))
         if length < longest:
-            kept = found.select("chunk", "code", "head", "tail").join(levels[-1].select("head", "tail", "key"), ["head", "tail"])
-            kept = kept.select("chunk", "code", "key")
-            path = scratch_path(spark, f"occurrences-{length + 1}")
-            own = occurrences.where("n is null").select("chunk", "lang", "run", "steps", "codes")
-            with_answers(own, kept, _extend, kind).write.option("compression", "zstd").parquet(path)
-            occurrences = spark.read.parquet(path)
+            own = occurrences.where("n is null").select("chunk", "run", "steps", "codes")
+            occurrences = stored(with_answers(own, known.select("chunk", "code", "key"), _extend, kind), f"occurrences-{length + 1}")
     return levels, totals
 
 
