@@ -42,15 +42,16 @@ CHUNK_BYTES = 1 << 22
 SLICES = 1 << 11
 #: Of how many words a task remembers that it has given their texts.
 TOLD = 1 << 20
-#: Rows with a key hold a word's count, or its language and text; rows with a language alone count its words; and rows with a
-#: slice hold the buckets of pairs, once for each occurrence.
-WORD_ROWS = pa.schema([("key", pa.int64()), ("lang", pa.string()), ("word", pa.string()), ("n", pa.int64()), ("slice", pa.int32()),
-                       ("buckets", pa.binary())])
+#: Rows with a key count a word, rows with a language count its words, and rows with a slice hold the buckets of pairs, once for
+#: each occurrence.
+WORD_ROWS = pa.schema([("key", pa.int64()), ("lang", pa.string()), ("n", pa.int64()), ("slice", pa.int32()), ("buckets", pa.binary())])
 #: A chunk's rows are runs of occurrences (the step to each from the one before, and its phrase's number), and its distinct
 #: phrases: number, count, and the keys of the phrase without its last and without its first word.
 RELATION = pa.schema([("chunk", pa.int64()), ("run", pa.int32()), ("steps", pa.list_(pa.int32())),
                       ("codes", pa.list_(pa.int32())), ("code", pa.int32()), ("head", pa.int64()),
                       ("tail", pa.int64()), ("n", pa.int64())])
+#: With the pairs come the languages and texts of their words, by key.
+PAIR_ROWS = pa.schema([*RELATION, ("key", pa.int64()), ("lang", pa.string()), ("word", pa.string())])
 
 
 class Run(NamedTuple):
@@ -111,16 +112,10 @@ def split(batches: Iterator[pa.RecordBatch]) -> Iterator[Run]:
 def _count(least: int):
     """The words and the buckets of their pairs.  A run that fills a bucket alone need not give more than ``least`` of it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        told = np.zeros(0, np.uint64)
         for x in split(batches):
             yield rows(WORD_ROWS, lang=x.langs, n=np.bincount(x.spoken, minlength=len(x.langs)))
-            keys, first, n = np.unique(x.keys, return_index=True, return_counts=True)
+            keys, n = np.unique(x.keys, return_counts=True)
             yield rows(WORD_ROWS, key=keys.view(np.int64), n=n)
-            new = ~np.isin(keys, told)
-            told = np.union1d(told, keys) if len(told) < TOLD else keys
-            at = first[new]
-            yield rows(WORD_ROWS, key=keys[new].view(np.int64), lang=[x.langs[k] for k in x.spoken[at].tolist()],
-                       word=[x.data[a:b].tobytes().decode() for a, b in zip(x.starts[at].tolist(), (x.starts + x.sizes)[at].tolist())])
             bucket = np.sort(bucket_of(x.pairs()[1]))
             bucket = bucket[np.arange(len(bucket)) - np.searchsorted(bucket, bucket) < least]
             cuts = np.searchsorted(bucket, np.arange(SLICES + 1) << 16)
@@ -145,14 +140,22 @@ def _full(least: int):
 def _pair(full: Broadcast):
     """The relation of phrases of two words, without those in buckets that are not full."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = chunk_numbers()
+        numbers, told = chunk_numbers(), np.zeros(0, np.uint64)
         for x in split(batches):
             first, pairs = x.pairs()
             bucket = bucket_of(pairs)
             kept = np.flatnonzero(full.value[bucket >> 3] >> (bucket & 7).astype(np.uint8) & 1)
             if len(kept):
                 at = first[kept]
-                yield from relation(next(numbers), x.position[at], pairs[kept], x.keys[at], x.keys[at + 1])
+                for part in relation(next(numbers), x.position[at], pairs[kept], x.keys[at], x.keys[at + 1]):
+                    yield rows(PAIR_ROWS, **dict(zip(part.schema.names, part.columns)))
+                both = np.concatenate([at, at + 1])
+                keys, place = np.unique(x.keys[both], return_index=True)
+                new, word = ~np.isin(keys, told), both[place]
+                told = np.union1d(told, keys) if len(told) < TOLD else keys
+                word = word[new]
+                yield rows(PAIR_ROWS, key=keys[new].view(np.int64), lang=[x.langs[k] for k in x.spoken[word].tolist()],
+                           word=[x.data[a:b].tobytes().decode() for a, b in zip(x.starts[word].tolist(), (x.starts + x.sizes)[word].tolist())])
     return run
 
 
@@ -177,6 +180,8 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_c
                      lang_col: str = "lang") -> tuple[list[DataFrame], DataFrame]:
     """The phrases that occur ``least`` times or more in a language, one table for each length, and each language's words.
 
+    Of single words, the table may leave out some that are in no longer phrase.
+
     Tables hold ``lang, key, n, phrase, lefts, rights``, and from two words on
     ``head`` and ``tail``, the keys of the phrase without its last and first word.
     ``lefts[k]`` and ``rights[k]`` count the first ``k + 1`` words and the rest.
@@ -191,20 +196,20 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_c
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_col).cast("string").alias("text"))
     words = stored(texts.mapInArrow(_count(least), from_arrow_schema(WORD_ROWS)), "words")
     totals = words.where("key is null and n is not null").groupBy("lang").agg(F.sum("n").alias("words"))
-    counted = words.where("key is not null and n is not null").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    spelt = words.where("word is not null").select("key", "lang", "word").distinct()
-    none = F.array().cast("array<long>")
-    levels = [stored(counted.join(spelt, "key").select("lang", "key", "n", F.col("word").alias("phrase"), F.col("word").alias("last"),
-                                                       none.alias("lefts"), none.alias("rights")), "phrases-1")]
-
     full = np.zeros((SLICES, 1 << 13), np.uint8)
     for r in (words.where("slice is not null").select("slice", "buckets").groupBy("slice")
               .applyInArrow(_full(least), "slice int, bits binary").collect()):  # one bit a bucket, whatever the corpus
         full[r.slice] = np.frombuffer(r.bits, np.uint8)
     shared = spark.sparkContext.broadcast(full.ravel())
-    occurrences = stored(texts.mapInArrow(_pair(shared), kind), "occurrences-2")
+    occurrences = stored(texts.mapInArrow(_pair(shared), from_arrow_schema(PAIR_ROWS)), "occurrences-2")
     shared.destroy()
 
+    counted = words.where("key is not null").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    spelt = occurrences.where("key is not null").select("key", "lang", "word").distinct()
+    none = F.array().cast("array<long>")
+    levels = [stored(counted.join(spelt, "key").select("lang", "key", "n", F.col("word").alias("phrase"), F.col("word").alias("last"),
+                                                       none.alias("lefts"), none.alias("rights")), "phrases-1")]
+
     same = Window.partitionBy("head", "tail")
     for length in range(2, longest + 1):
         # A frequent phrase takes the number of one of its rows, since numbers take less room in the next relation than hashes.
@@ -221,7 +226,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_c
         levels.append(stored(counted.select("lang", "key", "head", "tail", "n", F.concat_ws(" ", "start", "last").alias("phrase"), "last",
                                             "lefts", "rights"), f"phrases-{length}"))
         if length < longest:
-            own = occurrences.where("n is null").select("chunk", "run", "steps", "codes")
+            own = occurrences.where("run is not null").select("chunk", "run", "steps", "codes")
             occurrences = stored(with_answers(own, known.select("chunk", "code", "key"), _extend, kind), f"occurrences-{length + 1}")
     return levels, totals
 

@@ -148,6 +148,17 @@ def test_collocations_equal_plain_version(docs, rows, least, top):
     assert sorted(map(tuple, got.collect())) == plain_collocations(rows, least, 5, top)
 
 
+def test_rare_pairs_of_common_words_are_not_stored(spark, monkeypatch):
+    paths, new = {}, collocations.scratch_path
+    monkeypatch.setattr(collocations, "scratch_path", lambda session, name: paths.setdefault(name, new(session, name)))
+    common = [f"w{k}" for k in range(60)]
+    texts = [(f"{a} {b}.", "en") for a in common for b in common] + [("fixed phrase", "en")] * 50
+    got = collocations.collocations(spark.createDataFrame(texts, "text string, lang string"), least=50).collect()
+    assert [(r.phrase, r.a, r.l, r.r) for r in got] == [("fixed phrase", 50, 50, 50)]
+    pairs = spark.read.parquet(paths["occurrences-2"]).where("head is not null").select("head", "tail").distinct()
+    assert pairs.count() < 10  # of 3601
+
+
 def test_collocations_of_nothing(none, docs):
     assert collocations.collocations(none).count() == 0
     assert collocations.collocations(docs.where("text is null or trim(text) = ''")).count() == 0
