@@ -1,19 +1,20 @@
 """Fixed phrases by set-oriented relational mining (SETM).
 
-The corpus is kept as a relation of occurrences, sorted by piece and position.
-A phrase of ``k + 1`` words occurs where phrases of ``k`` words occur at two
-adjacent positions of a piece, so each length is a merge join of the one before
-with itself.  A grouped count then finds the frequent phrases, and a semi-join
-with them thins the relation before the next length.
-
-Most pairs of words are rare, so pairs are first counted in a table of hash
-buckets.  The relation of pairs then holds only those whose bucket is full
-enough, and the grouped count leaves out what merely shares a bucket.
-
-Occurrences are stored in chunks, with a gap in their positions between pieces.
-The merge join runs inside a chunk.  The counts and the semi-join span the
-corpus, with one row for each distinct phrase of a chunk, so neither a common
-phrase nor a common language is ever one task's work.
+The corpus is a relation of occurrences, sorted by piece and position.  A phrase
+of ``k + 1`` words occurs where phrases of ``k`` words occur at two adjacent
+positions of a piece, so each length is a merge join of the one before with
+itself.  A grouped count then finds the frequent phrases, and a semi-join with
+them thins the relation before the next length.
+
+Occurrences of frequent phrases can be as many as the words of the corpus, so
+the relation is not stored.  Each length works it out again from the texts, and
+the semi-join is a table of bits, of the same size whatever the corpus.  A rare
+phrase that shares a bit with a frequent one is left out by the next count.
+Most pairs of words are rare, so pairs are first counted in hash buckets, and
+only those whose bucket is full enough are counted by themselves.
+
+The counts tell phrases apart by their keys alone.  Each frequent phrase also
+keeps the sign of one text that has it, and a last pass takes its words from there.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from spikewatch.llm.chunks import answered, chunk_numbers, rows, runs, with_answers
+from spikewatch.llm.chunks import rows, runs
 from spikewatch.llm.hashing import byte_table, mix, powers
 from spikewatch.operators.traffic import attach, rank_within
 from spikewatch.session import scratch_path
@@ -36,39 +37,37 @@ from spikewatch.session import scratch_path
 NO_LANGUAGE = "und"
 BREAKS = b".,;:!?\x0a\x0b\x0c\x0d"
 WORDS = byte_table(BREAKS + b"\x20\x09")
-ROW_WORDS = 2048
 CHUNK_BYTES = 1 << 22
-#: The bucket table has this many slices of 2**16 buckets, whatever the corpus; a fuller table lets more rare pairs through.
+#: Keys are dealt by their upper bits over this many slices of 2**16 buckets, whatever the corpus; fuller tables let more rare phrases through.
 SLICES = 1 << 11
-#: Of how many words a task remembers that it has given their texts.
-TOLD = 1 << 20
-#: Rows with a key count a word, rows with a language count its words, and rows with a slice hold the buckets of pairs, once for
-#: each occurrence.
-WORD_ROWS = pa.schema([("key", pa.int64()), ("lang", pa.string()), ("n", pa.int64()), ("slice", pa.int32()), ("buckets", pa.binary())])
-#: A chunk's rows are runs of occurrences (the step to each from the one before, and its phrase's number), and its distinct
-#: phrases: number, count, and the keys of the phrase without its last and without its first word.
-RELATION = pa.schema([("chunk", pa.int64()), ("run", pa.int32()), ("steps", pa.list_(pa.int32())),
-                      ("codes", pa.list_(pa.int32())), ("code", pa.int32()), ("head", pa.int64()),
-                      ("tail", pa.int64()), ("n", pa.int64())])
-#: With the pairs come the languages and texts of their words, by key.
-PAIR_ROWS = pa.schema([*RELATION, ("key", pa.int64()), ("lang", pa.string()), ("word", pa.string())])
+#: A row is one slice of a run of texts: its distinct keys, their counts, the sign of a text with each, and the buckets of pairs,
+#: once for each occurrence.
+COUNTS = pa.schema([("slice", pa.int32()), ("keys", pa.list_(pa.int64())), ("n", pa.list_(pa.int32())), ("signs", pa.list_(pa.int16())),
+                    ("buckets", pa.binary())])
+#: Rows with a key are frequent phrases.  Rows with a slice hold a bit for each bucket: whether the next length needs it, and
+#: whether it has a text that tells a phrase.
+FREQUENT = pa.schema([("key", pa.int64()), ("n", pa.int64()), ("slice", pa.int32()), ("known", pa.binary()), ("telling", pa.binary())])
+#: A phrase with the keys of its language, of its first words and of the rest at each cut.
+PHRASES = pa.schema([("key", pa.int64()), ("lang", pa.string()), ("lang_key", pa.int64()), ("phrase", pa.string()), ("head", pa.int64()),
+                     ("tail", pa.int64()), ("starts", pa.list_(pa.int64())), ("rests", pa.list_(pa.int64()))])
 
 
 class Run(NamedTuple):
-    """The words of a run of texts: where they are, their keys, and their positions, which are adjacent only within a piece."""
+    """The words of a run of texts: where they are, their keys, their positions, which are adjacent only within a piece, and the
+    signs of their texts, which depend on nothing but the text."""
 
     data: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
     keys: np.ndarray
     position: np.ndarray
+    signs: np.ndarray
     spoken: np.ndarray
     langs: list[str]
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """The first word of each pair of neighbours, and a hash of the pair."""
-        first = np.flatnonzero(np.diff(self.position) == 1)
-        return first, mix(self.keys[first]) + self.keys[first + 1]
+    def within(self, length: int) -> np.ndarray:
+        """Whether so many words from each word on are in one piece."""
+        return self.position[length - 1:] - self.position[:max(0, len(self.position) - length + 1)] == length - 1
 
 
 def language_key(lang: str) -> np.uint64:
@@ -77,14 +76,22 @@ def language_key(lang: str) -> np.uint64:
     return mix(np.array([(data * powers(len(data))).sum()], np.uint64))[0]
 
 
-def relation(chunk: int, at: np.ndarray, keys: np.ndarray, head: np.ndarray, tail: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The rows of one chunk; ``keys`` tell its phrases apart."""
-    _, first, codes, n = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-    cuts = pa.array(np.append(np.arange(0, len(keys), ROW_WORDS), len(keys)).astype(np.int32))
-    runs_, lists = len(cuts) - 1, lambda x: pa.ListArray.from_arrays(cuts, pa.array(x.astype(np.int32)))
-    yield rows(RELATION, chunk=np.full(runs_, chunk), run=np.arange(runs_), steps=lists(np.diff(at, prepend=0)), codes=lists(codes))
-    yield rows(RELATION, chunk=np.full(len(n), chunk), code=np.arange(len(n)), n=n, head=head[first].view(np.int64),
-               tail=tail[first].view(np.int64))
+def joined(keys: np.ndarray) -> np.ndarray:
+    """The keys of phrases of one more word, from those at adjacent positions."""
+    return mix(keys[:-1]) + keys[1:]
+
+
+def bucket_of(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64 - 16 - SLICES.bit_length() + 1)).astype(np.int64)
+
+
+def telling_bucket(keys: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """A bucket for a phrase in a text, in the slice of the phrase."""
+    return bucket_of(keys) >> 16 << 16 | (mix(keys + signs.astype(np.uint64)) >> np.uint64(48)).astype(np.int64)
+
+
+def marked(bits: np.ndarray, bucket: np.ndarray) -> np.ndarray:
+    return (bits[bucket >> 3] >> (bucket & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def split(batches: Iterator[pa.RecordBatch]) -> Iterator[Run]:
@@ -106,129 +113,132 @@ def split(batches: Iterator[pa.RecordBatch]) -> Iterator[Run]:
             langs = batch.column(0)[i:j].dictionary_encode()
             spoken, names = langs.indices.to_numpy()[owner], langs.dictionary.to_pylist()
             keys = mix(keys ^ np.array([language_key(x) for x in names], np.uint64)[spoken])
-            yield Run(data, starts, size, keys, np.arange(len(starts)) + breaks[starts] + owner, spoken, names)
+            opening = np.diff(owner, prepend=-1) > 0
+            signs = (mix(np.add.reduceat(keys, np.flatnonzero(opening))) >> np.uint64(48)).astype(np.uint16)[np.cumsum(opening) - 1]
+            yield Run(data, starts, size, keys, np.arange(len(starts)) + breaks[starts] + owner, signs, spoken, names)
 
 
-def _count(least: int):
-    """The words and the buckets of their pairs.  A run that fills a bucket alone need not give more than ``least`` of it."""
+def sliced(keys: np.ndarray, n: np.ndarray, signs: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
+    """The rows of a run; keys and buckets are in order."""
+    ends, cuts = (np.searchsorted(x, np.arange(SLICES + 1) << 16) for x in (bucket_of(keys), bucket))
+    full, low = np.flatnonzero(np.diff(ends) + np.diff(cuts)), bucket.astype(np.uint16)
+    at = pa.array(np.append(ends[full], len(keys)).astype(np.int32))
+    lists = {name: pa.ListArray.from_arrays(at, pa.array(x)) for name, x in
+             (("keys", keys.view(np.int64)), ("n", n.astype(np.int32)), ("signs", signs.view(np.int16)))}
+    return rows(COUNTS, slice=full, buckets=[low[cuts[k]:cuts[k + 1]].tobytes() for k in full.tolist()], **lists)
+
+
+def _words(least: int):
+    """Counts of the words and languages, and the buckets of pairs.  A run that fills a bucket alone need not give more than ``least`` of it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for x in split(batches):
-            yield rows(WORD_ROWS, lang=x.langs, n=np.bincount(x.spoken, minlength=len(x.langs)))
             keys, n = np.unique(x.keys, return_counts=True)
-            yield rows(WORD_ROWS, key=keys.view(np.int64), n=n)
-            bucket = np.sort(bucket_of(x.pairs()[1]))
+            keys = np.append(keys, np.array([language_key(lang) for lang in x.langs], np.uint64))
+            n, order = np.append(n, np.bincount(x.spoken, minlength=len(x.langs))), np.argsort(keys, kind="stable")
+            bucket = np.sort(bucket_of(joined(x.keys)[x.within(2)]))
             bucket = bucket[np.arange(len(bucket)) - np.searchsorted(bucket, bucket) < least]
-            cuts = np.searchsorted(bucket, np.arange(SLICES + 1) << 16)
-            full, low = np.flatnonzero(np.diff(cuts)), bucket.astype(np.uint16)
-            yield rows(WORD_ROWS, slice=full, buckets=[low[cuts[k]:cuts[k + 1]].tobytes() for k in full.tolist()])
+            yield sliced(keys[order], n[order], np.zeros(len(keys), np.uint16), bucket)
     return run
 
 
-def bucket_of(pairs: np.ndarray) -> np.ndarray:
-    return (pairs >> np.uint64(64 - 16 - SLICES.bit_length() + 1)).astype(np.int64)
+def _phrases(length: int, known: Broadcast):
+    """Counts of the phrases of ``length`` words that may be frequent: pairs in full buckets, and longer ones of two frequent phrases."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for x in split(batches):
+            keys = x.keys
+            for _ in range(2, max(length, 3)):
+                keys = joined(keys)
+            if length == 2:
+                kept = marked(known.value, bucket_of(keys))
+            else:
+                frequent = marked(known.value, bucket_of(keys))
+                keys, kept = joined(keys), frequent[:-1] & frequent[1:]
+            at = np.flatnonzero(kept & x.within(length))
+            if len(at):
+                keys, first, n = np.unique(keys[at], return_index=True, return_counts=True)
+                yield sliced(keys, n, x.signs[at[first]], np.zeros(0, np.int64))
+    return run
 
 
-def _full(least: int):
-    """A bit for each bucket of a slice: whether it has ``least`` pairs or more."""
+def bitmap(bucket: np.ndarray, least: int = 1) -> bytes:
+    """A bit for each bucket of a slice: whether it is given ``least`` times or more."""
+    return np.packbits(np.bincount(bucket & 0xFFFF, minlength=1 << 16) >= least, bitorder="little").tobytes()
+
+
+def _frequent(least: int, length: int):
+    """The frequent phrases of a slice."""
     def run(part: pa.Table) -> pa.Table:
-        low = np.frombuffer(b"".join(part.column("buckets").to_pylist()), np.uint16)
-        bits = np.packbits(np.bincount(low, minlength=1 << 16) >= least, bitorder="little")
-        return pa.table({"slice": part.column("slice")[:1], "bits": pa.array([bits.tobytes()])})
+        keys, n, signs = (pc.list_flatten(part.column(c)).to_numpy() for c in ("keys", "n", "signs"))
+        keys, first, place = np.unique(keys.view(np.uint64), return_index=True, return_inverse=True)
+        n = np.bincount(place, n, len(keys)).astype(np.int64)
+        kept = n >= least
+        keys, n, signs = keys[kept], n[kept], signs[first[kept]].view(np.uint16)
+        if length == 1:
+            known = bitmap(np.frombuffer(b"".join(part.column("buckets").to_pylist()), np.uint16).astype(np.int64), least)
+        else:
+            known = bitmap(bucket_of(keys))
+        bits = rows(FREQUENT, slice=part.column("slice")[:1].to_numpy(), known=[known], telling=[bitmap(telling_bucket(keys, signs))])
+        return pa.Table.from_batches([rows(FREQUENT, key=keys.view(np.int64), n=n), bits], FREQUENT)
     return run
 
 
-def _pair(full: Broadcast):
-    """The relation of phrases of two words, without those in buckets that are not full."""
+def _tell(longest: int, telling: Broadcast):
+    """The frequent phrases of the texts that tell them, and a few others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, told = chunk_numbers(), np.zeros(0, np.uint64)
         for x in split(batches):
-            first, pairs = x.pairs()
-            bucket = bucket_of(pairs)
-            kept = np.flatnonzero(full.value[bucket >> 3] >> (bucket & 7).astype(np.uint8) & 1)
-            if len(kept):
-                at = first[kept]
-                for part in relation(next(numbers), x.position[at], pairs[kept], x.keys[at], x.keys[at + 1]):
-                    yield rows(PAIR_ROWS, **dict(zip(part.schema.names, part.columns)))
-                both = np.concatenate([at, at + 1])
-                keys, place = np.unique(x.keys[both], return_index=True)
-                new, word = ~np.isin(keys, told), both[place]
-                told = np.union1d(told, keys) if len(told) < TOLD else keys
-                word = word[new]
-                yield rows(PAIR_ROWS, key=keys[new].view(np.int64), lang=[x.langs[k] for k in x.spoken[word].tolist()],
-                           word=[x.data[a:b].tobytes().decode() for a, b in zip(x.starts[word].tolist(), (x.starts + x.sizes)[word].tolist())])
+            levels, langs = [x.keys], np.array([language_key(lang) for lang in x.langs], np.uint64).view(np.int64)
+            for length in range(2, longest + 1):
+                levels.append(joined(levels[-1]))
+                keys = levels[-1]
+                at = np.flatnonzero(x.within(length) & marked(telling.value, telling_bucket(keys, x.signs[:len(keys)])))
+                keys, first = np.unique(keys[at], return_index=True)
+                at = at[first]
+                starts = np.stack([levels[k - 1][at] for k in range(1, length)], 1).view(np.int64)
+                rests = np.stack([levels[length - k - 1][at + k] for k in range(1, length)], 1).view(np.int64)
+                words = [[x.data[x.starts[k]:x.starts[k] + x.sizes[k]].tobytes() for k in range(i, i + length)] for i in at.tolist()]
+                yield rows(PHRASES, key=keys.view(np.int64), lang=[x.langs[k] for k in x.spoken[at].tolist()], lang_key=langs[x.spoken[at]],
+                           phrase=[b" ".join(w).decode() for w in words], head=starts[:, -1], tail=rests[:, 0],
+                           starts=list(starts), rests=list(rests))
     return run
 
 
-def _extend(occurrences: pa.Table, frequent: pa.Table) -> pa.Table:
-    """Keep the occurrences of frequent phrases, and join those at adjacent positions to phrases of one more word."""
-    out = []
-    if occurrences.num_rows and frequent.num_rows:
-        occurrences = occurrences.sort_by("run")
-        steps, codes = (pc.list_flatten(occurrences.column(c)).to_numpy() for c in ("steps", "codes"))
-        code, key = answered(frequent, "code", "key")
-        place = np.searchsorted(code, codes).clip(0, len(code) - 1)
-        kept = code[place] == codes
-        at, place = np.cumsum(steps, dtype=np.int64)[kept], place[kept]
-        pair = np.flatnonzero(at[1:] == at[:-1] + 1)
-        if len(pair):
-            head, tail = place[pair], place[pair + 1]
-            out = list(relation(occurrences.column("chunk")[0].as_py(), at[pair], head * len(code) + tail, key[head], key[tail]))
-    return pa.Table.from_batches(out, RELATION)
-
-
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_col: str = "text",
-                     lang_col: str = "lang") -> tuple[list[DataFrame], DataFrame]:
-    """The phrases that occur ``least`` times or more in a language, one table for each length, and each language's words.
-
-    Of single words, the table may leave out some that are in no longer phrase.
-
-    Tables hold ``lang, key, n, phrase, lefts, rights``, and from two words on
-    ``head`` and ``tail``, the keys of the phrase without its last and first word.
-    ``lefts[k]`` and ``rights[k]`` count the first ``k + 1`` words and the rest.
+                     lang_col: str = "lang") -> tuple[DataFrame, DataFrame]:
+    """The phrases of two words or more that occur ``least`` times or more in a language, and the counts of all keys they hold.
+
+    Phrases have the columns ``key, lang, lang_key, phrase, head, tail, starts,
+    rests, n``.  ``head`` and ``tail`` are the keys of the phrase without its last
+    and first word, ``starts[k]`` and ``rests[k]`` those of its first ``k + 1``
+    words and of the others.  Counts have ``key, n``; a language's count is its words.
+    The texts are read once for each length and once more.
     """
-    spark, kind = docs.sparkSession, from_arrow_schema(RELATION)
+    spark = docs.sparkSession
+    texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_col).cast("string").alias("text"))
+    paths, telling, known = [], np.zeros((SLICES, 1 << 13), np.uint8), None
 
-    def stored(table: DataFrame, name: str) -> DataFrame:
+    def stored(table: DataFrame, name: str) -> str:
         path = scratch_path(spark, name)
         table.write.option("compression", "zstd").parquet(path)
-        return spark.read.parquet(path)
-
-    texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_col).cast("string").alias("text"))
-    words = stored(texts.mapInArrow(_count(least), from_arrow_schema(WORD_ROWS)), "words")
-    totals = words.where("key is null and n is not null").groupBy("lang").agg(F.sum("n").alias("words"))
-    full = np.zeros((SLICES, 1 << 13), np.uint8)
-    for r in (words.where("slice is not null").select("slice", "buckets").groupBy("slice")
-              .applyInArrow(_full(least), "slice int, bits binary").collect()):  # one bit a bucket, whatever the corpus
-        full[r.slice] = np.frombuffer(r.bits, np.uint8)
-    shared = spark.sparkContext.broadcast(full.ravel())
-    occurrences = stored(texts.mapInArrow(_pair(shared), from_arrow_schema(PAIR_ROWS)), "occurrences-2")
+        return path
+
+    for length in range(1, longest + 1):
+        shared = spark.sparkContext.broadcast(known.ravel()) if length > 1 else None
+        counted = texts.mapInArrow(_phrases(length, shared) if shared else _words(least), from_arrow_schema(COUNTS))
+        paths.append(stored(counted.groupBy("slice").applyInArrow(_frequent(least, length), from_arrow_schema(FREQUENT)), f"frequent-{length}"))
+        if shared:
+            shared.destroy()
+        known = np.zeros_like(telling)
+        for r in spark.read.parquet(paths[-1]).where("slice is not null").collect():  # two bits a bucket, whatever the corpus
+            known[r.slice] = np.frombuffer(r.known, np.uint8)
+            if length > 1:
+                telling[r.slice] |= np.frombuffer(r.telling, np.uint8)
+        if not known.any():
+            break
+    shared = spark.sparkContext.broadcast(telling.ravel())
+    told = spark.read.parquet(stored(texts.mapInArrow(_tell(longest, shared), from_arrow_schema(PHRASES)), "occurrences-2"))
     shared.destroy()
-
-    counted = words.where("key is not null").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    spelt = occurrences.where("key is not null").select("key", "lang", "word").distinct()
-    none = F.array().cast("array<long>")
-    levels = [stored(counted.join(spelt, "key").select("lang", "key", "n", F.col("word").alias("phrase"), F.col("word").alias("last"),
-                                                       none.alias("lefts"), none.alias("rights")), "phrases-1")]
-
-    same = Window.partitionBy("head", "tail")
-    for length in range(2, longest + 1):
-        # A frequent phrase takes the number of one of its rows, since numbers take less room in the next relation than hashes.
-        found = occurrences.where("n is not null").select("chunk", "code", "head", "tail", "n", F.monotonically_increasing_id().alias("id"))
-        known = found.select("*", F.sum("n").over(same).alias("all"), F.min("id").over(same).alias("key")).where(F.col("all") >= least)
-        one = F.col("id") == F.col("key")
-        known = stored(known.select("chunk", "code", "key", F.when(one, F.col("head")).alias("head"), F.when(one, F.col("tail")).alias("tail"),
-                                    F.when(one, F.col("all")).alias("n")), f"frequent-{length}")
-        before = levels[-1]
-        heads = before.select(F.col("key").alias("head"), "lang", F.col("phrase").alias("start"),
-                              F.array_append("lefts", F.col("n")).alias("lefts"))
-        tails = before.select(F.col("key").alias("tail"), "last", F.array_prepend("rights", F.col("n")).alias("rights"))
-        counted = known.where("n is not null").select("key", "head", "tail", "n").join(heads, "head").join(tails, "tail")
-        levels.append(stored(counted.select("lang", "key", "head", "tail", "n", F.concat_ws(" ", "start", "last").alias("phrase"), "last",
-                                            "lefts", "rights"), f"phrases-{length}"))
-        if length < longest:
-            own = occurrences.where("run is not null").select("chunk", "run", "steps", "codes")
-            occurrences = stored(with_answers(own, known.select("chunk", "code", "key"), _extend, kind), f"occurrences-{length + 1}")
-    return levels, totals
+    counts = spark.read.parquet(*paths).where("key is not null").select("key", "n")
+    return told.dropDuplicates(["key"]).join(counts, "key"), counts
 
 
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000,
@@ -248,22 +258,19 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     texts have no words, repeated rows count each time, and other columns are
     ignored.  Words are told apart by 64-bit hashes.
     """
-    levels, totals = frequent_phrases(docs, least, longest, text_col, lang_col)
-    kept = []
-    for shorter, longer in zip(levels[1:], [*levels[2:], None]):
-        if longer is not None:
-            inside = longer.select(F.explode(F.array("head", "tail")).alias("key"), F.col("n").alias("whole"))
-            inside = inside.groupBy("key").agg(F.max("whole").alias("whole"))
-            shorter = shorter.join(inside, "key", "left").where("whole is null or whole < n").drop("whole")
-        kept.append(shorter.select("lang", "phrase", F.col("n").alias("a"), "lefts", "rights"))
-    phrases = kept[0]
-    for more in kept[1:]:
-        phrases = phrases.unionAll(more)
+    phrases, counts = frequent_phrases(docs, least, longest, text_col, lang_col)
+    totals = phrases.select("lang", F.col("lang_key").alias("key")).distinct().join(counts, "key").select("lang", F.col("n").alias("words"))
+    inside = phrases.select(F.explode(F.array("head", "tail")).alias("key"), F.col("n").alias("whole"))
+    inside = inside.groupBy("key").agg(F.max("whole").alias("whole"))
+    kept = phrases.join(inside, "key", "left").where("whole is null or whole < n")
+    cuts = kept.select("key", "lang", "phrase", F.col("n").alias("a"), F.posexplode(F.arrays_zip("starts", "rests")).alias("k", "cut"))
+    cuts = cuts.select("key", "lang", "phrase", "a", "k", F.col("cut.starts").alias("start"), F.col("cut.rests").alias("rest"))
+    cuts = cuts.join(counts.toDF("start", "l"), "start").join(counts.toDF("rest", "r"), "rest")
     wide = "decimal(38,0)"
-    scored = attach(phrases, totals, ["lang"], "all_", fields=("words",)).withColumn("cuts", F.expr(
-        f"transform(arrays_zip(lefts, rights), (c, k) -> struct(cast(1000 * cast(a as decimal(20,0)) * cast(all_words as decimal(17,0)) as {wide})"
-        f" div (cast(c.lefts as decimal(19,0)) * cast(c.rights as decimal(19,0))) as score, k, c.lefts as l, c.rights as r))"))
-    best = scored.withColumn("cut", F.array_min("cuts")).select(
+    scored = attach(cuts, totals, ["lang"], "all_", fields=("words",)).withColumn("score", F.expr(
+        f"cast(1000 * cast(a as decimal(20,0)) * cast(all_words as decimal(17,0)) as {wide})"
+        f" div (cast(l as decimal(19,0)) * cast(r as decimal(19,0)))"))
+    best = scored.groupBy("key", "lang", "phrase", "a", "all_words").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")).select(
         "lang", "phrase", "a", "cut.l", "cut.r", F.col("all_words").alias("n"), "cut.score")
     ranked = rank_within(best, ["lang"], [F.desc("score"), F.desc("a"), F.asc("phrase")], top, salt_key="phrase")
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -159,6 +159,15 @@ def test_rare_pairs_of_common_words_are_not_stored(spark, monkeypatch):
     assert pairs.count() < 10  # of 3601
 
 
+def test_frequent_pairs_are_stored_once_whatever_the_partitions(spark, monkeypatch):
+    paths, new = {}, collocations.scratch_path
+    monkeypatch.setattr(collocations, "scratch_path", lambda session, name: paths.setdefault(name, new(session, name)))
+    texts = spark.createDataFrame([(prose(200, 20), "en") for _ in range(320)], "text string, lang string").repartition(16)
+    collocations.collocations(texts, least=50, longest=2).collect()
+    pairs = spark.read.parquet(paths["occurrences-2"]).where("head is not null").select("head", "tail")
+    assert 300 < pairs.distinct().count() <= pairs.count() < 500  # in each of the 16 partitions there are about 400
+
+
 def test_collocations_of_nothing(none, docs):
     assert collocations.collocations(none).count() == 0
     assert collocations.collocations(docs.where("text is null or trim(text) = ''")).count() == 0
