@@ -40,6 +40,8 @@ WORDS = byte_table(BREAKS + b"\x20\x09")
 CHUNK_BYTES = 1 << 22
 #: Keys are dealt by their upper bits over this many slices of 2**16 buckets, whatever the corpus; fuller tables let more rare phrases through.
 SLICES = 1 << 11
+#: A text tells a phrase if this many bits are set, so that even with many phrases few others are told.
+TELLING = 4
 #: A row is one slice of a run of texts: its distinct keys, their counts, the sign of a text with each, and the buckets of pairs,
 #: once for each occurrence.
 COUNTS = pa.schema([("slice", pa.int32()), ("keys", pa.list_(pa.int64())), ("n", pa.list_(pa.int32())), ("signs", pa.list_(pa.int16())),
@@ -85,9 +87,9 @@ def bucket_of(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(64 - 16 - SLICES.bit_length() + 1)).astype(np.int64)
 
 
-def telling_bucket(keys: np.ndarray, signs: np.ndarray) -> np.ndarray:
-    """A bucket for a phrase in a text, in the slice of the phrase."""
-    return bucket_of(keys) >> 16 << 16 | (mix(keys + signs.astype(np.uint64)) >> np.uint64(48)).astype(np.int64)
+def telling_bucket(keys: np.ndarray, signs: np.ndarray, part: int) -> np.ndarray:
+    """One of the ``TELLING`` buckets of a phrase in a text, all in the slice of the phrase."""
+    return bucket_of(keys) >> 16 << 16 | (mix(keys + signs.astype(np.uint64)) >> np.uint64(16 * part) & np.uint64(0xFFFF)).astype(np.int64)
 
 
 def marked(bits: np.ndarray, bucket: np.ndarray) -> np.ndarray:
@@ -177,7 +179,8 @@ def _frequent(least: int, length: int):
             known = bitmap(np.frombuffer(b"".join(part.column("buckets").to_pylist()), np.uint16).astype(np.int64), least)
         else:
             known = bitmap(bucket_of(keys))
-        bits = rows(FREQUENT, slice=part.column("slice")[:1].to_numpy(), known=[known], telling=[bitmap(telling_bucket(keys, signs))])
+        telling = np.concatenate([telling_bucket(keys, signs, k) for k in range(TELLING)])
+        bits = rows(FREQUENT, slice=part.column("slice")[:1].to_numpy(), known=[known], telling=[bitmap(telling)])
         return pa.Table.from_batches([rows(FREQUENT, key=keys.view(np.int64), n=n), bits], FREQUENT)
     return run
 
@@ -190,7 +193,9 @@ def _tell(longest: int, telling: Broadcast):
             for length in range(2, longest + 1):
                 levels.append(joined(levels[-1]))
                 keys = levels[-1]
-                at = np.flatnonzero(x.within(length) & marked(telling.value, telling_bucket(keys, x.signs[:len(keys)])))
+                at = np.flatnonzero(x.within(length))
+                for part in range(TELLING):
+                    at = at[marked(telling.value, telling_bucket(keys[at], x.signs[at], part))]
                 keys, first = np.unique(keys[at], return_index=True)
                 at = at[first]
                 starts = np.stack([levels[k - 1][at] for k in range(1, length)], 1).view(np.int64)
